@@ -30,7 +30,7 @@ def _integer_field(v: Column, path: str) -> Column:
     t = _type_of(v, path)
     s = F.try_variant_get(v, path, "string")
     return (F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
-             .when((t == "STRING") & s.rlike(r"^[0-9]+$"), s.try_cast("bigint")))
+             .when((t == "STRING") & s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint")))
 
 
 def _string_field(v: Column, path: str) -> Column:
