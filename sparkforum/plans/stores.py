@@ -49,6 +49,9 @@ SELECT 'user_reputation' AS hash_name, user_id::VARCHAR AS field, reputation::VA
 """
 
 
+MEMBER_REPUTATION_PAIRS_SQL = f"SELECT field, value FROM ({MEMBER_REPUTATION_KV_SQL})"
+
+
 def member_reputation_kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reputation store after applying every snapshot batch in order:
     hash name, field (user id), value (reputation) and shard."""
