@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
-from sparkforum.operators import summaries
 from sparkforum.sources.feed import first_delivery, parse_feed
 from sparkforum.sources.files import sink_text
 from sparkforum.sources.tables import read_table
@@ -22,7 +21,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_feed(feed: DataFrame) -> DataFrame:
     """Typed comments from the valid feed lines, one per comment id, taken
     from its first delivery by (file name, line number)."""
-    return first_delivery(parse_feed(feed).where("valid"))
+    return first_delivery(parse_feed(feed))
 
 
 def comment_feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
         (counted.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
                 .write.mode("append").parquet(quarantine_path))
         valid = parsed.where("valid")
-        firsts = first_delivery(valid)
+        firsts = first_delivery(parsed)
         existing = _existing_ids(spark, table_path)
         new = firsts if existing is None else firsts.join(existing, "comment_id", "left_anti")
         appended = Observation("appended")
@@ -84,15 +83,24 @@ FEED_FILE_QUALITY_COLUMNS = ["file_name", "lines", "valid", "rejected", "repeate
 def feed_file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, valid lines, rejected lines, and valid lines
     whose comment id already appeared on an earlier valid line (by file
-    name, then line number) in this or any file."""
+    name, then line number) in this or any file.
+
+    Valid lines are ranked within their comment id, valid ones first, by a
+    window; lines without an id get a key of their own so they never form
+    one large window partition. Everything is then counted per file, with
+    no filter before the window that could re-run the parse.
+    """
     parsed = parse_feed(_feed(spark, data_dir)).select("file_name", "line_no", "comment_id", "valid")
-    first = Window.partitionBy("comment_id").orderBy("file_name", "line_no")
-    valid = parsed.where("valid").withColumn("_rank", F.row_number().over(first))
-    repeated = valid.where(F.col("_rank") > 1).groupBy("file_name").agg(F.count(F.lit(1)).alias("repeated"))
-    lines = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid"))
-    return (lines.join(repeated, "file_name", "left")
-                 .select("file_name", "lines", "valid", (F.col("lines") - F.col("valid")).alias("rejected"),
-                         F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated")))
+    key = F.struct(F.col("comment_id").isNull().alias("_none"),
+                   F.coalesce(F.col("comment_id"), F.xxhash64("file_name", "line_no")).alias("_id"))
+    first = Window.partitionBy(key).orderBy(F.col("valid").desc(), "file_name", "line_no")
+    ranked = parsed.withColumn("_rank", F.row_number().over(first))
+    is_repeat = F.col("valid") & F.col("comment_id").isNotNull() & (F.col("_rank") > 1)
+    return (ranked.groupBy("file_name")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid"),
+                       F.count_if(is_repeat).alias("repeated"))
+                  .select("file_name", "lines", "valid", (F.col("lines") - F.col("valid")).alias("rejected"),
+                          "repeated"))
 
 
 # ---- merge into comments ----------------------------------------------------
@@ -134,10 +142,17 @@ def comments_upsert_job(spark: SparkSession, table_path: str, feed_path: str, ou
 def feed_author_times(feed: DataFrame) -> DataFrame:
     """Per author (as text): earliest and latest comment time and lines.
     A line counts when it is a JSON object with a non-blank author and a
-    valid time; its comment id does not matter, and repeated lines count."""
-    counted = parse_feed(feed).where(F.col("user_key").isNotNull() & F.col("created_at").isNotNull())
-    return summaries.min_max_count(counted.select(F.col("user_key").alias("user_id"), "created_at"),
-                                   "user_id", "created_at", ("min_time", "max_time", "comments"))
+    valid time; its comment id does not matter, and repeated lines count.
+
+    Lines that do not count are masked inside the aggregate and authors
+    without counted lines dropped after it, so the parse runs once per line.
+    """
+    parsed = parse_feed(feed)
+    ok = F.col("user_key").isNotNull() & F.col("created_at").isNotNull()
+    t = F.when(ok, F.col("created_at"))
+    stats = parsed.groupBy(F.col("user_key").alias("user_id")).agg(
+        F.min(t).alias("min_time"), F.max(t).alias("max_time"), F.count_if(ok).alias("comments"))
+    return stats.where(F.col("comments") > 0)
 
 
 def feed_user_min_max_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +163,14 @@ def feed_user_min_max_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_user_min_max_count_job(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:
     """Write ``user TAB min TAB max TAB count`` lines and report how many
     lines were counted and skipped."""
-    feed = spark.read.parquet(input_path)
-    parsed = parse_feed(feed)
+    parsed = parse_feed(spark.read.parquet(input_path))
     obs = Observation("author_lines")
     ok = F.col("user_key").isNotNull() & F.col("created_at").isNotNull()
     parsed = parsed.observe(obs, F.count_if(ok).alias("counted"), F.count_if(~ok).alias("skipped"))
-    stats = summaries.min_max_count(parsed.where(ok).select(F.col("user_key").alias("user_id"), "created_at"),
-                                    "user_id", "created_at", ("min_time", "max_time", "comments"))
+    t = F.when(ok, F.col("created_at"))
+    stats = (parsed.groupBy(F.col("user_key").alias("user_id"))
+                   .agg(F.min(t).alias("min_time"), F.max(t).alias("max_time"), F.count_if(ok).alias("comments"))
+                   .where(F.col("comments") > 0))
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSS"
     sink_text(stats.select("user_id", F.date_format("min_time", fmt), F.date_format("max_time", fmt), "comments"),
               output_path)

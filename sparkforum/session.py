@@ -51,3 +51,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when it arrives in fewer partitions.
+
+    A small table stored as one file is read by one task; for CPU-heavy
+    per-row work (parsing JSON) it pays to redistribute it first. Large
+    inputs already have enough partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sparkforum.functions.text import is_blank
 from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
+from sparkforum.session import spread
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -21,20 +22,18 @@ REASON_BAD_ID = "commentId missing or not an integer"
 REASON_BAD_TIME = "no valid createDate or creationDate"
 
 
-def _type_of(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+_FIELDS = ("commentId", "postId", "userId", "text", "createDate", "creationDate")
 
 
-def _integer_field(v: Column, path: str) -> Column:
+def _integer_field(value: Column, kind: Column) -> Column:
     """An integer given as a JSON integer or as a string of digits."""
-    t = _type_of(v, path)
-    s = F.try_variant_get(v, path, "string")
-    return (F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
-             .when((t == "STRING") & s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint")))
+    s = F.try_variant_get(value, "$", "string")
+    return (F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
+             .when((kind == "STRING") & s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint")))
 
 
-def _string_field(v: Column, path: str) -> Column:
-    return F.when(_type_of(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+def _string_field(value: Column, kind: Column) -> Column:
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -44,42 +43,62 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     text, created_at, user_key, valid, reason. ``user_key`` is the author as
     text (a string as given, or an integer's digits), used by per-author
     statistics that do not need a valid comment id.
+
+    The line is parsed once; each field is extracted once and its JSON type
+    named once, in separate projections, so no step is repeated per use.
     """
     v = F.try_parse_json(F.regexp_replace(F.col("line"), "^\ufeff", ""))
-    parsed = feed.select("file_name", "line_no", "line", v.alias("_v"))
-    v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    created = F.coalesce(
-        epoch_millis_to_ntz(_integer_field(v, "$.createDate")),
-        parse_iso_ntz(_string_field(v, "$.creationDate")),
-    )
-    user_type = _type_of(v, "$.userId")
-    user_str = F.try_variant_get(v, "$.userId", "string")
-    user_key = (F.when(user_type.isin(_INTEGER_TYPES), user_str)
-                 .when((user_type == "STRING") & ~is_blank(user_str), user_str))
-    typed = parsed.select(
+    parsed = spread(feed).select("file_name", "line_no", "line", v.alias("_v"))
+    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    fields = parsed.select(
+        "file_name", "line_no", "line", is_object.alias("_obj"),
+        *[F.variant_get(F.col("_v"), f"$.{f}", "variant").alias(f"_{f}") for f in _FIELDS])
+    kinds = fields.select(
+        "*", *[F.schema_of_variant(F.col(f"_{f}")).alias(f"_t_{f}") for f in _FIELDS])
+
+    def val(f: str) -> Column:
+        return F.col(f"_{f}")
+
+    def kind(f: str) -> Column:
+        return F.col(f"_t_{f}")
+
+    user_str = F.try_variant_get(val("userId"), "$", "string")
+    user_key = (F.when(kind("userId").isin(_INTEGER_TYPES), user_str)
+                 .when((kind("userId") == "STRING") & ~is_blank(user_str), user_str))
+    obj = F.col("_obj")
+    typed = kinds.select(
         "file_name", "line_no", "line",
-        F.when(is_object, _integer_field(v, "$.commentId")).alias("comment_id"),
-        F.when(is_object, _integer_field(v, "$.postId")).alias("post_id"),
-        F.when(is_object, _integer_field(v, "$.userId")).alias("user_id"),
-        F.when(is_object, _string_field(v, "$.text")).alias("text"),
-        F.when(is_object, created).alias("created_at"),
-        F.when(is_object, user_key).alias("user_key"),
-        is_object.alias("_is_object"),
+        F.when(obj, _integer_field(val("commentId"), kind("commentId"))).alias("comment_id"),
+        F.when(obj, _integer_field(val("postId"), kind("postId"))).alias("post_id"),
+        F.when(obj, _integer_field(val("userId"), kind("userId"))).alias("user_id"),
+        F.when(obj, _string_field(val("text"), kind("text"))).alias("text"),
+        F.when(obj, _integer_field(val("createDate"), kind("createDate"))).alias("_ms"),
+        F.when(obj, _string_field(val("creationDate"), kind("creationDate"))).alias("_iso"),
+        F.when(obj, user_key).alias("user_key"),
+        obj.alias("_is_object"),
     )
+    timed = typed.select(
+        "file_name", "line_no", "line", "comment_id", "post_id", "user_id", "text",
+        F.coalesce(epoch_millis_to_ntz(F.col("_ms")), parse_iso_ntz(F.col("_iso"))).alias("created_at"),
+        "user_key", "_is_object")
     reason = (F.when(~F.col("_is_object"), F.lit(REASON_NOT_OBJECT))
                .when(F.col("comment_id").isNull(), F.lit(REASON_BAD_ID))
                .when(F.col("created_at").isNull(), F.lit(REASON_BAD_TIME)))
-    return typed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_is_object")
+    return timed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_is_object")
 
 
-def first_delivery(valid: DataFrame) -> DataFrame:
-    """One row per comment id: the earliest delivery by (file_name, line_no).
+def first_delivery(parsed: DataFrame) -> DataFrame:
+    """One row per comment id of the valid lines: its earliest delivery by
+    (file_name, line_no).
 
-    A plain aggregate rather than a window: partial aggregation collapses
-    re-deliveries before the shuffle.
+    A plain aggregate rather than a window, so partial aggregation collapses
+    re-deliveries before the shuffle. Invalid lines are masked inside the
+    aggregate and empty groups dropped after it: a filter on validity placed
+    before it would be pushed below the parsing projections and re-evaluate
+    the parse inside the filter.
     """
-    first = F.min(F.struct("file_name", "line_no", "post_id", "user_id", "text", "created_at")).alias("r")
-    return valid.groupBy("comment_id").agg(first).select(
-        "comment_id", "r.post_id", "r.user_id", "r.text", "r.created_at", "r.file_name", "r.line_no"
-    )
+    fields = F.struct("file_name", "line_no", "post_id", "user_id", "text", "created_at")
+    first = F.min(F.when(F.col("valid"), fields)).alias("r")
+    return (parsed.groupBy("comment_id").agg(first).where(F.col("r").isNotNull())
+                  .select("comment_id", "r.post_id", "r.user_id", "r.text", "r.created_at", "r.file_name",
+                          "r.line_no"))
