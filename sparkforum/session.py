@@ -60,6 +60,8 @@ def spread(df: DataFrame) -> DataFrame:
     per-row work (parsing JSON) it pays to redistribute it first. Large
     inputs already have enough partitions and are left alone.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
