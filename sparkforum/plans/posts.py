@@ -281,3 +281,15 @@ def thread_descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question: posts below it at any depth and the deepest depth."""
     roots = threads.resolve_roots(_posts(spark, data_dir).select("post_id", "parent_id"), "post_id", "parent_id")
     return threads.descendant_counts(roots, "post_id")
+
+
+# ---- tag bin model ----------------------------------------------------------
+
+def question_bin_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions without a usable tag, with the bin (hadoop, hive, hbase or
+    pig) a title model trained on the tagged questions predicts for them."""
+    from sparkforum.operators import tag_model
+
+    posts = _posts(spark, data_dir)
+    model = tag_model.train_tag_model(tag_model.labelled_questions(posts))
+    return tag_model.predict_bins(model, tag_model.unlabelled_questions(posts))
