@@ -79,3 +79,16 @@ def bin_by_tag(df: DataFrame, col: str, bins: Sequence[str] = DEFAULT_TAG_BINS,
     lowered = F.lower(F.col(col))
     return (df.where(lowered.isin([b.lower() for b in bins]))
               .withColumn(out, F.concat(lowered, F.lit("-tag"))))
+
+
+def anonymize_and_distinct(df: DataFrame, id_col: str, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two outputs of one input: the rows without ``id_col`` in random
+    order (timestamps are kept), and the distinct non-null ids.
+
+    Persist the input first when both are written, so it is read once.
+    """
+    from sparkforum.operators.ordering import shuffle_rows
+
+    anonymous = shuffle_rows(anonymize(df, drop=[id_col]), seed=seed)
+    ids = df.where(F.col(id_col).isNotNull()).select(id_col).distinct()
+    return anonymous, ids

@@ -167,7 +167,7 @@ def join_bucketed_full(spark: SparkSession, left_table: str, right_table: str, l
     return left.join(right, left[left_key] == right[right_key], "full")
 
 
-def cross_pairs(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
+def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
     """Every ordered pair of a row of ``left`` with a row of ``right``.
 
     Meant for bounded inputs such as a fixed watch list: the right side is

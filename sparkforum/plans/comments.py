@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkforum.functions.text import code_points, text_lines, whitespace_tokens
 from sparkforum.functions.time import seconds_between
 from sparkforum.operators import filters, sets, sketches, summaries
-from sparkforum.operators.ordering import shuffle_rows
 from sparkforum.session import broadcast_if_small, scratch_path
 from sparkforum.sources.files import scan_key_value_text, sink_text
 from sparkforum.sources.tables import read_table, table_path
@@ -213,9 +212,8 @@ def comment_anonymize_and_distinct_job(spark: SparkSession, input_path: str, out
     ``output``."""
     src = spark.read.parquet(input_path).persist()
     try:
-        anon = shuffle_rows(filters.anonymize(src, drop=["user_id"]), seed=seed)
+        anon, ids = filters.anonymize_and_distinct(src, "user_id", seed)
         anon.write.mode("overwrite").parquet(f"{output_path}/anonymize")
-        ids = sets.distinct_rows(src.where(F.col("user_id").isNotNull()), ["user_id"])
         ids.write.mode("overwrite").parquet(f"{output_path}/distinct")
     finally:
         src.unpersist()

@@ -202,4 +202,4 @@ def watch_term_pairs_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_table(spark, data_dir, "watch_terms")
     left = t.select(F.col("term_id").alias("left_term_id"), F.col("term").alias("left_term"))
     right = t.select(F.col("term_id").alias("right_term_id"), F.col("term").alias("right_term"))
-    return joins.cross_pairs(left, right)
+    return joins.join_cross(left, right)
