@@ -101,6 +101,20 @@ def comment_hourly_length_histogram_stats_job(spark: SparkSession, input_path: s
               output_path)
 
 
+HOURLY_LENGTH_HISTOGRAM_SQL = """
+SELECT hour(created_at)::INT AS hour, length(text)::INT AS length, count(*)::BIGINT AS comments
+FROM comments WHERE text IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def comment_hourly_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per (hour of day, length in code points): the histogram the
+    exact hourly median is computed from."""
+    c = _comments(spark, data_dir).where(F.col("text").isNotNull())
+    return (c.groupBy(F.hour("created_at").alias("hour"), code_points(F.col("text")).alias("length"))
+             .agg(F.count(F.lit(1)).alias("comments")))
+
+
 def approx_median_comment_length_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median length per hour from a quantile sketch (rank error
     at most 0.01% of the hour's rows)."""

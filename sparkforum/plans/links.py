@@ -67,3 +67,15 @@ def approx_top_links(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     a partially aggregated count and a bounded top-k."""
     links = _links(spark, data_dir).where(~is_blank(F.col("url")))
     return sketches.top_values(links.select("url"), "url", k, "est_count")
+
+
+LINK_INVERTED_INDEX_PAIRS_SQL = r"""
+SELECT url, post_id, count(*)::BIGINT AS occurrences
+FROM post_links WHERE url IS NOT NULL AND regexp_matches(url, '\S') AND post_id IS NOT NULL GROUP BY url, post_id
+"""
+
+
+def link_inverted_index_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link index in exploded form: one (url, post_id, occurrences) row
+    per pair, for links too frequent to hold their post list in one row."""
+    return summaries.inverted_index_pairs(_usable_links(_links(spark, data_dir)), "url", "post_id")

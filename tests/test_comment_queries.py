@@ -1,4 +1,4 @@
-"""Comment queries against their reference SQL on two data folders."""
+"""Comment queries against their SQL statements on two data folders."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ CASES = [
     (q.comments_deduplicated, q.COMMENTS_DEDUPLICATED_SQL),
     (q.comment_arrival_lag_profile, q.ARRIVAL_LAG_PROFILE_SQL),
     (q.watch_term_comment_hits, q.WATCH_TERM_COMMENT_HITS_SQL),
+    (q.comment_hourly_length_histogram, q.HOURLY_LENGTH_HISTOGRAM_SQL),
 ]
 
 

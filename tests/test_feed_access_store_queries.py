@@ -67,7 +67,7 @@ def read_line(line):
             "created_at": _time(obj), "user_key": user_key}
 
 
-def reference_ingest(rows):
+def python_ingest(rows):
     firsts = {}
     for file_name, line_no, line in sorted(rows, key=lambda r: (r[0], r[1])):
         p = read_line(line)
@@ -83,7 +83,7 @@ def reference_ingest(rows):
 def test_feed_ingest_matches_python_reading(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, rows = duck(data_dir, "SELECT file_name, line_no, line FROM comment_feed")
-    want = reference_ingest(rows)
+    want = python_ingest(rows)
     got = feed.comment_feed_ingest_validated(spark, data_dir).collect()
     assert {r["comment_id"]: tuple(r) for r in got} == want
     assert len(got) == len(want)
@@ -127,7 +127,7 @@ def test_feed_file_quality(spark, request, folder):
 def test_upsert_from_feed(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, rows = duck(data_dir, "SELECT file_name, line_no, line FROM comment_feed")
-    merged = {r[0]: r[1:5] for r in reference_ingest(rows).values()}
+    merged = {r[0]: r[1:5] for r in python_ingest(rows).values()}
     _, base = duck(data_dir, "SELECT DISTINCT comment_id, post_id, user_id, text, created_at FROM comments")
     want = {r[0]: tuple(r[1:]) for r in base}
     want.update(merged)

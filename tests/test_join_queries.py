@@ -1,4 +1,4 @@
-"""Join queries against their reference SQL, the join-kind laws, and the
+"""Join queries against their SQL statements, the join-kind laws, and the
 shuffle-free plan of the bucketed join."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Member, post and link queries against their reference SQL, and reply
+"""Member, post and link queries against their SQL statements, and reply
 threads against a direct walk of the parent pointers."""
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ CASES = [
     (members.forum_activity_union_tagged, members.FORUM_ACTIVITY_UNION_TAGGED_SQL),
     (links.link_inverted_index, links.LINK_INVERTED_INDEX_SQL),
     (links.link_host_counts, links.LINK_HOST_COUNTS_SQL),
+    (links.link_inverted_index_pairs, links.LINK_INVERTED_INDEX_PAIRS_SQL),
     (posts.post_tag_bins, posts.POST_TAG_BINS_SQL),
     (posts.posts_per_member_vs_average, posts.POSTS_PER_MEMBER_VS_AVERAGE_SQL),
     (posts.post_counts_by_reputation_binned, posts.POST_COUNTS_BY_REPUTATION_BINNED_SQL),
