@@ -172,6 +172,6 @@ def feed_user_min_max_count_job(spark: SparkSession, input_path: str, output_pat
                    .agg(F.min(t).alias("min_time"), F.max(t).alias("max_time"), F.count_if(ok).alias("comments"))
                    .where(F.col("comments") > 0))
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-    sink_text(stats.select("user_id", F.date_format("min_time", fmt), F.date_format("max_time", fmt), "comments"),
-              output_path)
+    sink_text(stats.select("user_id", F.date_format("min_time", fmt).alias("min_time"),
+                           F.date_format("max_time", fmt).alias("max_time"), "comments"), output_path)
     return {k: int(v) for k, v in obs.get.items()}

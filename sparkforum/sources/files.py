@@ -43,7 +43,7 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 def sink_text(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write each row as one line of its columns joined by ``sep``, replacing
     earlier output. Nulls are written as empty fields."""
-    cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    cols = [F.coalesce(df[f"`{c}`"].cast("string"), F.lit("")) for c in df.columns]
     df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("overwrite").text(path)
 
 
