@@ -14,21 +14,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a private temporary folder, which is then registered
-    as its checkpoint folder; a cluster session without it is an error,
-    because a machine-local folder is not visible to other executors.
+    Taken from ``spark.checkpoint.dir``, or from a checkpoint folder already
+    registered with the context. Only a local-mode session without either
+    gets a private temporary folder, which is then registered as its
+    checkpoint folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to other executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    base = tempfile.mkdtemp(prefix="sparkforum-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparkforum-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
