@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.operators import bloom, generate
 from sparkforum.session import scratch_path
-from sparkforum.sources.keyed import kv_scan, kv_upsert_batch, scan_months_pruned, sink_by_month
+from sparkforum.sources.keyed import kv_scan, kv_sink_sharded, scan_months_pruned, sink_by_month
 from sparkforum.sources.tables import read_table, table_path
 
 HASH_NAME = "user_reputation"
@@ -29,7 +29,7 @@ def upsert_snapshot_batch(snapshots: DataFrame, batch_no: int, store: str, hash_
     """Apply one snapshot batch: rows with a reputation, last per user by
     time taken then snapshot id, overwrite that user's field."""
     rows = snapshots.where((F.col("batch_no") == batch_no) & F.col("reputation").isNotNull())
-    kv_upsert_batch(rows, store, hash_name, batch_no, "user_id", "reputation", ["taken_at", "snapshot_id"], shards)
+    kv_sink_sharded(rows, store, hash_name, batch_no, "user_id", "reputation", ["taken_at", "snapshot_id"], shards)
 
 
 def member_reputation_kv_upsert_job(spark: SparkSession, input_path: str, store: str,

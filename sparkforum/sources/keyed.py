@@ -34,7 +34,7 @@ def _check_name(hash_name: str) -> None:
         raise ValueError("the hash name must not be blank")
 
 
-def kv_upsert_batch(df: DataFrame, store: str, hash_name: str, batch: int, field: str, value: str,
+def kv_sink_sharded(df: DataFrame, store: str, hash_name: str, batch: int, field: str, value: str,
                     order_by: Sequence[str], shards: int = 4) -> None:
     """Upsert one batch of field/value pairs into a named hash.
 

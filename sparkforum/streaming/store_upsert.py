@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sparkforum.sources.keyed import kv_upsert_batch
+from sparkforum.sources.keyed import kv_sink_sharded
 from sparkforum.streaming.running import read_table_stream
 
 
@@ -20,7 +20,7 @@ def upsert_arrivals(df: DataFrame, store: str, hash_name: str, shards: int) -> N
     try:
         batches = [r["batch_no"] for r in rows.select("batch_no").distinct().orderBy("batch_no").collect()]
         for b in batches:
-            kv_upsert_batch(rows.where(F.col("batch_no") == b), store, hash_name, b, "user_id", "reputation",
+            kv_sink_sharded(rows.where(F.col("batch_no") == b), store, hash_name, b, "user_id", "reputation",
                             ["taken_at", "snapshot_id"], shards)
     finally:
         rows.unpersist()
