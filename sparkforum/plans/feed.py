@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions
 
 from sparkforum.sources.feed import first_delivery, parse_feed
 from sparkforum.sources.files import sink_text
+from sparkforum.streaming.feed_ingest import already_ingested
 from sparkforum.sources.tables import read_table
 
 INGESTED_COLUMNS = ["comment_id", "post_id", "user_id", "text", "created_at", "file_name", "line_no"]
@@ -55,7 +56,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
         valid = parsed.where("valid")
         firsts = first_delivery(parsed)
         existing = _existing_ids(spark, table_path)
-        new = firsts if existing is None else firsts.join(existing, "comment_id", "left_anti")
+        new = firsts if existing is None else firsts.join(already_ingested(existing, firsts), "comment_id", "left_anti")
         appended = Observation("appended")
         new.observe(appended, F.count(F.lit(1)).alias("n")).select(*INGESTED_COLUMNS) \
            .write.mode("append").parquet(table_path)
