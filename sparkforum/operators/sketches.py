@@ -20,13 +20,17 @@ def approx_median_per_group(df: DataFrame, group: Column, value: Column, accurac
     return df.groupBy(group).agg(F.percentile_approx(value, 0.5, accuracy).alias(out))
 
 
-def top_values(df: DataFrame, value: str, k: int = 20, out: str = "count") -> DataFrame:
-    """The ``k`` most frequent values with their counts.
+def top_values(df: DataFrame, value: str, k: int = 10, max_rows: int = 20, out: str = "count") -> DataFrame:
+    """The most frequent values: those counted at least as often as the
+    ``k``-th most frequent one, at most ``max_rows`` of them, with counts.
 
     Counting is a partially aggregated group-by, so each task holds one
-    counter per distinct value it sees (spilling if needed) and the final top
-    ``k`` is a per-partition then global bounded heap; the counts are exact,
-    which is within any approximation bound.
+    counter per distinct value it sees (spilling if needed); the cut-off is
+    a bounded top-``k`` attached as a one-row broadcast, and the final list a
+    bounded top-``max_rows``. The counts are exact, which is within any
+    approximation bound.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(out))
-    return counts.orderBy(F.col(out).desc(), F.col(value).asc()).limit(k)
+    cut = counts.orderBy(F.col(out).desc()).limit(k).agg(F.min(out).alias("_cut"))
+    kept = counts.crossJoin(F.broadcast(cut)).where(F.col(out) >= F.col("_cut")).drop("_cut")
+    return kept.orderBy(F.col(out).desc(), F.col(value).asc()).limit(max_rows)

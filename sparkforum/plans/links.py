@@ -62,11 +62,11 @@ def link_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy("host").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("post_id").alias("posts")))
 
 
-def approx_top_links(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most posted links (exact url) with their counts, computed by
-    a partially aggregated count and a bounded top-k."""
+def approx_top_links(spark: SparkSession, data_dir: str, k: int = 10, max_rows: int = 20) -> DataFrame:
+    """The most posted links (exact url): those posted at least as often as
+    the ``k``-th most posted one, at most ``max_rows``, with their counts."""
     links = _links(spark, data_dir).where(~is_blank(F.col("url")))
-    return sketches.top_values(links.select("url"), "url", k, "est_count")
+    return sketches.top_values(links.select("url"), "url", k, max_rows, "est_count")
 
 
 LINK_INVERTED_INDEX_PAIRS_SQL = r"""
