@@ -81,5 +81,19 @@ def stage_key_value(df: DataFrame, path: str, key: str) -> DataFrame:
     return staged.select(F.col("key").cast(key_type).alias("key"), F.col("value").cast(StringType()))
 
 
+def stage_sequence_file(df: DataFrame, path: str, key: str, value: str) -> DataFrame:
+    """Write (key, value) string pairs as a Hadoop SequenceFile and read them
+    back as a DataFrame of ``key`` and ``value``.
+
+    For interchange with tools that read SequenceFiles. The pairs pass
+    through Python workers as RDD records, so prefer ``stage_key_value``
+    (Parquet, JVM only) when no such tool is involved.
+    """
+    pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple)
+    pairs.saveAsSequenceFile(path)
+    back = df.sparkSession.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    return df.sparkSession.createDataFrame(back, "key string, value string")
+
+
 def _quote_regex(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in s)

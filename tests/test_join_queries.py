@@ -3,7 +3,10 @@ shuffle-free plan of the bucketed join."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from sparkforum.operators.joins import join_by_type, normalize_join_type
 from sparkforum.plans import joined as q
@@ -53,3 +56,18 @@ def test_bucketed_join_has_no_exchange(spark, small_dir):
     df = q.members_comments_bucketed_full_join(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_outer_joins_never_plan_a_full_outer_shuffle_join(spark):
+    # One key holds a third of the right side.
+    left = spark.range(0, 300).select(F.col("id").alias("k"), F.lit("x").alias("l"))
+    right = spark.range(0, 900).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("rk"),
+                                       F.col("id").alias("r"))
+    for how in ("left", "full", "anti"):
+        plan = join_by_type(left, right, "k", "rk", how)._jdf.queryExecution().executedPlan().toString()
+        assert "FullOuter" not in plan
+    full = join_by_type(left, right, "k", "rk", "full")
+    inner = join_by_type(left, right, "k", "rk", "inner")
+    anti = join_by_type(left, right, "k", "rk", "anti")
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, inner.unionByName(anti).collect()))
+    assert full.where("rk = 7").count() == 300

@@ -117,3 +117,9 @@ def test_feed_author_job_counts_lines(spark, tmp_path, small_dir):
     assert report["counted"] + report["skipped"] == spark.read.parquet(f"{small_dir}/comment_feed.parquet").count()
     lines = spark.read.text(str(tmp_path / "mm")).collect()
     assert all(len(r[0].split("\t")) == 4 for r in lines)
+
+
+def test_sequence_file_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([("2010-01-01 00:00:00", "a"), ("2011-05-05 10:00:00", "b c")], "k string, v string")
+    back = files.stage_sequence_file(df, str(tmp_path / "seq"), "k", "v")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
