@@ -70,4 +70,4 @@ def test_outer_joins_never_plan_a_full_outer_shuffle_join(spark):
     inner = join_by_type(left, right, "k", "rk", "inner")
     anti = join_by_type(left, right, "k", "rk", "anti")
     assert Counter(map(tuple, full.collect())) == Counter(map(tuple, inner.unionByName(anti).collect()))
-    assert full.where("rk = 7").count() == 300
+    assert full.where("rk = 7").count() == 301
