@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import whitespace_tokens
-from sparkforum.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from sparkforum.session import broadcast_if_small
 
 JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 
@@ -117,19 +117,22 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str], values: Seq
 
 
 def join_lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Look up each big-side row in a side with at most one row per key.
 
-    The small side is counted and broadcast when under the bound, so the big
-    side is never shuffled and a hot key costs nothing extra; beyond the bound
-    the optimizer picks a shuffle join, whose skewed partitions adaptive
-    execution can split (the big side is the preserved side of a left join).
     ``how`` is ``inner`` (misses dropped) or ``left`` (misses kept, nulls).
+    By default the strategy is chosen at run time: adaptive execution
+    measures the lookup side after its shuffle stage and switches to a
+    broadcast join when it is small, otherwise keeps the sort-merge join
+    and splits skewed big-side partitions (the big side is the preserved
+    side of a left join). This avoids computing a derived lookup twice.
+    With ``max_broadcast_rows`` the lookup is counted first and broadcast
+    when under that bound, for inputs known to be small.
     """
     how = normalize_join_type(how)
     if how not in ("inner", "left"):
         raise ValueError("a lookup join is inner or left")
-    lookup = broadcast_if_small(small, max_broadcast_rows)
+    lookup = small if max_broadcast_rows is None else broadcast_if_small(small, max_broadcast_rows)
     return big.join(lookup, big[big_key] == lookup[small_key], how)
 
 

@@ -168,8 +168,12 @@ def test_lookup_keeps_last_row_per_key_and_misses(spark):
     assert inner == [(1, 6, 50), (2, 1, 7)]
     left = rows(joins.join_broadcast_left(big, small, "u", ["seq"]).fillna(-1))
     assert left == [(-1, -1, -1), (1, 6, 50), (2, 1, 7), (3, -1, -1)]
-    plan = joins.join_broadcast_left(big, small, "u", ["seq"])._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    joined = joins.join_broadcast_left(big, small, "u", ["seq"])
+    joined.collect()
+    final = joined._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+    checked = joins.join_lookup(big, small.select(F.col("u").alias("k")).distinct(), "u", "k", "left", 1000)
+    assert "BroadcastHashJoin" in checked._jdf.queryExecution().executedPlan().toString()
 
 
 def test_shared_word_pairs_equal_brute_force(spark):
