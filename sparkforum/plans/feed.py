@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
-from sparkforum.sources.feed import first_delivery, parse_feed
+from sparkforum.sources.feed import already_ingested, first_delivery, ingested_ids, parse_feed
 from sparkforum.sources.files import sink_text
-from sparkforum.streaming.feed_ingest import already_ingested
 from sparkforum.sources.tables import read_table
 
 INGESTED_COLUMNS = ["comment_id", "post_id", "user_id", "text", "created_at", "file_name", "line_no"]
@@ -55,7 +54,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
                 .write.mode("append").parquet(quarantine_path))
         valid = parsed.where("valid")
         firsts = first_delivery(parsed)
-        existing = _existing_ids(spark, table_path)
+        existing = ingested_ids(spark, table_path)
         new = firsts if existing is None else firsts.join(already_ingested(existing, firsts), "comment_id", "left_anti")
         appended = Observation("appended")
         new.observe(appended, F.count(F.lit(1)).alias("n")).select(*INGESTED_COLUMNS) \
@@ -69,15 +68,6 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
         parsed.unpersist()
 
 
-def _existing_ids(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path).select("comment_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 FEED_FILE_QUALITY_COLUMNS = ["file_name", "lines", "valid", "rejected", "repeated"]
 
 

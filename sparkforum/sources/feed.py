@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sparkforum.functions.text import is_blank
 from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
-from sparkforum.session import spread
+from sparkforum.session import broadcast_if_small, spread
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -102,3 +102,29 @@ def first_delivery(parsed: DataFrame) -> DataFrame:
     return (parsed.groupBy("comment_id").agg(first).where(F.col("r").isNotNull())
                   .select("comment_id", "r.post_id", "r.user_id", "r.text", "r.created_at", "r.file_name",
                           "r.line_no"))
+
+
+def ingested_ids(spark, table: str, before_batch: int | None = None) -> DataFrame | None:
+    """The comment ids already in a typed comments table, or None when the
+    table does not exist yet. With ``before_batch``, only ids written by
+    earlier batches (the table is partitioned by ``batch_id``)."""
+    try:
+        done = spark.read.parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    if before_batch is not None:
+        done = done.where(F.col("batch_id") < before_batch)
+    return done.select("comment_id")
+
+
+def already_ingested(ids_in_table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ids of ``batch`` already present among ``ids_in_table``.
+
+    A batch's ids are few (a micro-batch is bounded by the files per
+    trigger) and are counted and broadcast, so the table is only scanned
+    for its id column and never shuffled.
+    """
+    ids = broadcast_if_small(batch.select("comment_id").distinct())
+    return ids_in_table.join(ids, "comment_id", "left_semi")

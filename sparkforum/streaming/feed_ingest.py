@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sparkforum.session import broadcast_if_small
-from sparkforum.sources.feed import first_delivery, parse_feed
+from sparkforum.sources.feed import already_ingested, first_delivery, ingested_ids, parse_feed
 
 FEED_SCHEMA = StructType([
     StructField("file_name", StringType(), True),
@@ -39,27 +38,6 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def _earlier_ids(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return done.where(F.col("batch_id") < batch_id).select("comment_id")
-
-
-def already_ingested(ingested_ids: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ids of ``batch`` already present in ``ingested_ids``.
-
-    The batch's ids are few (a micro-batch is bounded by the files per
-    trigger) and are counted and broadcast, so the ingested table is only
-    scanned for its id column and never shuffled.
-    """
-    ids = broadcast_if_small(batch.select("comment_id").distinct())
-    return ingested_ids.join(ids, "comment_id", "left_semi")
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     """Process one micro-batch of feed rows (see the module description)."""
     spark = batch.sparkSession
@@ -68,7 +46,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
         bad = parsed.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
         _write_partition(bad, quarantine, batch_id)
         firsts = first_delivery(parsed).persist()
-        earlier = _earlier_ids(spark, table, batch_id)
+        earlier = ingested_ids(spark, table, before_batch=batch_id)
         new = firsts if earlier is None else firsts.join(already_ingested(earlier, firsts), "comment_id", "left_anti")
         _write_partition(new.select(*INGESTED_COLUMNS), table, batch_id)
         firsts.unpersist()
