@@ -63,6 +63,21 @@ def kv_scan(spark: SparkSession, store: str, hash_name: str) -> DataFrame:
         F.col("_r.shard").alias("shard"))
 
 
+def kv_compact(spark: SparkSession, store: str, hash_name: str, target: str) -> None:
+    """Fold a hash's history into one batch in a new store at ``target``.
+
+    Reads then touch one batch per field instead of every batch ever
+    applied. The new batch number is the latest one, so further upserts
+    into ``target`` keep their order. The old store is left as it is.
+    """
+    current = kv_scan(spark, store, hash_name)
+    rows = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("hash_name") == hash_name)
+    latest = rows.agg(F.max("batch").alias("batch"))
+    (current.crossJoin(F.broadcast(latest)).select("field", "value", "hash_name", "batch", "shard")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hash_name", "batch", "shard").parquet(target))
+
+
 MONTH_SCHEMA = StructType([
     StructField("field", StringType(), True),
     StructField("value", StringType(), True),

@@ -239,3 +239,13 @@ def test_generated_comments(spark, small_dir):
         t = dt.datetime.strptime(r["create_date"], "%Y-%m-%dT%H:%M:%S.%f")
         assert dt.datetime(2010, 1, 1) <= t <= dt.datetime(2019, 12, 31, 23, 59, 59, 999000)
     assert not math.isnan(len(a))
+
+
+def test_compacted_store_reads_the_same(spark, small_dir, tmp_path):
+    from sparkforum.sources.keyed import kv_compact, kv_scan
+    store, compact = str(tmp_path / "kv"), str(tmp_path / "kv2")
+    before = stores.member_reputation_kv_upsert_job(spark, f"{small_dir}/profile_snapshots.parquet", store)
+    kv_compact(spark, store, stores.HASH_NAME, compact)
+    after = kv_scan(spark, compact, stores.HASH_NAME)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
+    assert spark.read.parquet(compact).select("batch").distinct().count() == 1
