@@ -34,8 +34,8 @@ def test_matches_sql(spark, request, folder, query, sql):
 
 
 def test_join_kinds_on_small_rows(spark):
-    # Users 1-7 with reputation 1000 * id; comments by users 1-4 and 8-10,
-    # plus a null author and a second comment by user 2.
+    # Made-up rows for the test: users 1-7 with reputation 1000 * id; comments
+    # by users 1-4 and 8-10, plus a null author and a second comment by user 2.
     users = spark.createDataFrame([(i, f"u{i}", 1000 * i) for i in range(1, 8)], "uid BIGINT, name STRING, rep INT")
     comments = spark.createDataFrame(
         [(100 + i, u, f"c{i}") for i, u in enumerate([1, 2, 3, 4, 8, 9, 10, None, 2])],

@@ -19,6 +19,7 @@ def rows(df):
 
 
 def test_word_count_modes(spark):
+    # Made-up texts for the test, with accents, digits, tabs and blanks.
     df = spark.createDataFrame([("Ren ren  x1!\tré",), (None,), ("  ",), ("Ren",)], "text string")
     assert dict(rows(summaries.word_count(df, "text"))) == {"Ren": 2, "ren": 1, "x": 1, "r": 1}
     assert dict(rows(summaries.word_count(df, "text", mode="line"))) == {"Renrenxr": 1, "Ren": 1}

@@ -24,6 +24,7 @@ def test_text_and_key_value_round_trip(spark, tmp_path):
 
 
 def test_delimited_scan(spark, tmp_path):
+    # Made-up rows for the test; one reputation is deliberately not a number.
     p = tmp_path / "users.tsv"
     p.write_text("1\t100\n2\tabc\n3\t300\n")
     schema = StructType([StructField("id", StringType()), StructField("rep", IntegerType())])
@@ -33,6 +34,7 @@ def test_delimited_scan(spark, tmp_path):
 
 def test_json_lines_drop_or_fail(spark, tmp_path):
     p = tmp_path / "in.jsonl"
+    # Made-up lines for the test; the second is deliberately truncated.
     p.write_text('{"a": 1, "b": "x"}\n{"a": 2\n{"a": 3, "b": "z"}\n')
     schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
     assert files.scan_json_lines(spark, str(p), schema).count() == 2
