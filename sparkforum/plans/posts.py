@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import ascii_lower, whitespace_tokens
 from sparkforum.operators import filters, joins, nesting, summaries, threads
-from sparkforum.session import broadcast_if_small
 from sparkforum.sources.files import sink_json_lines, sink_named_outputs, sink_text
 from sparkforum.sources.tables import read_table
 
