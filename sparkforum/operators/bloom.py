@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from sparkforum.session import ensure_checkpoint_dir
+
 WORD_BITS = 32
 DEFAULT_SEED = 17
 BROADCAST_WORDS = 4_000_000
@@ -67,7 +69,10 @@ def bloom_build(df: DataFrame, col: str, fpp: float = 0.1, n: int | None = None,
     bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(_pos % 32 AS INT))")
     bits = (pos.select((F.col("_pos") / WORD_BITS).cast("int").alias("word"), bit.alias("_bit"))
                .groupBy("word").agg(F.bit_or("_bit").alias("bits")))
-    return BloomFilter(bits=bits, members=n, num_bits=m, num_hashes=k, seed=seed)
+    # The word table is small (at most ceil(m / 32) rows) and every probe
+    # joins it k times: checkpoint it once so it is not rebuilt per join.
+    ensure_checkpoint_dir(df.sparkSession)
+    return BloomFilter(bits=bits.checkpoint(), members=n, num_bits=m, num_hashes=k, seed=seed)
 
 
 def bloom_probe(df: DataFrame, col: str, bloom: BloomFilter) -> DataFrame:

@@ -292,6 +292,7 @@ def watch_term_comment_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = c.select("comment_id", F.explode(F.array_distinct(whitespace_tokens(F.col("text")))).alias("tok"))
     small = broadcast_if_small(terms.select(F.col("term").alias("tok"), F.col("term_id").alias("_tid")))
     hits = toks.join(small, "tok").select("_tid", "comment_id").distinct()
-    per_term = hits.groupBy("_tid").agg(F.count(F.lit(1)).alias("comments"))
+    # At most one row per watch-list word, a list already counted above.
+    per_term = F.broadcast(hits.groupBy("_tid").agg(F.count(F.lit(1)).alias("comments")))
     return (terms.join(per_term, terms["term_id"] == per_term["_tid"], "left")
                  .select("term_id", "term", F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments")))
