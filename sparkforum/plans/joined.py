@@ -97,6 +97,15 @@ def reputable_member_comments_bloom_inner(spark: SparkSession, data_dir: str, fp
     return joins.join_bloom_prefiltered(m, c, "member_user_id", "comment_user_id", fpp, "inner")
 
 
+def reputable_member_comments_bloom_job(spark: SparkSession, members_path: str, comments_path: str,
+                                        output_path: str, how: str = "inner", fpp: float = 0.1) -> None:
+    """Write the Bloom-screened join (inner or left only) as Parquet."""
+    m = reputable_members(spark.read.parquet(members_path))
+    c = comment_side(spark.read.parquet(comments_path))
+    joins.join_bloom_prefiltered(m, c, "member_user_id", "comment_user_id", fpp, how) \
+         .write.mode("overwrite").parquet(output_path)
+
+
 # ---- latest snapshot lookups ------------------------------------------------
 
 SNAPSHOT_ORDER = ["batch_no", "taken_at", "snapshot_id"]
@@ -203,3 +212,11 @@ def watch_term_pairs_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     left = t.select(F.col("term_id").alias("left_term_id"), F.col("term").alias("left_term"))
     right = t.select(F.col("term_id").alias("right_term_id"), F.col("term").alias("right_term"))
     return joins.join_cross(left, right)
+
+
+def watch_term_pairs_cross_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write every ordered pair of watch-list terms as Parquet."""
+    t = spark.read.parquet(input_path)
+    left = t.select(F.col("term_id").alias("left_term_id"), F.col("term").alias("left_term"))
+    right = t.select(F.col("term_id").alias("right_term_id"), F.col("term").alias("right_term"))
+    joins.join_cross(left, right).write.mode("overwrite").parquet(output_path)

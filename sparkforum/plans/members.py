@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.operators import ordering, sets, summaries
+from sparkforum.sources.files import sink_text
 from sparkforum.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,14 @@ def top_ten_reputations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.top_k(m, "reputation", "user_id", 10, ties="collapse")
 
 
+def top_ten_reputations_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write ``reputation TAB user_id TAB user_name`` lines in ascending
+    reputation, as one file (at most ten rows)."""
+    m = spark.read.parquet(input_path).select("user_id", "user_name", "reputation")
+    top = ordering.top_k(m, "reputation", "user_id", 10, ties="collapse")
+    sink_text(top.coalesce(1).select("reputation", "user_id", "user_name"), output_path)
+
+
 def top_ten_members_by_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten members with the highest reputation; ties at the cut-off go
     to the greatest user ids."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkforum.operators import bloom, generate
 from sparkforum.session import scratch_path
 from sparkforum.sources.keyed import kv_scan, kv_sink_sharded, scan_months_pruned, sink_by_month
+from sparkforum.sources.files import sink_text
 from sparkforum.sources.tables import read_table, table_path
 
 HASH_NAME = "user_reputation"
@@ -68,6 +69,12 @@ def member_reputation_kv_scan(spark: SparkSession, data_dir: str, hash_name: str
     return kv_scan(spark, store, hash_name).select("field", "value")
 
 
+def member_reputation_kv_scan_job(spark: SparkSession, output_path: str, store: str,
+                                  hash_name: str = HASH_NAME) -> None:
+    """Write every field/value pair of the hash as ``field TAB value`` lines."""
+    sink_text(kv_scan(spark, store, hash_name).select("field", "value"), output_path)
+
+
 # ---- month store ------------------------------------------------------------
 
 REPUTATION_BY_MONTH_SQL = """
@@ -101,6 +108,11 @@ def reputation_months_pruned_scan(spark: SparkSession, data_dir: str, months=CHO
     return scan_months_pruned(spark, store, months)
 
 
+def reputation_months_pruned_scan_job(spark: SparkSession, output_path: str, store: str, months) -> None:
+    """Write the chosen months' rows as ``month TAB field TAB value`` lines."""
+    sink_text(scan_months_pruned(spark, store, months), output_path)
+
+
 # ---- watch-list Bloom filter ------------------------------------------------
 
 def watch_terms_bloom_build_job(spark: SparkSession, input_path: str, members: int | None, fpp: float,

@@ -125,3 +125,26 @@ def test_sequence_file_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("2010-01-01 00:00:00", "a"), ("2011-05-05 10:00:00", "b c")], "k string, v string")
     back = files.stage_sequence_file(df, str(tmp_path / "seq"), "k", "v")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_remaining_write_jobs(spark, tmp_path, small_dir):
+    from sparkforum.plans import stores
+    joined.reputable_member_comments_bloom_job(spark, f"{small_dir}/members.parquet",
+                                               f"{small_dir}/comments.parquet", str(tmp_path / "bloom"))
+    inner = joined.reputable_member_comments_inner(spark, small_dir)
+    assert spark.read.parquet(str(tmp_path / "bloom")).exceptAll(inner).count() == 0
+    joined.watch_term_pairs_cross_job(spark, f"{small_dir}/watch_terms.parquet", str(tmp_path / "cross"))
+    n = spark.read.parquet(f"{small_dir}/watch_terms.parquet").count()
+    assert spark.read.parquet(str(tmp_path / "cross")).count() == n * n
+    members.top_ten_reputations_job(spark, f"{small_dir}/members.parquet", str(tmp_path / "top"))
+    reps = [int(r[0].split("\t")[0]) for r in spark.read.text(str(tmp_path / "top")).collect()]
+    assert reps == sorted(reps) and len(reps) == 10
+    store = str(tmp_path / "kv")
+    stores.member_reputation_kv_upsert_job(spark, f"{small_dir}/profile_snapshots.parquet", store)
+    stores.member_reputation_kv_scan_job(spark, str(tmp_path / "kv_out"), store)
+    assert spark.read.text(str(tmp_path / "kv_out")).count() == stores.kv_scan(spark, store, stores.HASH_NAME).count()
+    months = str(tmp_path / "months")
+    stores.reputation_by_access_month_job(spark, f"{small_dir}/profile_snapshots.parquet", months)
+    stores.reputation_months_pruned_scan_job(spark, str(tmp_path / "m_out"), months, [1, 7, 12])
+    got = {int(r[0].split("\t")[0]) for r in spark.read.text(str(tmp_path / "m_out")).collect()}
+    assert got <= {1, 7, 12}
