@@ -217,6 +217,14 @@ def comments_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments_deduplicated_job(spark, table_path(data_dir, "comments"), out)
 
 
+ANONYMIZED_AND_DISTINCT_USERS_SQL = """
+SELECT 'anonymize' AS output, comment_id, post_id, text, created_at, ingested_at, NULL::BIGINT AS user_id FROM comments
+UNION ALL
+SELECT DISTINCT 'distinct', NULL::BIGINT, NULL::BIGINT, NULL, NULL::TIMESTAMP, NULL::TIMESTAMP, user_id
+FROM comments WHERE user_id IS NOT NULL
+"""
+
+
 def comment_anonymize_and_distinct_job(spark: SparkSession, input_path: str, output_path: str,
                                        seed: int | None = None) -> DataFrame:
     """From one read of the comments, write the rows without ``user_id`` in

@@ -126,6 +126,14 @@ def watch_terms_bloom_build_job(spark: SparkSession, input_path: str, members: i
     return f
 
 
+WATCH_TERMS_BLOOM_SIZE_SQL = """
+SELECT n::BIGINT AS members, m::BIGINT AS num_bits,
+       CASE WHEN n = 0 THEN 1 ELSE greatest(1, floor(m / n * ln(2) + 0.5)) END::INT AS num_hashes
+FROM (SELECT n, greatest(1, trunc(-n * ln(0.1) / (ln(2) * ln(2)))) AS m
+      FROM (SELECT count(DISTINCT term) AS n FROM watch_terms))
+"""
+
+
 def watch_terms_bloom_build(spark: SparkSession, data_dir: str, fpp: float = 0.1) -> DataFrame:
     """Build and save a watch-list filter; returns the saved filter's
     header: members, bits and hash count."""
