@@ -269,6 +269,28 @@ def thread_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("created_at").alias("last_activity"))
 
 
+THREAD_ROOTS_SQL = """
+WITH RECURSIVE walk(start, node, depth, path) AS (
+  SELECT post_id, post_id, 0, [post_id] FROM posts
+  UNION ALL
+  SELECT w.start, p.parent_id, w.depth + 1, list_append(w.path, p.parent_id)
+  FROM walk w JOIN posts p ON p.post_id = w.node
+  WHERE p.parent_id IS NOT NULL AND NOT list_contains(w.path, p.parent_id)
+),
+last AS (SELECT start, arg_max(node, depth) AS node, max(depth) AS depth FROM walk GROUP BY start)
+SELECT l.start AS post_id,
+       CASE WHEN p.post_id IS NOT NULL AND p.parent_id IS NULL THEN l.node END AS root_post_id,
+       CASE WHEN p.post_id IS NOT NULL AND p.parent_id IS NULL THEN l.depth END::INT AS depth
+FROM last l LEFT JOIN posts p ON p.post_id = l.node
+"""
+
+THREAD_DESCENDANTS_SQL = f"""
+WITH r AS ({THREAD_ROOTS_SQL})
+SELECT root_post_id AS post_id, (count(*) - 1)::BIGINT AS descendants, max(depth)::INT AS max_depth
+FROM r WHERE root_post_id IS NOT NULL GROUP BY root_post_id
+"""
+
+
 def thread_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with the question at the top of its reply chain and its
     depth below it; null for chains ending at a missing post or a cycle."""

@@ -24,6 +24,8 @@ CASES = [
     (posts.tag_usage_by_year, posts.TAG_USAGE_BY_YEAR_SQL),
     (posts.question_title_shared_word_pairs, posts.QUESTION_TITLE_SHARED_WORD_PAIRS_SQL),
     (posts.thread_activity_summary, posts.THREAD_ACTIVITY_SUMMARY_SQL),
+    (posts.thread_root_resolution, posts.THREAD_ROOTS_SQL),
+    (posts.thread_descendant_counts, posts.THREAD_DESCENDANTS_SQL),
 ]
 
 
