@@ -14,6 +14,71 @@ from sparkforum.sources.tables import read_table
 INGESTED_COLUMNS = ["comment_id", "post_id", "user_id", "text", "created_at", "file_name", "line_no"]
 
 
+_FEED_PARSED_SQL = r"""
+WITH raw AS (
+  SELECT file_name, line_no, CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS l
+  FROM comment_feed),
+obj AS (SELECT file_name, line_no, l,
+               coalesce(CASE WHEN json_valid(l) THEN json_type(l) = 'OBJECT' END, false) AS is_obj FROM raw),
+typed AS (SELECT file_name, line_no, is_obj,
+  CASE WHEN NOT is_obj THEN NULL
+       WHEN json_type(l, '$.commentId') IN ('UBIGINT', 'BIGINT') THEN json_extract(l, '$.commentId')::BIGINT
+       WHEN json_type(l, '$.commentId') = 'VARCHAR' AND regexp_full_match(json_extract_string(l, '$.commentId'), '[0-9]+')
+         THEN try_cast(json_extract_string(l, '$.commentId') AS BIGINT) END AS comment_id,
+  CASE WHEN NOT is_obj THEN NULL
+       WHEN json_type(l, '$.postId') IN ('UBIGINT', 'BIGINT') THEN json_extract(l, '$.postId')::BIGINT
+       WHEN json_type(l, '$.postId') = 'VARCHAR' AND regexp_full_match(json_extract_string(l, '$.postId'), '[0-9]+')
+         THEN try_cast(json_extract_string(l, '$.postId') AS BIGINT) END AS post_id,
+  CASE WHEN NOT is_obj THEN NULL
+       WHEN json_type(l, '$.userId') IN ('UBIGINT', 'BIGINT') THEN json_extract(l, '$.userId')::BIGINT
+       WHEN json_type(l, '$.userId') = 'VARCHAR' AND regexp_full_match(json_extract_string(l, '$.userId'), '[0-9]+')
+         THEN try_cast(json_extract_string(l, '$.userId') AS BIGINT) END AS user_id,
+  CASE WHEN is_obj AND json_type(l, '$.text') = 'VARCHAR' THEN json_extract_string(l, '$.text') END AS text,
+  CASE WHEN NOT is_obj THEN NULL
+       WHEN json_type(l, '$.userId') IN ('UBIGINT', 'BIGINT') THEN json_extract(l, '$.userId')::VARCHAR
+       WHEN json_type(l, '$.userId') = 'VARCHAR' AND regexp_matches(json_extract_string(l, '$.userId'), '\S')
+         THEN json_extract_string(l, '$.userId') END AS user_key,
+  CASE WHEN NOT is_obj THEN NULL
+       WHEN json_type(l, '$.createDate') IN ('UBIGINT', 'BIGINT') THEN json_extract(l, '$.createDate')::BIGINT
+       WHEN json_type(l, '$.createDate') = 'VARCHAR' AND regexp_full_match(json_extract_string(l, '$.createDate'), '[0-9]+')
+         THEN try_cast(json_extract_string(l, '$.createDate') AS BIGINT) END AS ms,
+  CASE WHEN is_obj AND json_type(l, '$.creationDate') = 'VARCHAR' THEN json_extract_string(l, '$.creationDate') END AS iso
+  FROM obj),
+parsed AS (SELECT file_name, line_no, is_obj, comment_id, post_id, user_id, text, user_key,
+  coalesce(CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(ms * 1000) END,
+           CASE WHEN regexp_full_match(iso, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}')
+                  THEN try_strptime(iso, '%Y-%m-%dT%H:%M:%S.%g')
+                WHEN regexp_full_match(iso, '\d{4}-\d{2}-\d{2}') THEN try_strptime(iso, '%Y-%m-%d') END) AS created_at
+  FROM typed),
+valid AS (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY file_name, line_no) AS rn
+          FROM parsed WHERE comment_id IS NOT NULL AND created_at IS NOT NULL)
+"""
+
+FEED_INGEST_SQL = _FEED_PARSED_SQL + """
+SELECT comment_id, post_id, user_id, text, created_at, file_name, line_no FROM valid WHERE rn = 1
+"""
+
+FEED_AUTHOR_TIMES_SQL = _FEED_PARSED_SQL + """
+SELECT user_key AS user_id, min(created_at) AS min_time, max(created_at) AS max_time, count(*)::BIGINT AS comments
+FROM parsed WHERE user_key IS NOT NULL AND created_at IS NOT NULL GROUP BY user_key
+"""
+
+FEED_FILE_QUALITY_SQL = _FEED_PARSED_SQL + """
+SELECT p.file_name, count(*)::BIGINT AS lines, count(v.line_no)::BIGINT AS valid,
+       (count(*) - count(v.line_no))::BIGINT AS rejected, count(*) FILTER (WHERE v.rn > 1)::BIGINT AS repeated
+FROM parsed p LEFT JOIN valid v ON p.file_name = v.file_name AND p.line_no = v.line_no
+GROUP BY p.file_name
+"""
+
+COMMENTS_UPSERT_SQL = _FEED_PARSED_SQL + """,
+f AS (SELECT comment_id, post_id, user_id, text, created_at FROM valid WHERE rn = 1)
+SELECT * FROM f
+UNION ALL
+SELECT DISTINCT comment_id, post_id, user_id, text, created_at FROM comments
+WHERE comment_id NOT IN (SELECT comment_id FROM f)
+"""
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comment_feed")
 

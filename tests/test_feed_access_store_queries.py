@@ -148,6 +148,21 @@ def test_ingest_job_appends_once_and_quarantines(spark, small_dir, tmp_path):
     assert reasons and None not in reasons
 
 
+FEED_SQL_CASES = [
+    (feed.comment_feed_ingest_validated, feed.FEED_INGEST_SQL),
+    (feed.feed_user_min_max_count, feed.FEED_AUTHOR_TIMES_SQL),
+    (feed.feed_file_quality_summary, feed.FEED_FILE_QUALITY_SQL),
+    (feed.comments_upsert_from_feed, feed.COMMENTS_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", FEED_SQL_CASES, ids=[c[0].__name__ for c in FEED_SQL_CASES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_feed_queries_match_sql(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
 # ---- access log -------------------------------------------------------------
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
