@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark
 expressions, so they run inside whole-stage code generation."""
 
-from sparkforum.functions.hashing import seeded_unit, shard_of, uniform_int
+from sparkforum.functions.hashing import portable_hash32, portable_unit, seeded_unit, shard_of, uniform_int
 from sparkforum.functions.text import (
     ascii_lower,
     ascii_words,
@@ -21,6 +21,8 @@ __all__ = [
     "full_match",
     "is_blank",
     "parse_iso_ntz",
+    "portable_hash32",
+    "portable_unit",
     "seeded_unit",
     "shard_of",
     "text_lines",

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sparkforum.functions.hashing import seeded_unit
+from sparkforum.functions.hashing import portable_unit, seeded_unit
 from sparkforum.functions.text import full_match, is_blank
 
 DEFAULT_GREP_PATTERN = "^[a-zA-Z]+$"
@@ -46,7 +46,8 @@ def sample_bernoulli(df: DataFrame, fraction: float = 0.5, seed: int | None = No
 
     With ``key``, the decision is a seeded hash of the key columns: equal keys
     are kept or dropped together, and the same seed keeps the same rows
-    however the data is partitioned. Without it, Spark's Bernoulli sampler is
+    however the data is partitioned. For one key column the hash is the
+    portable MD5-based one, so the sample can be reproduced in SQL. Without it, Spark's Bernoulli sampler is
     used, repeatable for a seed over the same input layout.
     """
     if not 0.0 <= fraction <= 1.0:
@@ -55,8 +56,9 @@ def sample_bernoulli(df: DataFrame, fraction: float = 0.5, seed: int | None = No
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     if seed is None:
         raise ValueError("a keyed sample needs a seed")
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.where(seeded_unit(seed, *[F.col(k) for k in keys]) < F.lit(fraction))
+    if isinstance(key, str):
+        return df.where(portable_unit(seed, F.col(key)) < F.lit(fraction))
+    return df.where(seeded_unit(seed, *[F.col(k) for k in key]) < F.lit(fraction))
 
 
 def anonymize(df: DataFrame, drop: Iterable[str], to_date: Mapping[str, str] | None = None) -> DataFrame:

@@ -194,6 +194,12 @@ def grep_sampled_comment_lines_job(spark: SparkSession, input_path: str, output_
 
 # ---- samples, de-duplication, anonymisation ---------------------------------
 
+BERNOULLI_SAMPLE_SQL = """
+SELECT * FROM comments
+WHERE ('0x' || substr(md5('42:' || comment_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.5
+"""
+
+
 def comments_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5,
                               seed: int = 42) -> DataFrame:
     """A repeatable random half of the comment rows, decided per comment id,

@@ -52,6 +52,11 @@ SELECT 'user_reputation' AS hash_name, user_id::VARCHAR AS field, reputation::VA
 
 MEMBER_REPUTATION_PAIRS_SQL = f"SELECT field, value FROM ({MEMBER_REPUTATION_KV_SQL})"
 
+MEMBER_REPUTATION_STORE_SQL = f"""
+SELECT hash_name, field, value, (('0x' || substr(md5('shard:' || field), 1, 8))::BIGINT % 4)::INT AS shard
+FROM ({MEMBER_REPUTATION_KV_SQL})
+"""
+
 
 def member_reputation_kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reputation store after applying every snapshot batch in order:

@@ -11,6 +11,8 @@ CASES = [
     (comments.comment_anonymize_and_distinct_users, comments.ANONYMIZED_AND_DISTINCT_USERS_SQL),
     (stores.member_reputation_kv_scan, stores.MEMBER_REPUTATION_PAIRS_SQL),
     (stores.watch_terms_bloom_build, stores.WATCH_TERMS_BLOOM_SIZE_SQL),
+    (stores.member_reputation_kv_upsert, stores.MEMBER_REPUTATION_STORE_SQL),
+    (comments.comments_bernoulli_sample, comments.BERNOULLI_SAMPLE_SQL),
 ]
 
 
