@@ -6,7 +6,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+
+from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -15,15 +17,34 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: StructType, on_bad: str = "drop") -> DataFrame:
-    """Typed rows from JSON lines read against a fixed schema.
+    """Typed rows from JSON lines, read leniently against a fixed schema.
 
-    ``on_bad="drop"`` skips malformed lines; ``"fail"`` stops the job at the
-    first one.
+    Every field is first read as text and then cast, so a quoted number
+    (``"12"``) fills a numeric field; ``TIMESTAMP_NTZ`` fields accept
+    ``yyyy-MM-ddTHH:mm:ss.SSS``, ``yyyy-MM-dd`` or epoch milliseconds (read
+    as UTC). A value that does not cast is null. Lines that are not JSON
+    objects are dropped (``on_bad="drop"``) or stop the job (``"fail"``).
     """
-    modes = {"drop": "DROPMALFORMED", "fail": "FAILFAST"}
-    if on_bad not in modes:
-        raise ValueError(f"on_bad must be one of {sorted(modes)}, not {on_bad!r}")
-    return spark.read.schema(schema).option("mode", modes[on_bad]).json(path)
+    if on_bad not in ("drop", "fail"):
+        raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    lines = spark.read.text(path)
+    if on_bad == "fail":
+        parsed = lines.select(F.from_json("value", text_schema, {"mode": "FAILFAST"}).alias("_j"))
+    else:
+        is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
+        parsed = (lines.select("value", is_object.alias("_ok")).where("_ok")
+                       .select(F.from_json("value", text_schema).alias("_j")))
+    return parsed.select(*[_lenient_cast(F.col("_j")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _lenient_cast(c, data_type):
+    if isinstance(data_type, TimestampNTZType):
+        millis = F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("bigint"))
+        return F.coalesce(epoch_millis_to_ntz(millis), parse_iso_ntz(c))
+    if isinstance(data_type, StringType):
+        return c
+    return c.try_cast(data_type)
 
 
 def scan_key_value_text(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:

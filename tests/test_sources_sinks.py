@@ -7,7 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from sparkforum.plans import access, comments, feed, joined, members, posts
 from sparkforum.sources import files
@@ -34,10 +34,18 @@ def test_delimited_scan(spark, tmp_path):
 
 def test_json_lines_drop_or_fail(spark, tmp_path):
     p = tmp_path / "in.jsonl"
-    # Made-up lines for the test; the second is deliberately truncated.
-    p.write_text('{"a": 1, "b": "x"}\n{"a": 2\n{"a": 3, "b": "z"}\n')
-    schema = StructType([StructField("a", IntegerType()), StructField("b", StringType())])
-    assert files.scan_json_lines(spark, str(p), schema).count() == 2
+    # Made-up lines for the test; the second is deliberately truncated, the
+    # fourth is not an object, and numbers and times come in several forms.
+    p.write_text('{"a": 1, "b": "x", "t": "2019-07-14T01:52:54.001"}\n{"a": 2\n'
+                 '{"a": "3", "b": "z", "t": "1563069174001"}\n[1, 2]\n{"a": "x", "t": "2019-07-14"}\n')
+    schema = StructType([StructField("a", IntegerType()), StructField("b", StringType()),
+                         StructField("t", TimestampNTZType())])
+    got = [tuple(r) for r in files.scan_json_lines(spark, str(p), schema).collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, "x", dt.datetime(2019, 7, 14, 1, 52, 54, 1000)),
+        (3, "z", dt.datetime(2019, 7, 14, 1, 52, 54, 1000)),
+        (None, None, dt.datetime(2019, 7, 14)),
+    ], key=str)
     with pytest.raises(Exception):
         files.scan_json_lines(spark, str(p), schema, on_bad="fail").collect()
     with pytest.raises(ValueError):
