@@ -71,3 +71,11 @@ def test_outer_joins_never_plan_a_full_outer_shuffle_join(spark):
     anti = join_by_type(left, right, "k", "rk", "anti")
     assert Counter(map(tuple, full.collect())) == Counter(map(tuple, inner.unionByName(anti).collect()))
     assert full.where("rk = 7").count() == 301
+
+
+def test_many_to_many_and_null_keys(spark):
+    # Made-up rows for the test: key 1 repeats on both sides, nulls on both.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "lk bigint, lv string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "w")], "rk bigint, rv string")
+    counts = {h: join_by_type(left, right, "lk", "rk", h).count() for h in ("inner", "left", "right", "full", "anti")}
+    assert counts == {"inner": 4, "left": 6, "right": 6, "full": 8, "anti": 4}

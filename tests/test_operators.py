@@ -211,3 +211,14 @@ def test_bin_by_tag_is_exact_but_case_blind(spark):
     df = spark.createDataFrame([(t,) for t in ["Hive", " pig", "hive\t", "hadoop,hive", "HBASE", None, "", "spark"]],
                                "tags string")
     assert rows(filters.bin_by_tag(df, "tags")) == [("HBASE", "hbase-tag"), ("Hive", "hive-tag")]
+
+
+def test_empty_inputs(spark):
+    from sparkforum.plans.feed import validated_feed
+    empty_feed = spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    assert validated_feed(empty_feed).count() == 0
+    empty = spark.createDataFrame([], "ts timestamp_ntz, text string")
+    assert summaries.count_avg_by_hour(empty, "ts", "text").count() == 0
+    assert summaries.hourly_length_histogram_stats(empty, "ts", "text").count() == 0
+    assert summaries.word_count(empty, "text").count() == 0
+    assert ordering.top_k(spark.createDataFrame([], "u int, r int"), "r", "u", 10).count() == 0
