@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.hashing import uniform_int
+from sparkforum.functions.time import format_iso_millis
 
 # Bounds of the generated fields.
 MAX_SCORE = 15_000
@@ -53,5 +54,5 @@ def generate_comments(spark: SparkSession, words: DataFrame, word_col: str = "wo
         uniform_int(seed, MAX_SCORE, r, F.lit("score")).alias("score"),
         text.alias("text"),
         uniform_int(seed, MAX_USER_ID, r, F.lit("user")).alias("user_id"),
-        F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("create_date"),
+        format_iso_millis(when).alias("create_date"),
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from sparkforum.sources.feed import already_ingested, first_delivery, ingested_ids, parse_feed
+from sparkforum.functions.time import format_iso_millis
 from sparkforum.sources.files import sink_text
 from sparkforum.sources.tables import read_table
 
@@ -227,7 +228,6 @@ def feed_user_min_max_count_job(spark: SparkSession, input_path: str, output_pat
     stats = (parsed.groupBy(F.col("user_key").alias("user_id"))
                    .agg(F.min(t).alias("min_time"), F.max(t).alias("max_time"), F.count_if(ok).alias("comments"))
                    .where(F.col("comments") > 0))
-    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-    sink_text(stats.select("user_id", F.date_format("min_time", fmt).alias("min_time"),
-                           F.date_format("max_time", fmt).alias("max_time"), "comments"), output_path)
+    sink_text(stats.select("user_id", format_iso_millis(F.col("min_time")).alias("min_time"),
+                           format_iso_millis(F.col("max_time")).alias("max_time"), "comments"), output_path)
     return {k: int(v) for k, v in obs.get.items()}

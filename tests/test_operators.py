@@ -222,3 +222,11 @@ def test_empty_inputs(spark):
     assert summaries.hourly_length_histogram_stats(empty, "ts", "text").count() == 0
     assert summaries.word_count(empty, "text").count() == 0
     assert ordering.top_k(spark.createDataFrame([], "u int, r int"), "r", "u", 10).count() == 0
+
+
+def test_iso_text_of_wall_clock_times(spark):
+    from sparkforum.functions.time import format_iso_millis
+    rows = [(dt.datetime(2019, 3, 10, 2, 30, 5, 7000),), (dt.datetime(2010, 1, 1),), (dt.datetime(2019, 12, 31, 23, 59, 59, 999000),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    got = [r[0] for r in df.select(format_iso_millis(F.col("ts"))).collect()]
+    assert got == ["2019-03-10T02:30:05.007", "2010-01-01T00:00:00.000", "2019-12-31T23:59:59.999"]
