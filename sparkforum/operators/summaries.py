@@ -70,26 +70,32 @@ def median_stddev_by_hour(df: DataFrame, ts: str, text: str) -> DataFrame:
 
 def median_stddev_histogram(df: DataFrame, key: str, value: str,
                             names: Sequence[str] = ("median", "stddev")) -> DataFrame:
-    """Exact median and sample standard deviation per key, computed from
-    value counts rather than from the values.
+    """Exact median and sample standard deviation per key of an integer
+    column, computed from value counts rather than from the values.
 
     Step one counts (key, value) pairs, a combinable aggregate that handles a
     key with any number of rows. Step two works on the much smaller
     histogram: the weighted median (an even total averages the two middle
-    values) and sqrt(sum(n * (v - mean)^2) / (N - 1)), or 0.0 when N = 1.
+    values) and the sample deviation from integer sums,
+    sqrt((N * sum(n v^2) - (sum(n v))^2) / (N (N - 1))), or 0.0 when N = 1.
+    The sums are exact decimals, so the result does not depend on the order
+    in which partitions are added up.
     """
     med_name, sd_name = names
+    big = "decimal(38,0)"
     hist = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    v = F.col(value).cast(big)
+    n = F.col("_cnt").cast(big)
     totals = hist.groupBy(key).agg(
-        F.sum("_cnt").alias("_total"),
-        (F.sum(F.col("_cnt") * F.col(value)) / F.sum("_cnt")).alias("mean"),
+        F.sum(n).alias("_total"),
+        F.sum(n * v).alias("_s1"),
+        F.sum(n * v * v).alias("_s2"),
         F.percentile(F.col(value), F.lit(0.5), F.col("_cnt")).alias(med_name),
     )
-    dev = (hist.join(totals, key)
-               .groupBy(key, "_total", med_name)
-               .agg(F.sum(F.col("_cnt") * F.pow(F.col(value) - F.col("mean"), 2)).alias("_ss")))
-    sd = F.when(F.col("_total") > 1, F.sqrt(F.col("_ss") / (F.col("_total") - 1))).otherwise(F.lit(0.0))
-    return dev.select(key, F.col(med_name).cast("double").alias(med_name), sd.alias(sd_name))
+    spread = (F.col("_total") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    pairs = (F.col("_total") * (F.col("_total") - 1)).cast("double")
+    sd = F.when(F.col("_total") > 1, F.sqrt(spread / pairs)).otherwise(F.lit(0.0))
+    return totals.select(key, F.col(med_name).cast("double").alias(med_name), sd.alias(sd_name))
 
 
 def hourly_length_histogram_stats(df: DataFrame, ts: str, text: str) -> DataFrame:
