@@ -61,11 +61,27 @@ def median_stddev_by_hour(df: DataFrame, ts: str, text: str) -> DataFrame:
     length per hour of day. Output: hour, median_length, stddev_length.
 
     Spark's exact ``median`` keeps a value-to-count map per group, so memory
-    grows with the distinct lengths of an hour, not with its rows.
+    grows with the distinct lengths of an hour, not with its rows. The
+    deviation comes from exact integer sums (see ``exact_sample_stddev``), so
+    it is the same whatever the partitioning and equal to the histogram
+    variant's.
     """
-    return (_hour_lengths(df, ts, text).groupBy("hour").agg(
+    big = "decimal(38,0)"
+    length = F.col("length").cast(big)
+    sums = _hour_lengths(df, ts, text).groupBy("hour").agg(
         F.median("length").cast("double").alias("median_length"),
-        F.coalesce(F.stddev_samp("length"), F.lit(0.0)).alias("stddev_length")))
+        F.count(F.lit(1)).cast(big).alias("_n"), F.sum(length).alias("_s1"), F.sum(length * length).alias("_s2"))
+    return sums.select("hour", "median_length",
+                       exact_sample_stddev(F.col("_n"), F.col("_s1"), F.col("_s2")).alias("stddev_length"))
+
+
+def exact_sample_stddev(n: Column, s1: Column, s2: Column) -> Column:
+    """Sample standard deviation from a count, a sum and a sum of squares of
+    integers held as exact decimals: sqrt((n s2 - s1^2) / (n (n - 1))), and
+    0.0 for a single value."""
+    spread = (n * s2 - s1 * s1).cast("double")
+    pairs = (n * (n - 1)).cast("double")
+    return F.when(n > 1, F.sqrt(spread / pairs)).otherwise(F.lit(0.0))
 
 
 def median_stddev_histogram(df: DataFrame, key: str, value: str,
@@ -92,9 +108,7 @@ def median_stddev_histogram(df: DataFrame, key: str, value: str,
         F.sum(n * v * v).alias("_s2"),
         F.percentile(F.col(value), F.lit(0.5), F.col("_cnt")).alias(med_name),
     )
-    spread = (F.col("_total") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
-    pairs = (F.col("_total") * (F.col("_total") - 1)).cast("double")
-    sd = F.when(F.col("_total") > 1, F.sqrt(spread / pairs)).otherwise(F.lit(0.0))
+    sd = exact_sample_stddev(F.col("_total"), F.col("_s1"), F.col("_s2"))
     return totals.select(key, F.col(med_name).cast("double").alias(med_name), sd.alias(sd_name))
 
 

@@ -230,3 +230,10 @@ def test_iso_text_of_wall_clock_times(spark):
     df = spark.createDataFrame(rows, "ts timestamp_ntz")
     got = [r[0] for r in df.select(format_iso_millis(F.col("ts"))).collect()]
     assert got == ["2019-03-10T02:30:05.007", "2010-01-01T00:00:00.000", "2019-12-31T23:59:59.999"]
+
+
+def test_plain_and_histogram_hourly_stats_are_identical(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/comments.parquet")
+    a = sorted(map(tuple, summaries.median_stddev_by_hour(df, "created_at", "text").collect()))
+    b = sorted(map(tuple, summaries.hourly_length_histogram_stats(df, "created_at", "text").collect()))
+    assert a == b
