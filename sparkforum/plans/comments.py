@@ -3,6 +3,7 @@ word counts, text lines, samples, de-duplication and arrival lag."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import code_points, text_lines, whitespace_tokens
@@ -238,7 +239,9 @@ def comment_anonymize_and_distinct_job(spark: SparkSession, input_path: str, out
     ``output_path/distinct``. The input is persisted once and both outputs are
     written from it. Returns both outputs read back, told apart by
     ``output``."""
-    src = spark.read.parquet(input_path).persist()
+    # Persisted on local disks only: the input is read once for both outputs
+    # without pushing everything else out of executor memory.
+    src = spark.read.parquet(input_path).persist(StorageLevel.DISK_ONLY)
     try:
         anon, ids = filters.anonymize_and_distinct(src, "user_id", seed)
         anon.write.mode("overwrite").parquet(f"{output_path}/anonymize")
