@@ -187,6 +187,25 @@ COMMENT_FIELDS = ["comment_id", "user_id", "text", "created_at"]
 ANSWER_FIELDS = ["post_id", "owner_user_id", "body", "score", "created_at"]
 
 
+POSTS_WITH_COMMENTS_SQL = """
+SELECT p.post_id, p.parent_id, p.title,
+       coalesce(list({'comment_id': c.comment_id, 'user_id': c.user_id, 'text': c.text, 'created_at': c.created_at}
+                     ORDER BY c.comment_id, c.created_at) FILTER (WHERE c.comment_id IS NOT NULL), []) AS comments
+FROM posts p LEFT JOIN comments c ON c.post_id = p.post_id
+GROUP BY p.post_id, p.parent_id, p.title
+"""
+
+QUESTIONS_WITH_ANSWERS_SQL = """
+SELECT q.post_id, q.owner_user_id, q.title, q.tags,
+       coalesce(list({'post_id': a.post_id, 'owner_user_id': a.owner_user_id, 'body': a.body, 'score': a.score,
+                      'created_at': a.created_at} ORDER BY a.post_id) FILTER (WHERE a.post_id IS NOT NULL), [])
+         AS answers
+FROM posts q LEFT JOIN posts a ON a.parent_id = q.post_id
+WHERE q.parent_id IS NULL
+GROUP BY q.post_id, q.owner_user_id, q.title, q.tags
+"""
+
+
 def posts_with_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return nesting.nest_children(
         posts.select("post_id", "parent_id", "title"),
