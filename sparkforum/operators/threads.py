@@ -22,39 +22,48 @@ OPEN, ROOT, BROKEN = 0, 1, 2
 def resolve_roots(df: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
     """(id, root_id, depth): the post with null parent at the top of each
     chain and the number of steps to it; both null for chains that reach a
-    missing parent or a cycle."""
+    missing parent or a cycle.
+
+    Only the open frontier is checkpointed each round; posts that resolve
+    stay in the checkpoint of the round that resolved them, so the data
+    written is about the posts once plus the shrinking frontiers, not the
+    whole state every round.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = df.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent"))
-    state = nodes.select(
+    start = nodes.select(
         "node",
         F.coalesce("parent", "node").alias("ptr"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
         F.when(F.col("parent").isNull(), ROOT).otherwise(OPEN).alias("status"),
     ).checkpoint()
-    open_count = state.where(F.col("status") == OPEN).count()
+    done_parts = [start.where(F.col("status") != OPEN)]
+    frontier = start.where(F.col("status") == OPEN)
+    open_count = frontier.count()
     for _ in range(max_rounds):
         if open_count == 0:
             break
-        done = state.where(F.col("status") != OPEN)
-        todo = state.where(F.col("status") == OPEN).alias("a")
-        target = state.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
+        known = _union(done_parts + [frontier])
+        target = known.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"), F.col("status").alias("t_status"))
+        todo = frontier.alias("a")
         stepped = todo.join(target, F.col("a.ptr") == F.col("t_node"), "left").select(
             F.col("a.node").alias("node"),
             F.coalesce(F.col("t_ptr"), F.col("a.ptr")).alias("ptr"),
             (F.col("a.dist") + F.coalesce(F.col("t_dist"), F.lit(0))).alias("dist"),
             F.when(F.col("t_node").isNull(), F.lit(BROKEN)).otherwise(F.col("t_status")).alias("status"),
-        )
-        state = done.unionByName(stepped).checkpoint()
-        still_open = state.where(F.col("status") == OPEN).count()
+        ).checkpoint()
+        done_parts.append(stepped.where(F.col("status") != OPEN))
+        frontier = stepped.where(F.col("status") == OPEN)
+        still_open = frontier.count()
         if still_open == open_count:
-            state = state.withColumn(
-                "status", F.when(F.col("status") == OPEN, F.lit(BROKEN)).otherwise(F.col("status")))
+            frontier = frontier.withColumn("status", F.lit(BROKEN))
             break
         open_count = still_open
     else:
         raise RuntimeError(f"reply chains did not resolve within {max_rounds} rounds")
+    state = _union(done_parts + [frontier])
     resolved = F.col("status") == ROOT
     return state.select(
         F.col("node").alias(id_col),
@@ -63,6 +72,13 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, max_rounds: int =
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def descendant_counts(roots: DataFrame, id_col: str) -> DataFrame:
     """Per root: posts below it at any depth (itself excluded) and the depth
     of the deepest one (0 when none), from ``resolve_roots`` output."""
