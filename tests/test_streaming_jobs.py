@@ -89,3 +89,29 @@ def test_author_times_stream_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in running.read_author_times(spark, result).collect())
     want = sorted(tuple(r) for r in batch_feed.feed_author_times(_all_rows(spark)).collect())
     assert got == want and [r[0] for r in got] == ["7", "8"]
+
+
+def test_window_counts_drop_rows_behind_the_watermark(spark, tmp_path):
+    import datetime as dt
+
+    from sparkforum.streaming import windows
+
+    schema = "comment_id bigint, created_at timestamp_ntz"
+    day = dt.datetime(2015, 6, 1)
+    # Made-up arrivals: three comments in the 10:00 hour, then one three days
+    # later (moving the watermark past that hour), then a late one for 10:00.
+    rounds = [
+        [(1, day.replace(hour=10, minute=5)), (2, day.replace(hour=10, minute=50)), (3, day.replace(hour=11))],
+        [(4, day + dt.timedelta(days=3))],
+        [(5, day.replace(hour=10, minute=30)), (6, day + dt.timedelta(days=3, minutes=1))],
+    ]
+    inbox, result, cp = (str(tmp_path / p) for p in ("inbox", "result", "cp"))
+    os.makedirs(inbox)
+    for i, rows in enumerate(rounds):
+        path = os.path.join(inbox, f"part-{i}.parquet")
+        pq.write_table(pa.table({"comment_id": [r[0] for r in rows],
+                                 "created_at": pa.array([r[1] for r in rows], pa.timestamp("us"))}), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+        windows.start_window_counts(spark, inbox, spark.createDataFrame([], schema).schema, result, cp).awaitTermination()
+    got = {r["window_start"]: r["comments"] for r in windows.read_window_counts(spark, result).collect()}
+    assert got == {day.replace(hour=10): 2, day.replace(hour=11): 1}
