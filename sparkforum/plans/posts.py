@@ -333,3 +333,39 @@ def question_bin_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir)
     model = tag_model.train_tag_model(tag_model.labelled_questions(posts))
     return tag_model.predict_bins(model, tag_model.unlabelled_questions(posts))
+
+
+# ---- responsiveness ---------------------------------------------------------
+
+QUESTION_RESPONSE_TIMES_SQL = """
+WITH q AS (SELECT post_id, created_at FROM posts WHERE parent_id IS NULL),
+a AS (SELECT parent_id AS post_id, min(created_at) AS t FROM posts WHERE parent_id IS NOT NULL GROUP BY 1),
+c AS (SELECT post_id, min(created_at) AS t FROM comments WHERE post_id IS NOT NULL GROUP BY 1)
+SELECT q.post_id, q.created_at, a.t AS first_answer_at, c.t AS first_comment_at,
+       floor(date_diff('microsecond', q.created_at, a.t) / 1e6)::BIGINT AS answer_delay_seconds,
+       floor(date_diff('microsecond', q.created_at, c.t) / 1e6)::BIGINT AS comment_delay_seconds
+FROM q LEFT JOIN a USING (post_id) LEFT JOIN c USING (post_id)
+"""
+
+
+def question_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question: when its first direct answer and its first comment
+    arrived, and the whole seconds from asking to each (null when there is
+    none; negative when the answer predates the question).
+
+    Answers and comments are each reduced to one earliest time per question
+    by a partially aggregated group-by before the questions are joined, so
+    a question with many replies costs one row per task.
+    """
+    from sparkforum.functions.time import seconds_between
+
+    p = _posts(spark, data_dir)
+    q = p.where(F.col("parent_id").isNull()).select("post_id", "created_at")
+    a = (p.where(F.col("parent_id").isNotNull())
+          .groupBy(F.col("parent_id").alias("_a")).agg(F.min("created_at").alias("first_answer_at")))
+    c = (read_table(spark, data_dir, "comments").where(F.col("post_id").isNotNull())
+         .groupBy(F.col("post_id").alias("_c")).agg(F.min("created_at").alias("first_comment_at")))
+    j = (q.join(a, q["post_id"] == a["_a"], "left").join(c, q["post_id"] == c["_c"], "left"))
+    return j.select("post_id", "created_at", "first_answer_at", "first_comment_at",
+                    seconds_between(F.col("created_at"), F.col("first_answer_at")).alias("answer_delay_seconds"),
+                    seconds_between(F.col("created_at"), F.col("first_comment_at")).alias("comment_delay_seconds"))

@@ -25,6 +25,7 @@ CASES = [
     (posts.question_title_shared_word_pairs, posts.QUESTION_TITLE_SHARED_WORD_PAIRS_SQL),
     (posts.thread_activity_summary, posts.THREAD_ACTIVITY_SUMMARY_SQL),
     (posts.thread_root_resolution, posts.THREAD_ROOTS_SQL),
+    (posts.question_response_times, posts.QUESTION_RESPONSE_TIMES_SQL),
     (posts.posts_with_comments_nested, posts.POSTS_WITH_COMMENTS_SQL),
     (posts.questions_with_answers_nested, posts.QUESTIONS_WITH_ANSWERS_SQL),
     (posts.thread_descendant_counts, posts.THREAD_DESCENDANTS_SQL),

@@ -18,6 +18,7 @@ QUERIES = [
     access.monthly_active_members,
     access.access_log_by_year,
     posts.tag_usage_by_year,
+    posts.question_response_times,
     stores.reputation_by_access_month_store,
     stores.generated_random_comments,
 ]
