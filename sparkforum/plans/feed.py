@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from sparkforum.sources.feed import already_ingested, first_delivery, ingested_ids, parse_feed
 from sparkforum.functions.time import format_iso_millis
@@ -231,3 +231,40 @@ def feed_user_min_max_count_job(spark: SparkSession, input_path: str, output_pat
     sink_text(stats.select("user_id", format_iso_millis(F.col("min_time")).alias("min_time"),
                            format_iso_millis(F.col("max_time")).alias("max_time"), "comments"), output_path)
     return {k: int(v) for k, v in obs.get.items()}
+
+
+# ---- late deliveries --------------------------------------------------------
+
+FEED_LATE_ARRIVALS_SQL = _FEED_PARSED_SQL + r""",
+files AS (SELECT DISTINCT file_name,
+                 try_cast(regexp_extract(file_name, '(\d{4})/(\d{2})/(\d{2})/[^/]*$', 1) || '-' ||
+                          regexp_extract(file_name, '(\d{4})/(\d{2})/(\d{2})/[^/]*$', 2) || '-' ||
+                          regexp_extract(file_name, '(\d{4})/(\d{2})/(\d{2})/[^/]*$', 3) AS DATE) AS arrival_date
+          FROM parsed)
+SELECT f.file_name, f.arrival_date, count(v.line_no)::BIGINT AS valid,
+       count(*) FILTER (WHERE date_diff('day', CAST(v.created_at AS DATE), f.arrival_date) > 1)::BIGINT AS late,
+       max(date_diff('day', CAST(v.created_at AS DATE), f.arrival_date))::INT AS max_lag_days
+FROM files f LEFT JOIN valid v ON v.file_name = f.file_name
+GROUP BY f.file_name, f.arrival_date
+"""
+
+
+def arrival_date_of(file_name: Column) -> Column:
+    """The delivery day named by the ``yyyy/MM/dd`` folders just above a
+    feed file, or null when the path has none."""
+    pattern = r"(\d{4})/(\d{2})/(\d{2})/[^/]*$"
+    text = F.concat_ws("-", *[F.regexp_extract(file_name, pattern, i) for i in (1, 2, 3)])
+    return F.when(file_name.rlike(pattern), text.try_cast("date"))
+
+
+def feed_late_arrivals_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered feed file: its arrival day, valid lines, valid lines
+    whose comment was created more than a day before that day, and the
+    largest such lag in days."""
+    parsed = parse_feed(_feed(spark, data_dir))
+    lag = F.datediff(arrival_date_of(F.col("file_name")), F.to_date("created_at"))
+    rows = parsed.select("file_name", arrival_date_of(F.col("file_name")).alias("arrival_date"), "valid",
+                         F.when(F.col("valid"), lag).alias("_lag"))
+    return (rows.groupBy("file_name", "arrival_date")
+                .agg(F.count_if("valid").alias("valid"), F.count_if(F.col("_lag") > 1).alias("late"),
+                     F.max("_lag").alias("max_lag_days")))

@@ -153,6 +153,7 @@ FEED_SQL_CASES = [
     (feed.feed_user_min_max_count, feed.FEED_AUTHOR_TIMES_SQL),
     (feed.feed_file_quality_summary, feed.FEED_FILE_QUALITY_SQL),
     (feed.comments_upsert_from_feed, feed.COMMENTS_UPSERT_SQL),
+    (feed.feed_late_arrivals_by_file, feed.FEED_LATE_ARRIVALS_SQL),
 ]
 
 
