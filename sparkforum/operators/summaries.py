@@ -196,3 +196,34 @@ def lag_profile(df: DataFrame, day_of: Column, lag_seconds: Column, late_after:
               .groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
                                   F.count_if(F.col("lag") > late_after).alias("late"),
                                   F.max("lag").alias("max_lag")))
+
+
+def session_counts(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+    """Per key: rows, and sessions, a new session starting when a row comes
+    more than ``gap_seconds`` after the key's previous row (equal times
+    belong to one session). Rows with a null key or time are ignored.
+
+    A per-key window would put a very active key's whole history in one
+    task. Instead rows are grouped by (key, time bucket of one gap): the
+    previous row within a gap is either in the same bucket (found by a
+    window over that bucket) or the latest row of the bucket before (found
+    by a join with per-bucket maxima). Each window then holds one key's
+    rows of one gap-length period. Output: key, accesses, sessions.
+    """
+    from pyspark.sql import Window
+
+    gap_us = int(gap_seconds) * 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    ev = (rows.select(F.col(key).alias("_k"), F.timestamp_diff("MICROSECOND", epoch, F.col(ts)).alias("_t"))
+              .withColumn("_b", F.floor(F.col("_t") / F.lit(gap_us))))
+    last_in_bucket = (ev.groupBy("_k", "_b").agg(F.max("_t").alias("_prev_max"))
+                        .select(F.col("_k").alias("_pk"), (F.col("_b") + 1).alias("_pb"), "_prev_max"))
+    w = Window.partitionBy("_k", "_b").orderBy("_t")
+    with_lag = ev.withColumn("_lag", F.lag("_t").over(w))
+    on = (F.col("_k") == F.col("_pk")) & (F.col("_b") == F.col("_pb"))
+    joined = with_lag.join(last_in_bucket, on, "left")
+    prev = F.coalesce(F.col("_lag"), F.col("_prev_max"))
+    starts = prev.isNull() | ((F.col("_t") - prev) > F.lit(gap_us))
+    return (joined.groupBy(F.col("_k").alias(key))
+                  .agg(F.count(F.lit(1)).alias("accesses"), F.count_if(starts).alias("sessions")))

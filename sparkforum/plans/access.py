@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from sparkforum.operators import filters, ordering
+from sparkforum.operators import filters, ordering, summaries
 from sparkforum.session import ensure_checkpoint_dir, scratch_path
 from sparkforum.sources.files import sink_json_lines, stage_key_value
 from sparkforum.sources.tables import read_table, table_path
@@ -118,3 +118,26 @@ def monthly_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _access(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("accessed_at").isNotNull())
     return (a.groupBy(F.trunc(F.to_date("accessed_at"), "month").alias("month"))
              .agg(F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("accesses")))
+
+
+# ---- sessions -----------------------------------------------------------------
+
+SESSION_GAP_SECONDS = 30 * 60
+
+MEMBER_SESSION_COUNTS_SQL = """
+WITH a AS (SELECT user_id, accessed_at,
+                  lag(accessed_at) OVER (PARTITION BY user_id ORDER BY accessed_at) AS prev
+           FROM access_log WHERE user_id IS NOT NULL AND accessed_at IS NOT NULL)
+SELECT user_id, count(*)::BIGINT AS accesses,
+       count(*) FILTER (WHERE prev IS NULL OR date_diff('microsecond', prev, accessed_at) > 1800000000)::BIGINT
+         AS sessions
+FROM a GROUP BY user_id
+"""
+
+
+def member_session_counts(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user in the access log: accesses, and sessions, a new session
+    starting when an access comes more than ``gap_seconds`` after the
+    user's previous one (see ``session_counts``)."""
+    a = _access(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("accessed_at").isNotNull())
+    return summaries.session_counts(a, "user_id", "accessed_at", gap_seconds)

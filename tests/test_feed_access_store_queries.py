@@ -172,6 +172,7 @@ def test_access_queries_match_sql(spark, request, folder):
     assert_same_rows(access.access_log_by_year(spark, data_dir), data_dir, access.ACCESS_LOG_BY_YEAR_SQL)
     assert_same_rows(access.anonymized_access_log(spark, data_dir), data_dir, access.ANONYMIZED_ACCESS_LOG_SQL)
     assert_same_rows(access.monthly_active_members(spark, data_dir), data_dir, access.MONTHLY_ACTIVE_MEMBERS_SQL)
+    assert_same_rows(access.member_session_counts(spark, data_dir), data_dir, access.MEMBER_SESSION_COUNTS_SQL)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

@@ -237,3 +237,17 @@ def test_plain_and_histogram_hourly_stats_are_identical(spark, small_dir):
     a = sorted(map(tuple, summaries.median_stddev_by_hour(df, "created_at", "text").collect()))
     b = sorted(map(tuple, summaries.hourly_length_histogram_stats(df, "created_at", "text").collect()))
     assert a == b
+
+
+def test_session_boundaries(spark):
+    base = dt.datetime(2015, 1, 1, 0, 10)
+    # Made-up visits: gaps of exactly 30 minutes stay in one session, a gap of
+    # 30 minutes and 1 ms starts a new one, equal times are one session, and
+    # a bucket edge (00:30) falls inside a session.
+    visits = [(1, base), (1, base + dt.timedelta(minutes=30)), (1, base + dt.timedelta(minutes=30)),
+              (1, base + dt.timedelta(minutes=60, milliseconds=1)), (2, base), (2, None), (None, base),
+              (3, base + dt.timedelta(minutes=25)), (3, base + dt.timedelta(minutes=35)),
+              (3, base + dt.timedelta(hours=5))]
+    df = spark.createDataFrame(visits, "u bigint, ts timestamp_ntz")
+    got = {r["u"]: (r["accesses"], r["sessions"]) for r in summaries.session_counts(df, "u", "ts", 1800).collect()}
+    assert got == {1: (4, 2), 2: (1, 1), 3: (3, 2)}
