@@ -21,6 +21,7 @@ QUERIES = [
     posts.question_title_shared_word_pairs,
     posts.thread_root_resolution,
     posts.posts_with_comments_nested,
+    access.member_session_counts,
 ]
 
 

@@ -16,6 +16,7 @@ QUERIES = [
     comments.comment_arrival_lag_profile,
     comments.approx_distinct_commenters_per_day,
     access.monthly_active_members,
+    access.member_session_counts,
     access.access_log_by_year,
     posts.tag_usage_by_year,
     posts.question_response_times,
