@@ -8,7 +8,12 @@ ones are taken for equal with a probability of about 2^-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, functions as F
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -17,6 +22,11 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BLOCK = 1 << 20
 
 
+def count_words(text: Column) -> Column:
+    """The number of words of a text, computed by Spark; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every bit over all others."""
     h = h ^ (h >> np.uint64(33))
@@ -27,9 +37,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-#: A random-looking value for each byte; A-Z have those of a-z.
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-_BYTE[65:91] = _BYTE[97:123]
+#: A random-looking value for each byte; in the second table A-Z have those of a-z.
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _POWERS = np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK, _BASE)]).cumprod(dtype=np.uint64)
 _INVERSES = np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK, _INVERSE)]).cumprod(dtype=np.uint64)
 
@@ -42,34 +53,61 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return grow(_BASE), grow(_INVERSE)
 
 
-def _block_hashes(data: np.ndarray) -> np.ndarray:
-    space = np.empty(len(data) + 2, bool)
-    space[0] = space[-1] = True
-    np.take(_SPACE, data, out=space[1:-1])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+class Words(NamedTuple):
+    """The words of several texts that lie one after another in ``data``."""
+
+    data: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    #: Word numbers at which each text begins, and the number of all words.
+    bounds: np.ndarray
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words:
+    """Find and hash the words of UTF-8 texts that begin at ``bounds[:-1]``.
+
+    ``fold`` takes the letters A-Z for a-z. The bytes are hashed in blocks of
+    whole words, which bounds the memory for long texts.
+    """
+    inside = ~_SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1] | edge[1:-1]
+    last[:-1] &= ~inside[1:] | edge[1:-1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    hashes, at, table = np.empty(len(starts), np.uint64), 0, _FOLDED if fold else _EXACT
+    while at < len(starts):
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + _BLOCK - 1, "right")))
+        block = data[begin : ends[to - 1]]
+        powers, inverses = _powers(len(block) + 1)
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(table[block] * powers[:-1], out=sums[1:])
+        hashes[at:to] = (sums[ends[at:to] - begin] - sums[starts[at:to] - begin]) * inverses[starts[at:to] - begin]
+        at = to
+    return Words(data, mix(hashes), starts, ends, np.searchsorted(starts, bounds))
+
+
+def word_blocks(texts: pa.Array, fold: bool = True, size: int = 1 << 22) -> Iterator[tuple[slice, Words]]:
+    """The words of a column of texts, as (rows, words) for runs of whole
+    texts of about ``size`` bytes. A null text has no words."""
+    texts = texts.cast(pa.large_binary())
+    if not len(texts):
+        return
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    row = 0
+    while row < len(texts):
+        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+        yield slice(row, to), find_words(data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], fold)
+        row = to
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash for each word of a UTF-8 text, in order. Long texts are
-    hashed in blocks that end at white space, which bounds the memory."""
-    data = np.frombuffer(text, np.uint8)
-    if len(data) <= _BLOCK:
-        return _block_hashes(data)
-    found, at = [], 0
-    while at < len(data):
-        end = min(at + _BLOCK, len(data))
-        while end < len(data) and not (gap := np.flatnonzero(_SPACE[data[end : end + _BLOCK]])[:1]).size:
-            end = min(end + _BLOCK, len(data))
-        if end < len(data):
-            end += int(gap[0])
-        found.append(_block_hashes(data[at:end]))
-        at = end
-    return np.concatenate(found)
+    """One 64-bit hash for each word of a UTF-8 text, in order."""
+    return find_words(np.frombuffer(text, np.uint8), np.array([0, len(text)])).hashes
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
