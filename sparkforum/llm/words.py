@@ -17,6 +17,8 @@ from pyspark.sql import Column, functions as F
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: With marks as gaps, only ASCII letters and digits and all other characters make words.
+_GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BLOCK = 1 << 20
@@ -62,15 +64,18 @@ class Words(NamedTuple):
     ends: np.ndarray
     #: Word numbers at which each text begins, and the number of all words.
     bounds: np.ndarray
+    #: The same in bytes.
+    texts: np.ndarray
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words:
+def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True, marks: bool = True) -> Words:
     """Find and hash the words of UTF-8 texts that begin at ``bounds[:-1]``.
 
-    ``fold`` takes the letters A-Z for a-z. The bytes are hashed in blocks of
+    ``fold`` takes the letters A-Z for a-z; without ``marks``, ASCII marks
+    separate words as white space does. The bytes are hashed in blocks of
     whole words, which bounds the memory for long texts.
     """
-    inside = ~_SPACE[data]
+    inside = ~(_SPACE if marks else _GAPS)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     first, last = inside.copy(), inside.copy()
@@ -87,10 +92,10 @@ def find_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words
         np.cumsum(table[block] * powers[:-1], out=sums[1:])
         hashes[at:to] = (sums[ends[at:to] - begin] - sums[starts[at:to] - begin]) * inverses[starts[at:to] - begin]
         at = to
-    return Words(data, mix(hashes), starts, ends, np.searchsorted(starts, bounds))
+    return Words(data, mix(hashes), starts, ends, np.searchsorted(starts, bounds), bounds)
 
 
-def word_blocks(texts: pa.Array, fold: bool = True, size: int = 1 << 22) -> Iterator[tuple[slice, Words]]:
+def word_blocks(texts: pa.Array, fold: bool = True, marks: bool = True, size: int = 1 << 22) -> Iterator[tuple[slice, Words]]:
     """The words of a column of texts, as (rows, words) for runs of whole
     texts of about ``size`` bytes. A null text has no words."""
     texts = texts.cast(pa.large_binary())
@@ -101,7 +106,7 @@ def word_blocks(texts: pa.Array, fold: bool = True, size: int = 1 << 22) -> Iter
     row = 0
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
-        yield slice(row, to), find_words(data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], fold)
+        yield slice(row, to), find_words(data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], fold, marks)
         row = to
 
 
