@@ -24,7 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sparkforum.llm.near_duplicates import row_key
 from sparkforum.llm.words import mix, shingle_hashes, word_blocks, word_hashes
+from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
 BITS, BLOCKS, NEAR = 256, 16, 3
@@ -135,7 +137,7 @@ def _scan(shared, width: int, percent: int):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-               text_col: str = "text", key_type: str = "long") -> DataFrame:
+               text_col: str = "text") -> DataFrame:
     """The benchmark items that documents contain.
 
     ``benchmark`` holds item ids and texts. Returns one row per document row and
@@ -148,8 +150,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
     key, text = (F.col(f"`{c}`") for c in benchmark.columns[:2])
     items = benchmark.select(key.cast("long").alias("id"), text.alias("text")).where("id is not null and text is not null")
     passes = -(-items.count() // ITEMS)
-    rows = docs.select(F.col(f"`{id_col}`").cast(key_type).alias(id_col), F.col(f"`{text_col}`").alias("text"))
-    kind = f"`{id_col}` {key_type}, item_id long, similarity double, first_word long, n_words long"
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias(id_col), F.col(f"`{text_col}`").alias("text"))
+    kind = f"`{id_col}` long, item_id long, similarity double, first_word long, n_words long"
     found = []
     for i in range(max(passes, 1)):
         some = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(max(passes, 1))) == i)
@@ -158,6 +160,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
     return reduce(DataFrame.unionAll, found)
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` less the rows that contain a benchmark item."""
+    path = scratch_path(docs.sparkSession, "leaks")
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
+    find_leaks(docs.select(row_key().alias("row_key"), "text"), benchmark, id_col="row_key").select(
+        "row_key").distinct().write.parquet(path)
+    return rows.join(docs.sparkSession.read.parquet(path), "row_key", "left_anti").select("row.*")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of the benchmark, and which."""
     items = read_table(spark, data_dir, "benchmark").select("item_id", "text")

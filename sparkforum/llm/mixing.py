@@ -171,9 +171,9 @@ def _times() -> Column:
 def mixed_documents(docs: DataFrame, sources: Column, weights: Sequence[float], seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken."""
     plans = plan_mix(docs, sources, weights, seed)[1]
-    marked = docs.withColumns({"set": _set_of(sources), "draw": _draw(seed, F.col("doc_id"), F.col("text"))})
+    marked = docs.select(F.struct("*").alias("row"), _set_of(sources).alias("set"), _draw(seed, F.col("doc_id"), F.col("text")).alias("draw"))
     times = marked.join(plans, "set").withColumn("times", _times()).where("times > 0")
-    return times.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+    return times.select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ put. The join therefore looks only at such prefixes:
    how common they are. The first order puts rare tokens first, so passages
    that many documents share rarely reach a prefix.
 2. Documents that share a prefix token, with sizes and positions that still
-   allow the similarity, become candidates. A rare token has few documents by
-   its count, and all their pairs are formed. A common one has each document
-   meet only a few leaders.
+   allow the similarity, become candidates. Under a token of few documents, all
+   their pairs are formed. Under a common one, each document meets only a few
+   leaders.
 3. A candidate pair must then share a prefix token under further, unrelated
    orders, and only survivors have their whole sets compared.
 4. Under common tokens, documents that the links so far leave in different
@@ -27,21 +27,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkforum.llm.components import connected_components
 from sparkforum.llm.words import distinct, mix, shingle_hashes, word_hashes
 from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
-#: Counters of the sketch (2^22), kept in blocks of 2^16.
-SKETCH_BITS, BLOCK_BITS = 22, 16
+#: Counters of the sketch (2^20), kept in blocks of 2^13.
+SKETCH_BITS, BLOCK_BITS = 20, 13
+#: Documents under a token up to which all their pairs are formed.
+FEW = 48
+#: Bits of a signature by which the sets of candidates are picked out.
+PICK_BITS = 22
 #: Leaders that each document under a common token is compared with.
 LEADERS = 4
 #: Seeds of the token orders that candidates must pass after the first one.
 MORE_ORDERS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179)
 
-_PROFILE = "doc_id long, n_shingles long, signature long, block int, positions binary, counts binary"
+_PROFILE = "doc_id long, row_key long, n_shingles long, signature long, block int, positions binary, counts binary"
 
 
 def prefix_length(n, percent: int):
@@ -72,9 +76,8 @@ def _profile(width: int):
                 np.add.at(counts, (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), none.cast(pa.int32()),
-                 none.cast(pa.binary()), none.cast(pa.binary())],
-                names=["doc_id", "n_shingles", "signature", "block", "positions", "counts"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
+                 none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())], names=_PROFILE_ARROW.names)
         for block, part in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)):
             if (at := np.flatnonzero(part)).size:
                 yield pa.RecordBatch.from_pylist(
@@ -84,8 +87,9 @@ def _profile(width: int):
     return run
 
 
-_PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("signature", pa.int64()),
-                            ("block", pa.int32()), ("positions", pa.binary()), ("counts", pa.binary())])
+_PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()),
+                            ("signature", pa.int64()), ("block", pa.int32()), ("positions", pa.binary()),
+                            ("counts", pa.binary())])
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +108,7 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _token_levels(profile: DataFrame) -> np.ndarray:
-    """The class of commonness for every counter; 4 MB at any corpus size."""
+    """The class of commonness for every counter; 1 MB at any corpus size."""
     blocks = profile.where("block is not null").select("block", "positions", "counts").repartition("block")
     levels = np.zeros((1 << (SKETCH_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.uint8)
     for row in blocks.mapInArrow(_levels, "block int, levels binary").collect():
@@ -147,8 +151,8 @@ def _possible(pa_, pb, percent: int) -> np.ndarray:
 
 
 def _neighbours(percent: int):
-    """Pairs of documents under each rare token; rows of common tokens pass
-    through. Rows come sorted by token, and a rare token has few."""
+    """Pairs of documents under each token that has few; the rows of others
+    pass through. Rows come sorted by token."""
 
     def pairs(token: np.ndarray, mark: np.ndarray, place: np.ndarray) -> np.ndarray:
         found, step = [np.empty((0, 2), np.int64)], 1
@@ -159,24 +163,36 @@ def _neighbours(percent: int):
         return np.unique(np.concatenate(found), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * 3
-        for batch in batches:
-            token, mark, place = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:3])
-            common = token >= 1 << 57
-            if common.any():
-                yield _pair_rows(mark[common], None, token[common], place[common])
-            held = [np.concatenate([h, x[~common]]) for h, x in zip(held, (token, mark, place), strict=True)]
-            if len(held[0]):
-                end = int(np.searchsorted(held[0], held[0][-1]))
-                if len(found := pairs(*(h[:end] for h in held))):
-                    yield _pair_rows(found[:, 0], found[:, 1], None, None)
-                held = [h[end:] for h in held]
-        if len(found := pairs(*held)):
-            yield _pair_rows(found[:, 0], found[:, 1], None, None)
+        held, large = [np.empty(0, np.int64)] * 3, None
+        for batch in _and_end(batches):
+            if batch is not None:
+                new = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:3]]
+                held = [np.concatenate(x) for x in zip(held, new, strict=True)]
+            if not len(token := held[0]):
+                continue
+            first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+            rows = np.diff(np.append(first, len(token)))
+            # The sketch's common tokens are dealt over several tasks, so none sees all their rows.
+            many = np.repeat((rows > FEW) | (token[first] >= 1 << 57) | (token[first] == large), rows)
+            # The last token may go on in the next batch.
+            done = len(token) if batch is None or many[-1] else int(first[-1])
+            large = token[-1] if many[-1] else None
+            some, few = many[:done], ~many[:done]
+            if some.any():
+                token, mark, place = (x[:done][some] for x in held)
+                yield _pair_rows(mark, None, token, place)
+            if len(found := pairs(*(x[:done][few] for x in held))):
+                yield _pair_rows(found[:, 0], found[:, 1], None, None)
+            held = [x[done:] for x in held]
 
     return run
 
 
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
 def _pair_rows(a, b, token, place) -> pa.RecordBatch:
     none = pa.nulls(len(a), pa.int64())
     return pa.RecordBatch.from_arrays([none if x is None else pa.array(x) for x in (a, b, token, place)],
@@ -227,7 +243,7 @@ def _similar(percent: int):
 
 def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of signatures whose sets are similar enough."""
-    bits = 1 << SKETCH_BITS
+    bits = 1 << PICK_BITS
     wanted = np.zeros(bits, bool)
     marks = pairs.select(F.explode(F.array("a", "b")).alias("m")).select(F.col("m").bitwiseAND(bits - 1).alias("m"))
     wanted[marks.distinct().toPandas()["m"].to_numpy(np.int64)] = True
@@ -238,21 +254,12 @@ def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """Group documents linked by similar sets of ``width``-word shingles.
-
-    Two documents link when their sets' Jaccard similarity is at least
-    ``percent`` / 100. Returns one row per input row: ``doc_id``,
-    ``n_shingles`` (the set's size) and ``component_id``, the smallest id
-    reachable by links, the document itself included. A text of fewer words
-    has its whole sequence as its one shingle. Null texts and texts without
-    words have an empty set and stay alone. A row without an id stays in its
-    group, but is never the smallest. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """Every row's ``doc_id``, ``row_key`` (a hash of its id and text),
+    ``n_shingles``, ``component`` (null without words) and ``component_id``."""
     spark = docs.sparkSession
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
-                       F.col(f"`{text_col}`").cast("binary").alias("text"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"),
+                       row_key(id_col, text_col).alias("row_key"))
     texts, path = rows.select("text"), scratch_path(spark, "near_duplicates")
     rows.mapInArrow(_profile(width), _PROFILE).write.parquet(f"{path}/profile")
     profile = spark.read.schema(_PROFILE).parquet(f"{path}/profile")
@@ -300,14 +307,51 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         if not (more := spark.read.parquet(f"{path}/links/1")).isEmpty():
             groups = connected_components(spark.read.parquet(f"{path}/links/0").union(more))
 
-    seen = profile.where("n_shingles is not null").select("doc_id", "n_shingles", "signature")
+    seen = profile.where("n_shingles is not null").select("doc_id", "row_key", "n_shingles", "signature")
     firsts = seen.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("first"))
     firsts = firsts.join(groups.withColumnRenamed("node", "signature"), "signature", "left").select(
         "signature", "first", F.coalesce("component", "signature").alias("component"))
     least = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = firsts.join(least, "component").select("signature", "component_id")
+    named = firsts.join(least, "component").select("signature", "component", "component_id")
     return seen.join(named, "signature", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "row_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number for a row, from its id and text."""
+    return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+
+
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """Group documents linked by similar sets of ``width``-word shingles.
+
+    Two documents link when their sets' Jaccard similarity is at least
+    ``percent`` / 100. Returns one row per input row: ``doc_id``,
+    ``n_shingles`` (the set's size) and ``component_id``, the smallest id
+    reachable by links, the document itself included. A text of fewer words
+    has its whole sequence as its one shingle. Null texts and texts without
+    words have an empty set and stay alone. A row without an id stays in its
+    group, but is never the smallest. Other columns are ignored.
+    """
+    return _grouped(docs, id_col, text_col, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: that of the
+    smallest ``doc_id``. Rows without words all stay."""
+    groups = _grouped(docs, "doc_id", "text", width, percent).where("component is not null")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    path = scratch_path(docs.sparkSession, "first_of_group")
+    groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key")).write.parquet(path)
+    firsts = docs.sparkSession.read.parquet(path)
+    worded = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = docs.where(worded).select(F.struct("*").alias("row"), row_key().alias("row_key")).join(firsts, "row_key", "left_semi")
+    # Only rows repeated with their id share a key.
+    repeated = groups.select("row_key").join(firsts, "row_key", "left_semi").groupBy("row_key").count().where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.dropDuplicates(["row_key"])
+    return kept.select("row.*").unionAll(docs.where(~worded))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,35 +147,33 @@ def _evidence(shared, text: str, keep: list[str]):
     return run
 
 
-def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_col: str = "doc_id", text_col: str = "text",
-          keep: list[str] | None = None, labelled: int = LABELLED) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep: list[str], id_col: str = "doc_id",
+          text_col: str = "text", labelled: int = LABELLED) -> DataFrame:
     """Judge every row of ``docs``; learn from ``labels`` (id, good).
 
-    Returns the columns ``keep`` (by default all but the text) with ``host``,
-    ``path``, ``evidence`` (log odds by the text alone), ``site_rate`` (the share
-    of good documents expected of the row's path, from its other documents),
-    ``quality`` (the probability that the row is good) and ``accepted`` (whether
-    that is at least one half). Rows without a host or path share an unnamed
+    Returns the columns ``keep`` and a struct ``__verdict`` with ``host``, ``path``,
+    ``evidence`` (log odds by the text alone), ``site_rate`` (the share of good
+    documents expected of the row's path, from its other documents), ``quality``
+    (the probability that the row is good) and ``accepted`` (whether that is at
+    least one half). Rows without a host or path share an unnamed
     one. Texts that are null count as empty. A label that is null, or whose id is
     missing in ``docs``, is left out; of several for one id, any bad one counts.
     Without labels every row is accepted.
     """
     spark = docs.sparkSession
-    keep = [c for c in docs.columns if c != text_col] if keep is None else keep
     scratch = scratch_path(spark, "quality")
     key, good = (F.col(f"`{c}`") for c in labels.columns[:2])
     chosen = (labels.select(key.alias("__id"), good.alias("good")).where("__id is not null and good is not null")
               .groupBy("__id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("__id"), "__id").limit(labelled))
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    docs.select(F.col(f"`{id_col}`").alias("__id"), text.alias("text")).join(F.broadcast(chosen), "__id").select(
+    docs.select(F.col(f"`{id_col}`").alias("__id"), F.col(f"`{text_col}`").alias("text")).join(F.broadcast(chosen), "__id").select(
         "text", "good").write.parquet(f"{scratch}/labelled")
     shared = spark.sparkContext.broadcast(train(spark.read.parquet(f"{scratch}/labelled")))
 
-    rows = docs.withColumns({"__text": text, "__host": F.coalesce(host, F.lit("")), "__path": F.coalesce(path, F.lit(""))})
+    rows = docs.withColumns({"__host": F.coalesce(host, F.lit("")), "__path": F.coalesce(path, F.lit(""))})
     kept = [*keep, "__host", "__path"]
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    (rows.select(*(f"`{c}`" for c in dict.fromkeys([*kept, "__text"]))).mapInArrow(
-        _evidence(shared, "__text", kept), ", ".join(f"`{c}` {kinds[c]}" for c in kept) + ", __evidence double")
+    (rows.select(*(f"`{c}`" for c in dict.fromkeys([*kept, text_col]))).mapInArrow(
+        _evidence(shared, text_col, kept), ", ".join(f"`{c}` {kinds[c]}" for c in kept) + ", __evidence double")
      .write.parquet(f"{scratch}/rows"))
     rows = spark.read.parquet(f"{scratch}/rows").withColumn("__p", 1 / (1 + F.exp(-F.col("__evidence"))))
 
@@ -195,9 +193,9 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_col
     site = F.least(F.greatest(rate, F.lit(1e-3)), F.lit(1 - 1e-3))
     judged = rows.join(spark.read.parquet(f"{scratch}/sites"), ["__host", "__path"]).withColumn("__rate", site)
     quality = 1 / (1 + F.exp(-(F.col("__evidence") + odds(F.col("__rate")) - odds(F.lit(mean)))))
-    return judged.select(*(f"`{c}`" for c in keep), F.col("__host").alias("host"), F.col("__path").alias("path"),
-                         F.col("__evidence").alias("evidence"), F.col("__rate").alias("site_rate"),
-                         quality.alias("quality"), (quality >= 0.5).alias("accepted"))
+    verdict = F.struct(F.col("__host").alias("host"), F.col("__path").alias("path"), F.col("__evidence").alias("evidence"),
+                       F.col("__rate").alias("site_rate"), quality.alias("quality"), (quality >= 0.5).alias("accepted"))
+    return judged.select(*(f"`{c}`" for c in keep), verdict.alias("__verdict"))
 
 
 def _strength(groups: DataFrame, n: Column, s: Column, center: Column) -> float:
@@ -215,12 +213,18 @@ def _site(source: Column) -> tuple[Column, Column]:
     return F.substring_index(source, "/", 1), F.substring_index(source, "/", 2)
 
 
-def judged_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def judged_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
     """Judge documents by their source; good ones are labelled so and not toxic."""
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     return judge(docs, labels.select("doc_id", good.alias("good")), *_site(F.col("source")), keep=keep)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are accepted."""
+    return judged_documents(docs, labels, docs.columns).where("__verdict.accepted").drop("__verdict")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from its text and its source."""
-    return judged_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), keep=["doc_id"])
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return judged_documents(docs, labels, ["doc_id"]).select("doc_id", "__verdict.*")

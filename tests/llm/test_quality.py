@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkforum.llm.quality import judge, judged_documents
+from sparkforum.llm.quality import good_documents, judge, judged_documents
 from sparkforum.sources.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
 
@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark, small_dir):
     folder = small_dir.replace("sf0.01", "sf0.1")
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
-    accepted = {r.doc_id: r.accepted for r in judged_documents(docs, labels.where(~held_out), keep=["doc_id"]).collect()}
+    accepted = {r.doc_id: r.accepted for r in judged_documents(docs, labels.where(~held_out), ["doc_id"]).select("doc_id", "__verdict.*").collect()}
     assert len(accepted) == docs.count()
     rows = labels.where(held_out).collect()
     clean = [accepted[r.doc_id] for r in rows if r.quality == 1 and not r.toxic]
@@ -34,7 +34,8 @@ def test_sparse_sites_follow_their_host(documents, spark):
     rows += [(1000, "plain text here", None, "bad.example/x"), (1001, "plain text here", None, "bad.example/new"),
              (1002, "plain text here", None, "good.example/x"), (1003, "plain text here", None, "new.example/x")]
     host, path = F.substring_index("source", "/", 1), F.col("source")
-    got = {r.doc_id: r for r in judge(documents(rows), spark.createDataFrame(labels, "id long, good boolean"), host, path).collect()}
+    judged = judge(documents(rows), spark.createDataFrame(labels, "id long, good boolean"), host, path, ["doc_id"])
+    got = {r.doc_id: r for r in judged.select("doc_id", "__verdict.*").collect()}
     assert got[1000].quality < got[1001].quality < got[1003].quality < got[1002].quality
     assert all(got[i].accepted == (i % 3 != 0) for i in range(600))
 
@@ -45,7 +46,7 @@ def test_odd_rows(documents, spark):
     some = spark.createDataFrame([(1, 1, None), (1, 0, 1), (3, None, 0), (None, 1, 0), (77, 1, 0)], none.schema)
     docs = documents(rows).withColumn("evidence", F.lit("another column"))
     for labels in (none, some):
-        got = judged_documents(docs, labels, keep=["doc_id", "text"])
-        assert got.count() == len(rows) and got.where("accepted is null").count() == 0
-    assert judged_documents(docs, none, keep=["doc_id"]).where("not accepted").count() == 0
-    assert judged_documents(documents([]), some).count() == 0
+        got = judged_documents(docs, labels, docs.columns)
+        assert got.count() == len(rows) and got.where("__verdict.accepted is null").count() == 0
+    assert good_documents(docs, none).count() == len(rows) and good_documents(docs, none).columns == docs.columns
+    assert good_documents(documents([]), some).count() == 0
