@@ -12,7 +12,8 @@ put. The join therefore looks only at such prefixes:
    their pairs are formed. Under a common one, each document meets only a few
    leaders.
 3. A candidate pair must then share a prefix token under further, unrelated
-   orders, and only survivors have their whole sets compared.
+   orders. The prefixes of the second order are small and are compared first;
+   only survivors have their whole sets fetched and compared.
 4. Under common tokens, documents that the links so far leave in different
    components are compared as well. Pairs inside one component are skipped,
    since they cannot change the components. So no component is missed, and a
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkforum.llm.components import connected_components
@@ -42,10 +44,10 @@ FEW = 48
 PICK_BITS = 22
 #: Leaders that each document under a common token is compared with.
 LEADERS = 4
-#: Seeds of the token orders that candidates must pass after the first one.
-MORE_ORDERS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179)
+#: Seeds of the second and third token order.
+SECOND_ORDER, THIRD_ORDER = 0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179
 
-_PROFILE = "doc_id long, row_key long, n_shingles long, signature long, block int, positions binary, counts binary"
+_PROFILE = "doc_id long, row_key long, n_shingles long, signature long, second binary, block int, positions binary, counts binary"
 
 
 def prefix_length(n, percent: int):
@@ -62,22 +64,32 @@ def _signature(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
-def _profile(width: int):
-    """Per document its set's size and signature; per task its token counts."""
+def _prefix(tokens: np.ndarray, seed: int, percent: int) -> np.ndarray:
+    """The prefix of a set under a seeded order, as 32 bits of each token."""
+    n = prefix_length(len(tokens), percent)
+    keys = mix(tokens ^ np.uint64(seed))
+    return ((np.partition(keys, n - 1)[:n] if n < len(keys) else keys) >> np.uint64(32)).astype(np.uint32)
+
+
+def _profile(width: int, percent: int):
+    """Per document its set's size, signature and prefix under the second
+    order; per task its token counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            sizes, marks = [], []
+            sizes, marks, seconds = [], [], []
             for text in batch.column(1):
                 tokens = _shingles(text.as_py(), width)
                 sizes.append(len(tokens))
                 marks.append(_signature(tokens) if len(tokens) else None)
+                seconds.append(_prefix(tokens, SECOND_ORDER, percent).tobytes() if len(tokens) else None)
                 np.add.at(counts, (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
-                 none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())], names=_PROFILE_ARROW.names)
+                 pa.array(seconds, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())],
+                names=_PROFILE_ARROW.names)
         for block, part in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)):
             if (at := np.flatnonzero(part)).size:
                 yield pa.RecordBatch.from_pylist(
@@ -88,8 +100,8 @@ def _profile(width: int):
 
 
 _PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()),
-                            ("signature", pa.int64()), ("block", pa.int32()), ("positions", pa.binary()),
-                            ("counts", pa.binary())])
+                            ("signature", pa.int64()), ("second", pa.binary()), ("block", pa.int32()),
+                            ("positions", pa.binary()), ("counts", pa.binary())])
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,47 +223,78 @@ def _sets(width: int, shared_marks):
                 if len(tokens) and wanted[(mark := _signature(tokens)) & (len(wanted) - 1)]:
                     found[mark] = tokens.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
-                                             names=["signature", "tokens"])
+                                             names=["signature", "value"])
 
     return run
 
 
-def _similar(percent: int):
-    """Keep the pairs that share prefix tokens under every further order and
-    whose whole sets are similar enough."""
+def _pick(shared_marks):
+    """The second prefixes of the documents whose signature may be wanted."""
 
-    def common(x: np.ndarray, y: np.ndarray) -> int:
-        both = np.sort(np.concatenate([x, y]))
-        return int((both[1:] == both[:-1]).sum())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = shared_marks.value
+        for batch in batches:
+            marks = batch.column(0).to_numpy()
+            first = np.unique(marks, return_index=True)[1]
+            yield batch.take(pa.array(first[wanted[marks[first] & (len(wanted) - 1)]]))
 
-    def prefix(tokens: np.ndarray, seed: int) -> np.ndarray:
-        n = prefix_length(len(tokens), percent)
-        keys = mix(tokens ^ np.uint64(seed))
-        return np.partition(keys, n - 1)[:n] if n < len(keys) else keys
+    return run
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two arrays of distinct values share."""
+    both = np.sort(np.concatenate([x, y]))
+    return int((both[1:] == both[:-1]).sum())
+
+
+def _keep(similar):
+    """Keep the pairs (a, b) whose arrays x and y are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
-                keep.append(all(common(prefix(x, seed), prefix(y, seed)) for seed in MORE_ORDERS)
-                            and 100 * (n := common(x, y)) >= percent * (len(x) + len(y) - n))
+            keep = [similar(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of signatures whose sets are similar enough."""
+def _second_prefixes_meet(x: bytes, y: bytes) -> bool:
+    # Different tokens can have the same 32 bits, also within one prefix.
+    return len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))) > 0
+
+
+def _sets_are_similar(percent: int):
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        if not len(np.intersect1d(_prefix(x, THIRD_ORDER, percent), _prefix(y, THIRD_ORDER, percent))):
+            return False
+        return 100 * (n := _common(x, y)) >= percent * (len(x) + len(y) - n)
+
+    return similar
+
+
+def _wanted(pairs: DataFrame) -> Broadcast:
+    """A bit for each signature in ``pairs``; others may share it. 4 MB at most."""
     bits = 1 << PICK_BITS
     wanted = np.zeros(bits, bool)
     marks = pairs.select(F.explode(F.array("a", "b")).alias("m")).select(F.col("m").bitwiseAND(bits - 1).alias("m"))
     wanted[marks.distinct().toPandas()["m"].to_numpy(np.int64)] = True
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
-    sets = (texts.mapInArrow(_sets(width, shared), "signature long, tokens binary")
-            .groupBy("signature").agg(F.first("tokens").alias("tokens")))
-    both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+    return pairs.sparkSession.sparkContext.broadcast(wanted)
+
+
+def _links(texts: DataFrame, profile: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of signatures whose sets are similar enough."""
+
+    def kept(pairs: DataFrame, arrays: DataFrame, similar) -> DataFrame:
+        one = arrays.groupBy("signature").agg(F.first("value").alias("value"))
+        both = pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b")
+        return both.select("a", "b", "x", "y").mapInArrow(_keep(similar), "a long, b long")
+
+    seconds = profile.where("signature is not null").select("signature", F.col("second").alias("value"))
+    path = scratch_path(texts.sparkSession, "candidates")
+    kept(pairs, seconds.mapInArrow(_pick(_wanted(pairs)), "signature long, value binary"), _second_prefixes_meet).write.parquet(path)
+    pairs = texts.sparkSession.read.schema("a long, b long").parquet(path)
+    return kept(pairs, texts.mapInArrow(_sets(width, _wanted(pairs)), "signature long, value binary"), _sets_are_similar(percent))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
@@ -261,7 +304,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"),
                        row_key(id_col, text_col).alias("row_key"))
     texts, path = rows.select("text"), scratch_path(spark, "near_duplicates")
-    rows.mapInArrow(_profile(width), _PROFILE).write.parquet(f"{path}/profile")
+    rows.mapInArrow(_profile(width, percent), _PROFILE).write.parquet(f"{path}/profile")
     profile = spark.read.schema(_PROFILE).parquet(f"{path}/profile")
     levels = spark.sparkContext.broadcast(_token_levels(profile))
 
@@ -287,7 +330,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     led = ordered(common.join(leaders, "token").where((F.col("m") != F.col("other")) & possible("place", "at_other")))
     pairs = shared.where("b is not null").select("a", "b").union(led).distinct()
     pairs.write.parquet(f"{path}/pairs")
-    _links(texts, spark.read.parquet(f"{path}/pairs"), width, percent).write.parquet(f"{path}/links/0")
+    _links(texts, profile, spark.read.parquet(f"{path}/pairs"), width, percent).write.parquet(f"{path}/links/0")
     groups = connected_components(spark.read.parquet(f"{path}/links/0"))
 
     # Under each common token, whoever is outside its first leader's component meets the others.
@@ -303,7 +346,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     late.join(spark.read.parquet(f"{path}/pairs"), ["a", "b"], "left_anti").write.parquet(f"{path}/late")
     late = spark.read.parquet(f"{path}/late")
     if not late.isEmpty():
-        _links(texts, late, width, percent).write.parquet(f"{path}/links/1")
+        _links(texts, profile, late, width, percent).write.parquet(f"{path}/links/1")
         if not (more := spark.read.parquet(f"{path}/links/1")).isEmpty():
             groups = connected_components(spark.read.parquet(f"{path}/links/0").union(more))
 
