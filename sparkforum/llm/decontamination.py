@@ -69,6 +69,10 @@ class Items:
     def near(self, window: np.ndarray) -> np.ndarray:
         """Items whose fingerprint is within the radius of the window's."""
         print_ = fingerprints(window[None])[0]
+        if len(self.ids) < len(_CHANGES):
+            # Looking at every item's blocks is less work than looking up every change.
+            apart = np.bitwise_count(self.prints ^ print_)
+            return np.flatnonzero((apart.min(axis=1) <= NEAR) & (apart.sum(axis=1) <= RADIUS))
         found = []
         for value, (values, items) in zip(print_, self.index, strict=True):
             low, high = (np.searchsorted(values, value ^ _CHANGES, side) for side in ("left", "right"))
@@ -87,8 +91,15 @@ def _by_length(items: list[tuple[int, str]], width: int) -> dict[int, Items]:
     return {n: Items([i for i, _ in group], np.stack([s for _, s in group])) for n, group in groups.items()}
 
 
-def _matches(words: np.ndarray, groups: dict[int, Items], width: int, percent: int) -> Iterator[tuple[int, float, int, int]]:
-    """(item, similarity, first word, words) of the best window for each item."""
+def _in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the known ones, which ascend."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _matches(words: np.ndarray, seen: np.ndarray, groups: dict[int, Items], width: int,
+             percent: int) -> Iterator[tuple[int, float, int, int]]:
+    """(item, similarity, first word, words) of the best window for each item.
+    ``seen`` has the places of shingles that any item has."""
     best: dict[int, tuple[float, int, int]] = {}
     full = shingle_hashes(words, width)
     for n, items in groups.items():
@@ -97,7 +108,13 @@ def _matches(words: np.ndarray, groups: dict[int, Items], width: int, percent: i
         # Items shorter than a shingle are one shingle of their own width.
         shingles = full if n >= width else shingle_hashes(words, n)
         size = max(n - width, 0) + 1
-        hits = np.concatenate([[0], np.cumsum(np.isin(shingles, items.known))])
+        places = seen if n >= width else np.arange(len(shingles))
+        places = places[_in(shingles[places], items.known)]
+        if 100 * len(places) < percent * size:
+            continue
+        hits = np.zeros(len(shingles) + 1, np.int64)
+        hits[places + 1] = 1
+        hits = np.cumsum(hits)
         for at in np.flatnonzero(100 * (hits[size:] - hits[:-size]) >= percent * size).tolist():
             window = shingles[at : at + size]
             for i in items.near(window).tolist():
@@ -110,21 +127,23 @@ def _matches(words: np.ndarray, groups: dict[int, Items], width: int, percent: i
 def _scan(shared, width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _by_length(shared.value, width)
-        known = np.zeros(1 << 22, bool)
-        shortest = min(groups, default=width)
-        for items in groups.values():
-            known[(items.known >> np.uint64(42)).astype(np.int64)] = True
+        known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(items.known for n, items in groups.items() if n >= width)]))
+        maybe = np.zeros(1 << 22, bool)
+        maybe[(known >> np.uint64(42)).astype(np.int64)] = True
+        short = min(groups, default=width) < width
         for batch in batches:
             rows, found = [], []
             for part, words in word_blocks(batch.column(1)):
                 # Most texts share no shingle with any item.
                 shingles = shingle_hashes(words.hashes, width)
-                seen = np.concatenate([[0], np.cumsum(known[(shingles >> np.uint64(42)).astype(np.int64)])])
-                bounds = np.minimum(words.bounds, len(shingles))
-                some = (seen[bounds[1:]] > seen[bounds[:-1]]) | (shortest < width) | (np.diff(words.bounds) < width)
-                for i in np.flatnonzero(some & (np.diff(words.bounds) >= shortest)).tolist():
-                    own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-                    for match in _matches(own, groups, width, percent):
+                seen = np.flatnonzero(maybe[(shingles >> np.uint64(42)).astype(np.int64)])
+                seen = seen[_in(shingles[seen], known)]
+                begin, end = (np.searchsorted(seen, words.bounds[i]) for i in (slice(-1), slice(1, None)))
+                for i in (range(len(begin)) if short else np.flatnonzero(begin < end).tolist()):
+                    a, b = words.bounds[i], words.bounds[i + 1]
+                    # A shingle that runs into the next text is none of this one.
+                    own = seen[begin[i] : end[i]]
+                    for match in _matches(words.hashes[a:b], own[own <= b - width] - a, groups, width, percent):
                         rows.append(part.start + i)
                         found.append(match)
             columns = list(zip(*found, strict=True)) or [[]] * 4
