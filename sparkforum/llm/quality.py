@@ -92,15 +92,25 @@ def _features(column: pa.Array, telling: np.ndarray) -> Iterator[np.ndarray]:
         yield np.hstack([np.ones((len(present), 1)), _style(words, owner), present])
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.02) -> np.ndarray:
-    """Weights of a logistic classifier, by Newton's method. The first column
-    is the constant one and has no penalty."""
-    ridge = np.full(x.shape[1], penalty)
+def fit(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], penalty: float = 0.02) -> np.ndarray:
+    """Weights of a logistic classifier, by Newton's method.
+
+    A block holds the constant 1 and the style of some texts, the presence of
+    telling words as packed bits, and whether each text is good. Only one block
+    is unpacked at a time. The constant's weight has no penalty.
+    """
+    width = blocks[0][0].shape[1] + 8 * blocks[0][1].shape[1]
+    ridge = np.full(width, penalty)
     ridge[0] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(width)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        slope, curve = -ridge * w, np.diag(ridge)
+        for style, bits, good in blocks:
+            x = np.hstack([style, np.unpackbits(bits, axis=1)])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope += x.T @ (good - p)
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -108,10 +118,15 @@ def fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.02) -> np.ndarray:
 
 
 def _sample_features(telling: np.ndarray):
+    """The training blocks' rows: style as numbers, then presence as bits."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r.astype(np.float32).tobytes() for x in _features(batch.column(0), telling) for r in x]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], names=["good", "x"])
+            rows = [(r[: -len(telling) or None].tobytes(), np.packbits(r[len(r) - len(telling) :] > 0).tobytes())
+                    for x in _features(batch.column(0), telling) for r in x]
+            style, bits = zip(*rows, strict=True) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(style, pa.binary()), pa.array(bits, pa.binary())],
+                                             names=["good", "style", "bits"])
 
     return run
 
@@ -128,11 +143,14 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     telling = distinct(np.array([r.word for r in counts.orderBy(apart.desc(), "word").limit(TELLING).collect()], np.int64).view(np.uint64))
     # One slot each in the lookup; a second word of a slot is left out.
     telling = telling[np.unique(telling >> np.uint64(48), return_index=True)[1]]
-    rows = labelled.mapInArrow(_sample_features(telling), "good boolean, x binary").collect()
+    rows = labelled.mapInArrow(_sample_features(telling), "good boolean, style binary, bits binary").collect()
     if not rows:
         return telling, np.zeros(1)
-    x = np.stack([np.frombuffer(r.x, np.float32) for r in rows]).astype(np.float64)
-    return telling, fit(x, np.array([r.good for r in rows], float))
+    read = lambda values, kind: np.stack([np.frombuffer(v, kind) for v in values])
+    blocks = [(read([r.style for r in part], np.float64), read([r.bits for r in part], np.uint8), np.array([r.good for r in part], float))
+              for part in (rows[i : i + 1000] for i in range(0, len(rows), 1000))]
+    weights = fit(blocks)
+    return telling, weights[: blocks[0][0].shape[1] + len(telling)]
 
 
 def _evidence(shared, text: str, keep: list[str]):

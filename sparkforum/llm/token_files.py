@@ -22,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Tokenizer
 
 from sparkforum.llm.word_encoder import read_definition, word_encoder
 from sparkforum.llm.words import word_blocks
@@ -124,7 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     definition = read_definition(tokenizer_path)
-    highest = max(word_encoder(definition).tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id)
+    highest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)
     dtype = np.uint16 if highest < 1 << 16 else np.uint32
     shared = spark.sparkContext.broadcast(definition)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
