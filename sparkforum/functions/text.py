@@ -50,3 +50,15 @@ def full_match(c: Column, pattern: str) -> Column:
     terminator, so the pattern is wrapped in absolute anchors.
     """
     return c.rlike(f"\\A(?:{pattern})\\z")
+
+
+def whole_json(line: Column) -> Column:
+    """The line as a variant if all of it is one JSON value, else null.
+
+    The parser stops after the first value and ignores what follows. Inside an
+    array with a mark behind it, anything that follows moves or hides the mark.
+    An object that repeats a key is not accepted.
+    """
+    parts = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end of line"]')))
+    ends = (F.try_variant_get(parts, "$[1]", "string") == "end of line") & F.try_variant_get(parts, "$[2]", "variant").isNull()
+    return F.when(ends, F.try_variant_get(parts, "$[0]", "variant"))

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import whitespace_tokens
-from sparkforum.session import broadcast_if_small
 
 JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 
@@ -35,9 +34,6 @@ JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 def normalize_join_type(how: str) -> str:
     """Accept a join type in any letter case; unknown types are an error."""
     h = (how or "").strip().lower()
-    aliases = {"innerjoin": "inner", "leftjoin": "left", "rightjoin": "right",
-               "outjoin": "full", "outer": "full", "antijoin": "anti"}
-    h = aliases.get(h, h)
     if h not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; expected one of {', '.join(JOIN_TYPES)}")
     return h
@@ -116,24 +112,20 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str], values: Seq
     return df.groupBy(key).agg(pick).select(key, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
-def join_lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
-                max_broadcast_rows: int | None = None) -> DataFrame:
+def join_lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner") -> DataFrame:
     """Look up each big-side row in a side with at most one row per key.
 
     ``how`` is ``inner`` (misses dropped) or ``left`` (misses kept, nulls).
-    By default the strategy is chosen at run time: adaptive execution
+    The strategy is chosen at run time: adaptive execution
     measures the lookup side after its shuffle stage and switches to a
     broadcast join when it is small, otherwise keeps the sort-merge join
     and splits skewed big-side partitions (the big side is the preserved
     side of a left join). This avoids computing a derived lookup twice.
-    With ``max_broadcast_rows`` the lookup is counted first and broadcast
-    when under that bound, for inputs known to be small.
     """
     how = normalize_join_type(how)
     if how not in ("inner", "left"):
         raise ValueError("a lookup join is inner or left")
-    lookup = small if max_broadcast_rows is None else broadcast_if_small(small, max_broadcast_rows)
-    return big.join(lookup, big[big_key] == lookup[small_key], how)
+    return big.join(small, big[big_key] == small[small_key], how)
 
 
 def join_broadcast_inner(big: DataFrame, small: DataFrame, on: str, order_by: Sequence[str]) -> DataFrame:
@@ -170,17 +162,10 @@ def join_bucketed_full(spark: SparkSession, left_table: str, right_table: str, l
     return left.join(right, left[left_key] == right[right_key], "full")
 
 
-def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
-    """Every ordered pair of a row of ``left`` with a row of ``right``.
-
-    Meant for bounded inputs such as a fixed watch list: the right side is
-    counted, refused beyond ``max_right_rows``, and broadcast, so the left side
-    is not shuffled.
-    """
-    n = right.count()
-    if n > max_right_rows:
-        raise ValueError(f"cross product side has {n} rows, more than {max_right_rows}")
-    return left.crossJoin(F.broadcast(right))
+def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every ordered pair of a row of ``left`` with a row of ``right``. Meant for
+    short lists: the result has as many rows as the product of both."""
+    return left.crossJoin(right)
 
 
 def shared_word_pairs(df: DataFrame, id_col: str, text_col: str, min_shared: int = 3) -> DataFrame:

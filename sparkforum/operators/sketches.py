@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, group: Column, value: str, rsd: float = 0.01,
+def approx_distinct_per_group(df: DataFrame, group: Column, value: str, bits: int = 14,
                               out: str = "estimate") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per group; each
-    task keeps one fixed-size register array per group, whatever the rows."""
+    """HyperLogLog estimate of distinct non-null values per group. A group's
+    sketch has at most 2^``bits`` registers, which give a standard error of
+    about 1 / sqrt(2^``bits``), and is exact and small for few values."""
     return (df.where(F.col(value).isNotNull())
-              .groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(out)))
+              .groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(bits))).alias(out)))
 
 
 def approx_median_per_group(df: DataFrame, group: Column, value: Column, accuracy: int = 10_000,
@@ -20,17 +21,15 @@ def approx_median_per_group(df: DataFrame, group: Column, value: Column, accurac
     return df.groupBy(group).agg(F.percentile_approx(value, 0.5, accuracy).alias(out))
 
 
-def top_values(df: DataFrame, value: str, k: int = 10, max_rows: int = 20, out: str = "count") -> DataFrame:
-    """The most frequent values: those counted at least as often as the
-    ``k``-th most frequent one, at most ``max_rows`` of them, with counts.
+def top_values(df: DataFrame, value: str, k: int = 10, max_rows: int = 20, out: str = "count",
+               tracked: int = 10_000) -> DataFrame:
+    """The most frequent non-null values: those counted at least as often as
+    the ``k``-th most frequent one, at most ``max_rows`` of them.
 
-    Counting is a partially aggregated group-by, so each task holds one
-    counter per distinct value it sees (spilling if needed); the cut-off is
-    a bounded top-``k`` attached as a one-row broadcast, and the final list a
-    bounded top-``max_rows``. The counts are exact, which is within any
-    approximation bound.
+    Each task keeps a sketch of at most ``tracked`` counters, whatever the number
+    of distinct values. A count is off by at most about 5 / ``tracked`` of all rows.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(out))
-    cut = counts.orderBy(F.col(out).desc()).limit(k).agg(F.min(out).alias("_cut"))
-    kept = counts.crossJoin(F.broadcast(cut)).where(F.col(out) >= F.col("_cut")).drop("_cut")
-    return kept.orderBy(F.col(out).desc(), F.col(value).asc()).limit(max_rows)
+    top = df.agg(F.expr(f"approx_top_k(`{value}`, {int(max_rows)}, {int(tracked)})").alias("_top"))
+    least = F.coalesce(F.get("_top", F.lit(k - 1))["count"], F.lit(0))
+    kept = top.select(F.explode(F.filter("_top", lambda t: t["count"] >= least)).alias("_t"))
+    return kept.select(F.col("_t.item").alias(value), F.col("_t.count").alias(out))

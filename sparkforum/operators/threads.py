@@ -19,7 +19,7 @@ from sparkforum.session import ensure_checkpoint_dir
 OPEN, ROOT, BROKEN = 0, 1, 2
 
 
-def resolve_roots(df: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """(id, root_id, depth): the post with null parent at the top of each
     chain and the number of steps to it; both null for chains that reach a
     missing parent or a cycle.
@@ -41,9 +41,7 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, max_rounds: int =
     done_parts = [start.where(F.col("status") != OPEN)]
     frontier = start.where(F.col("status") == OPEN)
     open_count = frontier.count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         known = _union(done_parts + [frontier])
         target = known.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"), F.col("status").alias("t_status"))
@@ -61,8 +59,6 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, max_rounds: int =
             frontier = frontier.withColumn("status", F.lit(BROKEN))
             break
         open_count = still_open
-    else:
-        raise RuntimeError(f"reply chains did not resolve within {max_rounds} rounds")
     state = _union(done_parts + [frontier])
     resolved = F.col("status") == ROOT
     return state.select(

@@ -56,7 +56,7 @@ def access_total_order_sort_job(spark: SparkSession, input_path: str, output_pat
                                 partitions: int = 10) -> DataFrame:
     """Sort the access log ascending by access time (nulls last).
 
-    The rows are first staged as (access time, row JSON) pairs under
+    The rows are first staged as (access time, row) pairs under
     ``output_path/staged`` and sorted from that staged copy. The sort
     samples the keys to pick ``partitions`` non-overlapping ranges, so
     ``output_path/sorted`` gets that many files whose ranges ascend, each
@@ -65,7 +65,7 @@ def access_total_order_sort_job(spark: SparkSession, input_path: str, output_pat
     """
     src = spark.read.parquet(input_path)
     staged = stage_key_value(src, f"{output_path}/staged", "accessed_at")
-    rows = staged.select(F.from_json("value", src.schema).alias("r")).select("r.*")
+    rows = staged.select("value.*")
     ensure_checkpoint_dir(spark)
     ranged = ordering.total_order_sort(rows, "accessed_at", partitions).checkpoint()
     ranged.write.mode("overwrite").parquet(f"{output_path}/sorted")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkforum.functions.text import code_points, text_lines, whitespace_tokens
 from sparkforum.functions.time import seconds_between
 from sparkforum.operators import filters, sets, sketches, summaries
-from sparkforum.session import broadcast_if_small, scratch_path
+from sparkforum.session import scratch_path
 from sparkforum.sources.files import scan_key_value_text, sink_text
 from sparkforum.sources.tables import read_table, table_path
 
@@ -179,18 +179,29 @@ def comment_lines_full_match(spark: SparkSession, data_dir: str,
     return filters.grep_full_match(comment_lines(_comments(spark, data_dir)), "line", pattern)
 
 
+def sampled_matching_lines(comments: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Letters-only lines, each kept with probability ``fraction``.
+
+    A line is known by its comment, its place in it and, for comments that were
+    delivered more than once, the number of the copy. A seeded hash of these
+    decides, so files and partitions make no difference.
+    """
+    lines = comments.select("comment_id", F.posexplode(text_lines(F.col("text"))).alias("at", "line"))
+    copies = filters.grep_full_match(lines, "line").groupBy("comment_id", "at", "line").agg(F.count("*").alias("n"))
+    each = copies.select("comment_id", "at", "line", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+    return filters.sample_bernoulli(each, fraction, seed, ["comment_id", "at", "line", "copy"]).select("line")
+
+
 def grep_sampled_comment_lines(spark: SparkSession, data_dir: str, fraction: float = 0.5,
                                seed: int = 42) -> DataFrame:
     """Letters-only comment lines, each kept independently with probability
     ``fraction``; sampled once, so the rate is ``fraction`` itself."""
-    matched = comment_lines_full_match(spark, data_dir)
-    return filters.sample_bernoulli(matched, fraction, seed)
+    return sampled_matching_lines(_comments(spark, data_dir), fraction, seed)
 
 
 def grep_sampled_comment_lines_job(spark: SparkSession, input_path: str, output_path: str,
                                    fraction: float = 0.5, seed: int = 42) -> None:
-    lines = filters.grep_full_match(comment_lines(spark.read.parquet(input_path)), "line")
-    sink_text(filters.sample_bernoulli(lines, fraction, seed), output_path)
+    sink_text(sampled_matching_lines(spark.read.parquet(input_path), fraction, seed), output_path)
 
 
 # ---- samples, de-duplication, anonymisation ---------------------------------
@@ -279,9 +290,9 @@ def comment_arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_commenters_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct authors per day of writing (HyperLogLog++, 1% rsd)."""
+    """Estimated distinct authors per day of writing (HyperLogLog, 0.8% standard error)."""
     c = _comments(spark, data_dir)
-    return sketches.approx_distinct_per_group(c, F.to_date("created_at").alias("day"), "user_id", 0.01, "est_users")
+    return sketches.approx_distinct_per_group(c, F.to_date("created_at").alias("day"), "user_id", out="est_users")
 
 
 # ---- watch-list words -------------------------------------------------------
@@ -300,16 +311,14 @@ def watch_term_comment_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watch-list word: distinct comments with a token equal to it
     (case-sensitive, punctuation attached), zero hits included.
 
-    Tokens are joined to the watch list, a fixed-size table that is counted
-    and broadcast, so comment tokens are never shuffled to meet it; only
-    the hits are.
+    The watch list is a small file, so Spark broadcasts it and only the hits
+    are shuffled.
     """
     terms = read_table(spark, data_dir, "watch_terms").where(F.col("kind") == "word").select("term_id", "term")
     c = _comments(spark, data_dir).where(F.col("text").isNotNull())
     toks = c.select("comment_id", F.explode(F.array_distinct(whitespace_tokens(F.col("text")))).alias("tok"))
-    small = broadcast_if_small(terms.select(F.col("term").alias("tok"), F.col("term_id").alias("_tid")))
+    small = terms.select(F.col("term").alias("tok"), F.col("term_id").alias("_tid"))
     hits = toks.join(small, "tok").select("_tid", "comment_id").distinct()
-    # At most one row per watch-list word, a list already counted above.
-    per_term = F.broadcast(hits.groupBy("_tid").agg(F.count(F.lit(1)).alias("comments")))
+    per_term = hits.groupBy("_tid").agg(F.count(F.lit(1)).alias("comments"))
     return (terms.join(per_term, terms["term_id"] == per_term["_tid"], "left")
                  .select("term_id", "term", F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments")))

@@ -1,14 +1,11 @@
-"""Session-level helpers: scratch locations and size-checked broadcasts."""
+"""Session-level helpers: shared scratch locations."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-# Rows below which a lookup side may be broadcast without further thought.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,29 +39,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: it needs a checkpoint folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side and finding it small.
-
-    A lookup that is small on the test data can grow with the data; counting
-    it first bounds what gets shipped to every executor. Beyond the bound the
-    plan is left to the optimizer (sort-merge join, adaptive re-planning).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input over all cores when it arrives in fewer partitions.
-
-    A small table stored as one file is read by one task; for CPU-heavy
-    per-row work (parsing JSON) it pays to redistribute it first. Large
-    inputs already have enough partitions and are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sparkforum.functions.text import is_blank
+from sparkforum.functions.text import is_blank, whole_json
 from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
-from sparkforum.session import broadcast_if_small, spread
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -47,8 +46,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     The line is parsed once; each field is extracted once and its JSON type
     named once, in separate projections, so no step is repeated per use.
     """
-    v = F.try_parse_json(F.regexp_replace(F.col("line"), "^\ufeff", ""))
-    parsed = spread(feed).select("file_name", "line_no", "line", v.alias("_v"))
+    v = whole_json(F.regexp_replace(F.col("line"), "^\ufeff", ""))
+    parsed = feed.select("file_name", "line_no", "line", v.alias("_v"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     fields = parsed.select(
         "file_name", "line_no", "line", is_object.alias("_obj"),
@@ -123,8 +122,8 @@ def already_ingested(ids_in_table: DataFrame, batch: DataFrame) -> DataFrame:
     """The ids of ``batch`` already present among ``ids_in_table``.
 
     A batch's ids are few (a micro-batch is bounded by the files per
-    trigger) and are counted and broadcast, so the table is only scanned
-    for its id column and never shuffled.
+    trigger), so Spark broadcasts them at run time; the table is only scanned
+    for its id column.
     """
-    ids = broadcast_if_small(batch.select("comment_id").distinct())
+    ids = batch.select("comment_id").distinct()
     return ids_in_table.join(ids, "comment_id", "left_semi")

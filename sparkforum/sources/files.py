@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from sparkforum.functions.text import whole_json
 from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
 
 
@@ -32,7 +33,7 @@ def scan_json_lines(spark: SparkSession, path: str, schema: StructType, on_bad:
     if on_bad == "fail":
         parsed = lines.select(F.from_json("value", text_schema, {"mode": "FAILFAST"}).alias("_j"))
     else:
-        is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
+        is_object = F.coalesce(F.schema_of_variant(whole_json(F.col("value"))).startswith("OBJECT"), F.lit(False))
         parsed = (lines.select("value", is_object.alias("_ok")).where("_ok")
                        .select(F.from_json("value", text_schema).alias("_j")))
     return parsed.select(*[_lenient_cast(F.col("_j")[f.name], f.dataType).alias(f.name) for f in schema.fields])
@@ -70,8 +71,8 @@ def sink_text(df: DataFrame, path: str, sep: str = "\t") -> None:
 
 def sink_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per row and line, nested fields included,
-    replacing earlier output."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    replacing earlier output. Times have microseconds."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
 
 def sink_named_outputs(df: DataFrame, path: str, route: str, names: Iterable[str]) -> dict[str, int]:
@@ -93,27 +94,10 @@ def sink_named_outputs(df: DataFrame, path: str, route: str, names: Iterable[str
 
 
 def stage_key_value(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Stage rows as (key, value) pairs, the value being the row as JSON,
-    and read the staged copy back with the key typed as before."""
-    key_type = df.schema[key].dataType.simpleString()
-    (df.select(F.col(key).alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
-       .write.mode("overwrite").parquet(path))
-    staged = df.sparkSession.read.parquet(path)
-    return staged.select(F.col("key").cast(key_type).alias("key"), F.col("value").cast(StringType()))
-
-
-def stage_sequence_file(df: DataFrame, path: str, key: str, value: str) -> DataFrame:
-    """Write (key, value) string pairs as a Hadoop SequenceFile and read them
-    back as a DataFrame of ``key`` and ``value``.
-
-    For interchange with tools that read SequenceFiles. The pairs pass
-    through Python workers as RDD records, so prefer ``stage_key_value``
-    (Parquet, JVM only) when no such tool is involved.
-    """
-    pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple)
-    pairs.saveAsSequenceFile(path)
-    back = df.sparkSession.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
-    return df.sparkSession.createDataFrame(back, "key string, value string")
+    """Stage rows as (key, value) pairs, the value being the whole row as a
+    struct, and read the staged copy back."""
+    df.select(F.col(key).alias("key"), F.struct(*df.columns).alias("value")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _quote_regex(s: str) -> str:

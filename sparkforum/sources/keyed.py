@@ -1,11 +1,13 @@
 """A sharded key/value store and a month-partitioned store, kept as
 partitioned Parquet data sets.
 
-Key/value store layout: ``<store>/hash_name=<h>/batch=<b>/shard=<s>/`` with
-columns ``field`` and ``value`` (strings). An upsert writes only the
-batch's own partitions, replacing them if the batch is applied again, so
-replaying a batch leaves the store unchanged and earlier fields stay. A
-read takes, per field, the value of the latest batch; since a field always
+Key/value store layout:
+``<store>/hash_name=<h>/batch=<b>/arrival=<a>/shard=<s>/`` with columns
+``field``, ``value`` and ``version`` (strings). A batch may arrive in several
+pieces, each with a number of its own. An upsert writes only its piece's
+partitions, replacing them if the piece is applied again, so a replay leaves
+the store unchanged and earlier fields stay. A read takes, per field, the value
+of the latest batch and in it of the latest version; since a field always
 lands in the same shard, this never merges across shards. The design is an
 append-only log with last-writer-wins on read; rewriting the whole store
 per batch is never needed.
@@ -16,15 +18,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from sparkforum.functions.hashing import shard_of
 
 STORE_SCHEMA = StructType([
     StructField("field", StringType(), True),
     StructField("value", StringType(), True),
+    StructField("version", StringType(), True),
     StructField("hash_name", StringType(), True),
     StructField("batch", IntegerType(), True),
+    StructField("arrival", LongType(), True),
     StructField("shard", IntegerType(), True),
 ])
 
@@ -35,21 +39,23 @@ def _check_name(hash_name: str) -> None:
 
 
 def kv_sink_sharded(df: DataFrame, store: str, hash_name: str, batch: int, field: str, value: str,
-                    order_by: Sequence[str], shards: int = 4) -> None:
-    """Upsert one batch of field/value pairs into a named hash.
+                    order_by: Sequence[str], shards: int = 4, arrival: int = 0) -> None:
+    """Upsert one batch of field/value pairs, or a piece of it, into a named hash.
 
-    Within the batch the last row per field by ``order_by`` wins. Errors
-    propagate; nothing is swallowed.
+    Within the batch the last row per field by ``order_by`` wins, in whichever
+    piece it arrives. These columns hold times or numbers from 0 up.
     """
     _check_name(hash_name)
-    pick = F.max_by(F.col("_v"), F.struct(*order_by)).alias("value")
-    pairs = (df.select(F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("_v"),
-                       *order_by)
-               .groupBy("field").agg(pick))
-    out = pairs.select("field", "value", F.lit(hash_name).alias("hash_name"),
-                       F.lit(int(batch)).alias("batch"), shard_of(F.col("field"), shards).alias("shard"))
+    # As text that sorts like the columns: a blank comes before all that continues a time.
+    version = F.concat_ws(" ", *[F.lpad(F.coalesce(F.col(c).cast("string"), F.lit("")), 20, "0")
+                                 if df.schema[c].dataType.typeName() in ("integer", "long") else
+                                 F.coalesce(F.col(c).cast("string"), F.lit("")) for c in order_by])
+    pairs = (df.select(F.col(field).cast("string").alias("field"), F.col(value).cast("string").alias("_v"), version.alias("_o"))
+               .groupBy("field").agg(F.max_by("_v", "_o").alias("value"), F.max("_o").alias("version")))
+    out = pairs.select("field", "value", "version", F.lit(hash_name).alias("hash_name"),
+                       F.lit(int(batch)).alias("batch"), F.lit(int(arrival)).cast("long").alias("arrival"), shard_of(F.col("field"), shards).alias("shard"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hash_name", "batch", "shard").parquet(store))
+        .partitionBy("hash_name", "batch", "arrival", "shard").parquet(store))
 
 
 def kv_scan(spark: SparkSession, store: str, hash_name: str) -> DataFrame:
@@ -57,7 +63,7 @@ def kv_scan(spark: SparkSession, store: str, hash_name: str) -> DataFrame:
     with its latest value. Only the hash's partitions are read."""
     _check_name(hash_name)
     rows = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("hash_name") == hash_name)
-    latest = F.max_by(F.struct("value", "shard"), F.col("batch")).alias("_r")
+    latest = F.max_by(F.struct("value", "shard"), F.struct("batch", "version", "arrival")).alias("_r")
     return rows.groupBy("field").agg(latest).select(
         F.lit(hash_name).alias("hash_name"), "field", F.col("_r.value").alias("value"),
         F.col("_r.shard").alias("shard"))
@@ -73,9 +79,10 @@ def kv_compact(spark: SparkSession, store: str, hash_name: str, target: str) ->
     current = kv_scan(spark, store, hash_name)
     rows = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("hash_name") == hash_name)
     latest = rows.agg(F.max("batch").alias("batch"))
-    (current.crossJoin(F.broadcast(latest)).select("field", "value", "hash_name", "batch", "shard")
+    (current.crossJoin(F.broadcast(latest)).select(
+        "field", "value", F.lit("").alias("version"), "hash_name", "batch", F.lit(0).cast("long").alias("arrival"), "shard")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hash_name", "batch", "shard").parquet(target))
+            .partitionBy("hash_name", "batch", "arrival", "shard").parquet(target))
 
 
 MONTH_SCHEMA = StructType([

@@ -1,8 +1,9 @@
 """Applying profile snapshot batches to the key/value store as they arrive.
 
-Each micro-batch may hold one or more snapshot batches; each is upserted
-with the batch upsert of the store, which overwrites only that batch's
-partitions, so a replay after a restart leaves the store unchanged.
+A micro-batch may hold several snapshot batches, and a snapshot batch may
+arrive over several micro-batches. Each piece is stored under the number of its
+micro-batch, so pieces do not replace each other and a replay after a restart
+leaves the store unchanged.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from sparkforum.sources.keyed import kv_sink_sharded
 from sparkforum.streaming.running import read_table_stream
 
 
-def upsert_arrivals(df: DataFrame, store: str, hash_name: str, shards: int) -> None:
+def upsert_arrivals(df: DataFrame, store: str, hash_name: str, shards: int, arrival: int) -> None:
     rows = df.where(F.col("reputation").isNotNull()).persist()
     try:
         batches = [r["batch_no"] for r in rows.select("batch_no").distinct().orderBy("batch_no").collect()]
         for b in batches:
             kv_sink_sharded(rows.where(F.col("batch_no") == b), store, hash_name, b, "user_id", "reputation",
-                            ["taken_at", "snapshot_id"], shards)
+                            ["taken_at", "snapshot_id"], shards, arrival)
     finally:
         rows.unpersist()
 
@@ -30,7 +31,7 @@ def start_reputation_upserts(spark: SparkSession, inbox: str, schema: StructType
                              hash_name: str = "user_reputation", shards: int = 4,
                              available_now: bool = True) -> StreamingQuery:
     stream = read_table_stream(spark, inbox, schema, 1)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_arrivals(df, store, hash_name, shards))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_arrivals(df, store, hash_name, shards, bid))
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

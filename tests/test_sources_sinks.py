@@ -129,10 +129,31 @@ def test_feed_author_job_counts_lines(spark, tmp_path, small_dir):
     assert all(len(r[0].split("\t")) == 4 for r in lines)
 
 
-def test_sequence_file_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([("2010-01-01 00:00:00", "a"), ("2011-05-05 10:00:00", "b c")], "k string, v string")
-    back = files.stage_sequence_file(df, str(tmp_path / "seq"), "k", "v")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+def test_json_output_keeps_microseconds(spark, tmp_path):
+    df = spark.createDataFrame([(1, dt.datetime(2011, 2, 3, 4, 5, 6, 123456))], "id int, ts timestamp_ntz")
+    files.sink_json_lines(df, str(tmp_path / "j"))
+    assert spark.read.text(str(tmp_path / "j")).first()[0] == '{"id":1,"ts":"2011-02-03T04:05:06.123456"}'
+    staged = files.stage_key_value(df, str(tmp_path / "s"), "id")
+    assert staged.select("value.*").collect() == df.collect()
+
+
+def test_only_whole_lines_are_json(spark):
+    from sparkforum.functions.text import whole_json
+    lines = ['{"a":1}', ' {"a":1} ', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"end of line"', '{"a":1,"a":2}', '', None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    assert [r.i for r in rows.where(whole_json(F.col("line")).isNotNull()).orderBy("i").collect()] == [0, 1]
+
+
+def test_store_keeps_all_pieces_of_a_batch(spark, tmp_path):
+    from sparkforum.sources.keyed import kv_scan
+    from sparkforum.streaming.store_upsert import upsert_arrivals
+    at = [dt.datetime(2020, 1, 1, 0, 0, 0, x) for x in (0, 500000)]
+    kind = "user_id long, reputation int, taken_at timestamp_ntz, snapshot_id long, batch_no int"
+    pieces = [spark.createDataFrame(rows, kind) for rows in (
+        [(1, 10, at[1], 9, 1), (2, 20, at[0], 2, 1)], [(1, 11, at[0], 10, 1), (3, 30, at[0], 3, 1)], [(2, 21, at[0], 1, 2)])]
+    for arrival in (0, 1, 2, 1):  # the last one is a replay
+        upsert_arrivals(pieces[arrival], str(tmp_path / "kv"), "h", 2, arrival)
+    assert {(r.field, r.value) for r in kv_scan(spark, str(tmp_path / "kv"), "h").collect()} == {("1", "10"), ("2", "21"), ("3", "30")}
 
 
 def test_remaining_write_jobs(spark, tmp_path, small_dir):
