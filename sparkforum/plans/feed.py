@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
-from sparkforum.sources.feed import already_ingested, first_delivery, ingested_ids, parse_feed
+from sparkforum.sources.feed import already_ingested, existing_table, first_delivery, ingested_ids, parse_feed
 from sparkforum.functions.time import format_iso_millis
 from sparkforum.sources.files import sink_text
 from sparkforum.sources.tables import read_table
@@ -109,27 +109,25 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
     typed comments table at ``table_path``.
 
     Re-running with the same lines appends nothing new: ids already in the
-    table are skipped. Counts are gathered while the data is written.
+    table are skipped, and so are lines already in quarantine. Counts are gathered while the data is written.
     """
     parsed = parse_feed(feed).persist()
     try:
-        obs = Observation("feed_lines")
-        counted = parsed.observe(obs, F.count_if("valid").alias("valid"),
-                                 F.count_if(~F.col("valid")).alias("quarantined"))
-        (counted.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
-                .write.mode("append").parquet(quarantine_path))
-        valid = parsed.where("valid")
+        counts = parsed.agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("quarantined"),
+                            F.count_distinct(F.when(F.col("valid"), F.col("comment_id"))).alias("ids")).first()
+        bad = parsed.where(~F.col("valid")).select("file_name", "line_no", "line", "reason")
+        held = existing_table(spark, quarantine_path)
+        if held is not None:
+            bad = bad.join(held.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        bad.write.mode("append").parquet(quarantine_path)
         firsts = first_delivery(parsed)
         existing = ingested_ids(spark, table_path)
         new = firsts if existing is None else firsts.join(already_ingested(existing, firsts), "comment_id", "left_anti")
         appended = Observation("appended")
         new.observe(appended, F.count(F.lit(1)).alias("n")).select(*INGESTED_COLUMNS) \
            .write.mode("append").parquet(table_path)
-        got = obs.get
-        n_valid = int(got["valid"])
-        distinct_ids = valid.select("comment_id").distinct().count()
-        return IngestReport(valid=n_valid, quarantined=int(got["quarantined"]),
-                            duplicates=n_valid - distinct_ids, appended=int(appended.get["n"]))
+        return IngestReport(valid=counts["valid"], quarantined=counts["quarantined"],
+                            duplicates=counts["valid"] - counts["ids"], appended=int(appended.get["n"]))
     finally:
         parsed.unpersist()
 

@@ -8,7 +8,8 @@ or ``"x"`` are not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import is_blank, whole_json
 from sparkforum.functions.time import epoch_millis_to_ntz, parse_iso_ntz
@@ -103,19 +104,24 @@ def first_delivery(parsed: DataFrame) -> DataFrame:
                           "r.line_no"))
 
 
-def ingested_ids(spark, table: str, before_batch: int | None = None) -> DataFrame | None:
-    """The comment ids already in a typed comments table, or None when the
-    table does not exist yet. With ``before_batch``, only ids written by
-    earlier batches (the table is partitioned by ``batch_id``)."""
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet."""
     try:
-        done = spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    if before_batch is not None:
+
+
+def ingested_ids(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame | None:
+    """The comment ids already in a typed comments table, or None when the
+    table does not exist yet. With ``before_batch``, only ids written by
+    earlier batches (the table is partitioned by ``batch_id``)."""
+    done = existing_table(spark, table)
+    if done is not None and before_batch is not None:
         done = done.where(F.col("batch_id") < before_batch)
-    return done.select("comment_id")
+    return None if done is None else done.select("comment_id")
 
 
 def already_ingested(ids_in_table: DataFrame, batch: DataFrame) -> DataFrame:

@@ -144,6 +144,7 @@ def test_ingest_job_appends_once_and_quarantines(spark, small_dir, tmp_path):
     assert first.appended == spark.read.parquet(table).count() > 0
     assert again.appended == 0
     assert first.quarantined == raw.count() - first.valid
+    assert spark.read.parquet(quarantine).count() == first.quarantined
     reasons = {r["reason"] for r in spark.read.parquet(quarantine).select("reason").distinct().collect()}
     assert reasons and None not in reasons
 
