@@ -142,24 +142,21 @@ def join_broadcast_left(big: DataFrame, small: DataFrame, on: str, order_by: Seq
     return join_lookup(big, lookup, on, "_lk", "left").drop("_lk")
 
 
-def save_bucketed(df: DataFrame, key: str, buckets: int, path: str, name: str | None = None) -> str:
-    """Store ``df`` bucketed and sorted by ``key`` at ``path`` as a catalog
-    table and return the table name. Two tables bucketed alike on their join
-    keys join without a shuffle."""
-    table = name or f"bucketed_{uuid.uuid4().hex}"
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
-       .option("path", path).saveAsTable(table))
-    return table
-
+def save_bucketed(df: DataFrame, keys: Sequence[str], buckets: int, path: str) -> DataFrame:
+    """Store ``df`` at ``path``, bucketed and sorted by ``keys`` with one file
+    per bucket, and return the stored rows. Two tables bucketed alike on their
+    join keys join without a shuffle.
 
-def join_bucketed_full(spark: SparkSession, left_table: str, right_table: str, left_key: str,
-                       right_key: str) -> DataFrame:
-    """Full outer sort-merge join of two tables bucketed and sorted alike on
-    their keys; the plan has no exchange. A hot key stays in its bucket, so
-    pick enough buckets for the hottest key to fit one task."""
-    left = spark.table(left_table)
-    right = spark.table(right_table)
-    return left.join(right, left[left_key] == right[right_key], "full")
+    Only a catalog table can be bucketed. Its entry is dropped once the rows
+    have been resolved; the files stay.
+    """
+    spark = df.sparkSession
+    table = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+       .option("path", path).saveAsTable(table))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
 
 
 def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:

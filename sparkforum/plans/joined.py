@@ -4,8 +4,6 @@ shuffle-free full join and the watch-list cross product."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.operators import joins
@@ -165,28 +163,42 @@ FROM members m FULL JOIN comments c ON m.user_id = c.user_id
 
 MEMBER_RECORD = "struct<user_name:string>"
 COMMENT_RECORD = "struct<comment_id:bigint,text:string>"
+MIN_BUCKETS = 8
 
 
 def members_comments_bucketed_full_job(spark: SparkSession, members_path: str, comments_path: str,
-                                       output_path: str, buckets: int = 8) -> DataFrame:
-    """Store each side as (user id, JSON record) pairs bucketed and sorted
-    by user id into the same number of buckets under ``output_path``, then
-    full-outer-join them with a sort-merge join that needs no shuffle.
-    Returns the joined rows."""
-    run = uuid.uuid4().hex[:12]
-    m = spark.read.parquet(members_path).select(
-        "user_id", F.to_json(F.struct("user_name")).alias("record"))
-    c = spark.read.parquet(comments_path).select(
-        "user_id", F.to_json(F.struct("comment_id", "text")).alias("record"))
-    mt = joins.save_bucketed(m, "user_id", buckets, f"{output_path}/members", f"members_by_user_{run}")
-    ct = joins.save_bucketed(c, "user_id", buckets, f"{output_path}/comments", f"comments_by_user_{run}")
-    left = spark.table(mt).select(F.col("user_id").alias("member_user_id"), F.col("record").alias("m_rec"))
-    right = spark.table(ct).select(F.col("user_id").alias("comment_user_id"), F.col("record").alias("c_rec"))
-    j = left.join(right, left["member_user_id"] == right["comment_user_id"], "full")
-    mr = F.from_json("m_rec", MEMBER_RECORD)
-    cr = F.from_json("c_rec", COMMENT_RECORD)
-    return j.select("member_user_id", mr["user_name"].alias("user_name"), cr["comment_id"].alias("comment_id"),
-                    "comment_user_id", cr["text"].alias("text"))
+                                       output_path: str, bucket_rows: int = 4_000_000) -> DataFrame:
+    """Store each side as (user id, JSON record) pairs bucketed and sorted by
+    user id and piece into the same number of buckets under ``output_path``,
+    then join them with a sort-merge join that needs no shuffle. Returns the
+    joined rows.
+
+    There is a bucket for each ``bucket_rows`` comments. The comments of one
+    user, or of none, are dealt over as many pieces as they fill buckets, and the
+    member is stored once for each piece, so a very active user is not one task.
+    Members without comments are marked when they are stored.
+    """
+    c = spark.read.parquet(comments_path)
+    per_user = c.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / bucket_rows).cast("int").alias("pieces"))
+    buckets = max(MIN_BUCKETS, -(-c.count() // bucket_rows))
+    # At most one user for each full bucket of comments, so this is small.
+    split = per_user.where("pieces > 1").select(F.col("user_id").alias("split_id"), "pieces")
+    piece = F.pmod(F.xxhash64("comment_id"), F.coalesce("pieces", F.lit(1))).cast("int")
+    comments = (c.join(F.broadcast(split), F.col("user_id").eqNullSafe(F.col("split_id")), "left")
+                 .select("user_id", piece.alias("piece"), F.to_json(F.struct("comment_id", "text")).alias("record")))
+    members = (spark.read.parquet(members_path).join(per_user, "user_id", "left")
+               .select("user_id", F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece"),
+                       F.col("pieces").isNotNull().alias("has_comments"), F.to_json(F.struct("user_name")).alias("record")))
+    keys = ["user_id", "piece"]
+    m = joins.save_bucketed(members, keys, buckets, f"{output_path}/members")
+    c = joins.save_bucketed(comments, keys, buckets, f"{output_path}/comments")
+    user_name = F.from_json(m["record"], MEMBER_RECORD)["user_name"].alias("user_name")
+    comment = F.from_json(c["record"], COMMENT_RECORD)
+    with_comments = c.join(m.hint("merge"), (c["user_id"] == m["user_id"]) & (c["piece"] == m["piece"]), "left").select(
+        m["user_id"].alias("member_user_id"), user_name, comment["comment_id"].alias("comment_id"),
+        c["user_id"].alias("comment_user_id"), comment["text"].alias("text"))
+    silent = m.where(~F.col("has_comments")).select(F.col("user_id").alias("member_user_id"), user_name)
+    return with_comments.unionByName(silent, allowMissingColumns=True)
 
 
 def members_comments_bucketed_full_join(spark: SparkSession, data_dir: str) -> DataFrame:

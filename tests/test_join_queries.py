@@ -58,6 +58,21 @@ def test_bucketed_join_has_no_exchange(spark, small_dir):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_bucketed_join_splits_busy_users(spark, tmp_path):
+    # Made-up rows for the test: user 1 and null write most comments, user 3 none, user 9 is no member.
+    members, comments, out = (str(tmp_path / p) for p in ("m", "c", "out"))
+    authors = [1] * 400 + [None] * 400 + [2, 9]
+    spark.createDataFrame([(i, f"u{i}") for i in (1, 2, 3)], "user_id long, user_name string").write.parquet(members)
+    spark.createDataFrame([(i, a, "x") for i, a in enumerate(authors)], "comment_id long, user_id long, text string") \
+         .write.parquet(comments)
+    rows = q.members_comments_bucketed_full_job(spark, members, comments, out, bucket_rows=50).collect()
+    want = [(a if a in (1, 2) else None, f"u{a}" if a in (1, 2) else None, i, a, "x") for i, a in enumerate(authors)]
+    assert Counter(map(tuple, rows)) == Counter([*want, (3, "u3", None, None, None)])
+    stored = spark.read.parquet(f"{out}/comments").where("user_id = 1").groupBy("piece").count().collect()
+    assert len(stored) == 8 and max(r["count"] for r in stored) < 100
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
+
+
 def test_outer_joins_never_plan_a_full_outer_shuffle_join(spark):
     # One key holds a third of the right side.
     left = spark.range(0, 300).select(F.col("id").alias("k"), F.lit("x").alias("l"))
