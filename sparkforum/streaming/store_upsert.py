@@ -29,8 +29,8 @@ def upsert_arrivals(df: DataFrame, store: str, hash_name: str, shards: int, arri
 
 def start_reputation_upserts(spark: SparkSession, inbox: str, schema: StructType, store: str, checkpoint: str,
                              hash_name: str = "user_reputation", shards: int = 4,
-                             available_now: bool = True) -> StreamingQuery:
-    stream = read_table_stream(spark, inbox, schema, 1)
+                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    stream = read_table_stream(spark, inbox, schema, files_per_batch)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_arrivals(df, store, hash_name, shards, bid))
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
