@@ -13,6 +13,7 @@ import json
 from collections import deque
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sparkforum.llm.words import count_words
@@ -98,6 +99,14 @@ def _draw(seed: int, *columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
 
 
+def _per_set(spark: SparkSession, rows: Sequence[Sequence], **columns: pa.DataType) -> DataFrame:
+    """A table with one row for each set of sources. Made from Arrow, it has a
+    size that the optimizer knows: it is broadcast while small, and the documents
+    of a source that holds many of them are not shuffled into one task."""
+    values = list(zip(*rows, strict=True)) or [()] * len(columns)
+    return spark.createDataFrame(pa.table([pa.array(v, t) for v, t in zip(values, columns.values(), strict=True)], names=list(columns)))
+
+
 def plan_mix(docs: DataFrame, sources: Column, weights: Sequence[float], seed: int = 0, id_col: str = "doc_id",
              text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Decide how often each document is taken.
@@ -134,7 +143,8 @@ def plan_mix(docs: DataFrame, sources: Column, weights: Sequence[float], seed: i
     plan = [(name, words[number[members[0]]] if members else 0, targets[number[members[0]]] if members else 0.0,
              *(divmod(take, size) if size else (0, 0)))
             for (name, size), members, take in zip(sums, sets, taken, strict=True)]
-    plans = spark.createDataFrame(plan, "set string, source_size long, target double, rounds long, rest long")
+    columns = {"set": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "rounds": pa.int64()}
+    plans = _per_set(spark, plan, **columns, rest=pa.int64())
 
     # The bucket of draws in which the words of the rest are reached, then the draw.
     bucket = F.shiftright("draw", 51)
@@ -142,25 +152,24 @@ def plan_mix(docs: DataFrame, sources: Column, weights: Sequence[float], seed: i
     reached = (rows.groupBy("set", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
                .withColumn("before", so_far - F.col("words")).join(plans, "set")
                .where("before <= rest and rest < before + words").select("set", "bucket", "before", "rest"))
-    edges = spark.createDataFrame(reached.collect(), reached.schema)
+    edges = _per_set(spark, reached.collect(), set=pa.string(), bucket=pa.int64(), before=pa.int64(), rest=pa.int64())
     middle = (F.col("before") + F.sum("size").over(Window.partitionBy("set").orderBy("draw", "doc_id")) - F.col("size") / 2)
     inside = rows.withColumn("bucket", bucket).join(edges, ["set", "bucket"]).withColumn("middle", middle)
     cuts = {r["set"]: r for r in inside.groupBy("set").agg(
         F.max(F.when(F.col("middle") <= F.col("rest"), F.col("draw"))).alias("draw"),
         F.min(F.col("bucket")).alias("bucket")).collect()}
     cut = lambda name: -1 if name not in cuts else cuts[name].draw if cuts[name].draw is not None else (cuts[name].bucket << 51) - 1
-    plans = spark.createDataFrame([(*p, cut(p[0])) for p in plan], "set string, source_size long, target double, rounds long, rest long, cut long")
+    plans = _per_set(spark, [(*p, cut(p[0])) for p in plan], **columns, rest=pa.int64(), cut=pa.int64())
 
     # One document to add or leave out whose size makes up best for the gap.
     gaps = rows.join(plans, "set").groupBy("set").agg(
         (F.first("rest") - F.sum(F.when(F.col("draw") <= F.col("cut"), F.col("size")).otherwise(0))).alias("gap"))
-    gaps = spark.createDataFrame(gaps.collect(), "set string, gap long")
+    gaps = _per_set(spark, gaps.collect(), set=pa.string(), gap=pa.int64())
     off = F.abs(F.abs("gap") - F.col("size"))
     fitting = ((F.col("gap") > 0) == (F.col("draw") > F.col("cut"))) & (off < F.abs("gap"))
     swaps = {r["set"]: r.best.draw for r in rows.join(plans, "set").join(gaps, "set").where(fitting).groupBy("set")
              .agg(F.min(F.struct(off.alias("off"), "draw")).alias("best")).collect()}
-    return rows, spark.createDataFrame([(*p[:4], cut(p[0]), swaps.get(p[0], -1)) for p in plan],
-                                       "set string, source_size long, target double, rounds long, cut long, swap long")
+    return rows, _per_set(spark, [(*p[:4], cut(p[0]), swaps.get(p[0], -1)) for p in plan], **columns, cut=pa.int64(), swap=pa.int64())
 
 
 def _times() -> Column:
