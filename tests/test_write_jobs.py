@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from sparkforum.plans import comments, links, posts, stores
+from sparkforum.plans import comments, feed, joined, links, members, posts, stores
 
 COMMENTS = [(1, 1, 7, "ab", "2015-01-01 10:00:00"), (2, 1, 8, "abcd", "2016-02-02 10:30:00"), (3, 2, 7, "ab", "2015-01-01 11:00:00")]
 
@@ -68,3 +68,42 @@ def test_generated_comments_job(spark, written, tmp_path):
     used = [r["text"].split(" ") for r in rows]
     assert {w for words in used for w in words} == {"red", "green", "blue"}
     assert all(1 <= len(words) <= 30 for words in used)
+
+
+def test_jobs_on_members_and_posts(spark, written, tmp_path):
+    users = written("members", [(7, 10), (8, 30)], "user_id long, reputation int")
+    table = written("posts", [(1, None, "t", 7), (2, 1, None, 7), (3, 1, None, 7), (4, 1, None, 8)],
+                    "post_id long, parent_id long, title string, owner_user_id long")
+    posts.posts_per_member_vs_average_job(spark, users, table, str(tmp_path / "bins"))
+    assert lines(spark, str(tmp_path / "bins")) == ["7\t3\t10\tabove", "8\t1\t30\tbelow"]
+
+    said = written("comments", COMMENTS, "comment_id long, post_id long, user_id long, text string, created_at string")
+    posts.posts_with_comments_nested_job(spark, table, said, str(tmp_path / "nested"))
+    nested = {d["post_id"]: [c["comment_id"] for c in d["comments"]]
+              for d in map(json.loads, lines(spark, str(tmp_path / "nested")))}
+    assert nested == {1: [1, 2], 2: [3], 3: [], 4: []}
+
+
+def test_jobs_on_snapshots(spark, written, tmp_path):
+    users = written("members", [(7, 10), (8, 30)], "user_id long, reputation int")
+    shots = written("snapshots", [(1, 7, 50, 1, "2020-01-02"), (2, 7, 70, 2, "2020-01-01"), (3, 9, None, 1, "2020-01-01")],
+                    "snapshot_id long, user_id long, reputation int, batch_no int, taken_at string")
+    means = [str(tmp_path / "a"), str(tmp_path / "b")]
+    members.parallel_reputation_averages_job(spark, users, shots, *means)
+    assert [json.loads(line) for m in means for line in lines(spark, m)] == [{"avg_reputation": 20.0}, {"avg_reputation": 60.0}]
+
+    said = written("comments", COMMENTS, "comment_id long, post_id long, user_id long, text string, created_at string")
+    for how, want in (("inner", [(1, 70), (3, 70)]), ("left", [(1, 70), (2, None), (3, 70)])):
+        joined.comment_author_latest_reputation_job(spark, how, said, shots, str(tmp_path / how))
+        rows = spark.read.parquet(str(tmp_path / how)).collect()
+        assert sorted((r["comment_id"], r["reputation"]) for r in rows) == want
+
+
+def test_upsert_job(spark, written, tmp_path):
+    said = written("comments", [(*c, None) for c in COMMENTS],
+                   "comment_id long, post_id long, user_id long, text string, created_at string, ingested_at timestamp_ntz")
+    new = [(i, "new", "2018-01-01T00:00:00.000") for i in (3, 4)]
+    raw = [json.dumps({"commentId": i, "text": t, "creationDate": at}) for i, t, at in new] + ["junk"]
+    lines_in = written("feed", [("f", i + 1, line) for i, line in enumerate(raw)], "file_name string, line_no long, line string")
+    merged = feed.comments_upsert_job(spark, said, lines_in, str(tmp_path / "merged")).collect()
+    assert sorted((r["comment_id"], r["text"]) for r in merged) == [(1, "ab"), (2, "abcd"), (3, "new"), (4, "new")]
