@@ -107,3 +107,12 @@ def test_upsert_job(spark, written, tmp_path):
     lines_in = written("feed", [("f", i + 1, line) for i, line in enumerate(raw)], "file_name string, line_no long, line string")
     merged = feed.comments_upsert_job(spark, said, lines_in, str(tmp_path / "merged")).collect()
     assert sorted((r["comment_id"], r["text"]) for r in merged) == [(1, "ab"), (2, "abcd"), (3, "new"), (4, "new")]
+
+
+def test_watch_list_probe_job(spark, written, tmp_path):
+    terms = written("terms", [(1, "mallory", "user_name"), (2, "spam", "word")], "term_id int, term string, kind string")
+    users = written("members", [(i, f"user {i}") for i in range(500)] + [(900, "mallory")], "user_id long, user_name string")
+    stores.watch_terms_bloom_build_job(spark, terms, None, 0.01, str(tmp_path / "filter"))
+    hits = stores.members_watchlist_probe_job(spark, users, str(tmp_path / "filter"), str(tmp_path / "hits")).collect()
+    # The filter may let a few others through, but never misses a listed name.
+    assert 900 in {r["user_id"] for r in hits} and len(hits) < 50
