@@ -4,14 +4,13 @@ A small network sees the two words on either side of a masked word and
 predicts it. The sum of the log probabilities of all words of a document, each
 given its neighbours, is the document's score.
 
-The vocabulary holds the corpus's most common words. They are divided into
-classes of about equal frequency; the network predicts the class, and within
-it a word has its share of the class's occurrences. All other words are one
-class, whose members count as equally likely.
-
-Every task trains the network on a part of the words of each of its documents,
-from the same start. The mean of all tasks' weights, by words seen, is the
-model.
+The words are the leaves of a binary Huffman tree. At each fork on the way to a
+word the network predicts the side from the neighbours, so the probability of
+every word depends on them, and those of all leaves add up to 1.
+
+Every task trains the network on its own documents, from the same start, and
+hands on what it changed. The model is the mean of these changes, each weighted
+by the squared gradients behind it.
 """
 
 from __future__ import annotations
@@ -26,23 +25,32 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkforum.llm.words import Words, word_blocks
 from sparkforum.sources.tables import read_table
 
-VOCABULARY, CLASSES, WIDTH = 4096, 64, 16
-OFFSETS = (-2, -1, 1, 2)
-#: One word in so many is masked in training; words in one step of it.
-MASKED, BATCH = 8, 512
-#: Pieces in which the weights are summed up.
-PIECES = 128
+VOCABULARY, WIDTH = 4096, 16
+#: Where the neighbours stand, counted from two words before the masked one.
+PLACES = (0, 1, 3, 4)
+#: One run of words in so many is masked in training; the most words in a run, which is one step.
+MASKED, BATCH = 8, 8192
+RATE = 0.1
+#: What a task changed of a word's vectors and of the fork of the same number.
+CHANGE = np.dtype([("seen", "f4", 2), ("vectors", "f2", len(PLACES) * WIDTH), ("fork", "f2", WIDTH + 1)])
 
 
 class Vocabulary(NamedTuple):
-    """Known words by ascending hash, with their class and the log of their
-    share of it. Number ``len(words)`` is any other word, and the next one the
-    edge of a text."""
+    """Known words by ascending hash, with their rank by frequency, which is
+    their number. Number ``len(words)`` is any other word, and the next one the
+    edge of a text. All other fields go by number."""
 
     words: np.ndarray
-    classes: np.ndarray
+    ranks: np.ndarray
+    #: The log of a word's share of its leaf.
     shares: np.ndarray
-    class_logs: np.ndarray
+    #: The way to each leaf: its length, and its turns from the highest bit on.
+    lengths: np.ndarray
+    codes: np.ndarray
+    #: For each depth, what turns the first bits of a code into the number of a fork.
+    shifts: list[int]
+    #: The log odds of the right side at each fork.
+    odds: np.ndarray
 
     def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The words' numbers with two edges around each text, and the place of each word."""
@@ -51,7 +59,7 @@ class Vocabulary(NamedTuple):
         found = np.minimum(np.searchsorted(self.words, words.hashes), max(n - 1, 0))
         known = self.words[found] == words.hashes if n else np.zeros(len(found), bool)
         numbers = np.full(len(words.hashes) + 2 * texts + 2, n + 1, np.int32)
-        numbers[at] = np.where(known, found, n)
+        numbers[at] = np.where(known, self.ranks[found], n) if n else n
         return numbers, at
 
 
@@ -78,124 +86,241 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*summed())
 
 
-def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY, classes: int = CLASSES) -> Vocabulary:
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """The lengths of a Huffman code for descending counts, ascending."""
+    n, weights = len(counts), counts[::-1].tolist()
+    parents, leaf, fork = [0] * (2 * n - 1), 0, n
+    for new in range(n, 2 * n - 1):
+        weights.append(0)
+        for _ in range(2):
+            if leaf < n and (fork == new or weights[leaf] <= weights[fork]):
+                least, leaf = leaf, leaf + 1
+            else:
+                least, fork = fork, fork + 1
+            parents[least] = new
+            weights[new] += weights[least]
+    depths = [0] * (2 * n - 1)
+    for i in range(2 * n - 3, -1, -1):
+        depths[i] = depths[parents[i]] + 1
+    return np.sort(np.array(depths[:n]))
+
+
+def build_vocabulary(words: np.ndarray, counts: np.ndarray, others: int = 1, kinds: int = 1) -> Vocabulary:
+    """The tree over words and one leaf for all ``others``, which are of so many kinds."""
+    order = np.lexsort([words, -counts])
+    leaves = np.append(counts[order], max(others, 1))
+    # The last leaf may be a frequent one; the code only needs the lengths to ascend.
+    lengths = code_lengths(np.sort(leaves)[::-1])
+    depth = int(lengths[-1])
+    sizes = np.int64(1) << (depth - lengths)
+    codes = np.cumsum(sizes) - sizes
+    by_count = np.argsort(-leaves, kind="stable")
+    sums, shifts, odds = np.concatenate([[0], np.cumsum(leaves[by_count])]), [], []
+    forks = 0
+    for d in range(depth):
+        # Shorter codes come first, so the forks of a depth are the last of its nodes.
+        first = int(codes[np.searchsorted(lengths, d, "right")]) >> (depth - d)
+        begin = np.arange(first, 1 << d, dtype=np.int64) << (depth - d)
+        half = 1 << (depth - d - 1)
+        low, middle, high = (sums[np.searchsorted(codes, begin + x)] for x in (0, half, 2 * half))
+        odds.append(np.log((high - middle) / (middle - low)))
+        shifts.append(forks - first)
+        forks += len(begin)
+    place = np.empty(len(leaves), np.int64)
+    place[by_count] = np.arange(len(leaves))
+    ascending = np.argsort(words[order])
+    shares = np.zeros(len(leaves))
+    shares[-1] = -np.log(max(kinds, 1))
+    return Vocabulary(words[order][ascending], ascending.astype(np.int32), shares, lengths[place], codes[place], shifts,
+                      np.concatenate([*odds, np.zeros(0)]))
+
+
+def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     """Count all words of a table of texts; keep the most common ones."""
     counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    total = counts.agg(F.count("*").alias("words"), F.sum("n").alias("n"))
     best = counts.orderBy(F.desc("n"), "word").limit(size)
     # One job: the totals ride along with the best words.
     rows = best.unionByName(total.select(F.lit(None).cast("long").alias("word"), "n", "words"), allowMissingColumns=True).collect()
     distinct, n_all = next((r.words, r.n or 0) for r in rows if r.words is not None)
-    top = sorted(((r.n, r.word) for r in rows if r.words is None), reverse=True)
-    n, words = np.array([t[0] for t in top], float), np.array([t[1] for t in top], np.int64).view(np.uint64)
-    own = np.minimum(((np.cumsum(n) - n / 2) * (classes - 1) / max(n.sum(), 1)).astype(np.int64), classes - 2)
-    sums = np.bincount(own, n, classes)
-    sums[-1] = n_all - n.sum()
-    order = np.argsort(words)
-    shares = np.append(np.log(n / sums[own])[order], -np.log(max(distinct - len(top), 1)))
-    return Vocabulary(words[order], np.append(own[order], classes - 1), shares, np.log((sums + 1) / (sums.sum() + classes)))
+    top = [(r.word, r.n) for r in rows if r.words is None]
+    words, n = np.array(top, np.int64).reshape(-1, 2).T
+    return build_vocabulary(words.copy().view(np.uint64), n, n_all - int(n.sum()), distinct - len(top))
 
 
 class Network:
-    """Word vectors for each neighbour's place, a hidden layer, and classes."""
-
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
-        words, classes = len(vocabulary.words) + 2, len(vocabulary.class_logs)
-        sizes = [len(OFFSETS) * words * WIDTH, WIDTH * classes, classes]
-        if weights is None:
-            rng = np.random.default_rng(0)
-            weights = np.concatenate([rng.normal(0, 0.3, sizes[0]), np.zeros(sizes[1]), vocabulary.class_logs])
-        self.weights = weights.astype(np.float32)
-        vectors, out, self.bias = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self.vectors, self.out = vectors.reshape(len(OFFSETS), words, WIDTH), out.reshape(WIDTH, classes)
-
-    def hidden(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-        total = self.vectors[0][numbers[at + OFFSETS[0]]]
-        for vectors, offset in zip(self.vectors[1:], OFFSETS[1:], strict=True):
-            total += vectors[numbers[at + offset]]
-        return np.tanh(total, out=total)
-
-    def logs(self, numbers: np.ndarray, at: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log probability of the class of each word at ``at``."""
-        result = np.empty(len(at))
-        for i in range(0, len(at), 1 << 14):
-            some = slice(i, i + (1 << 14))
-            scores = self.hidden(numbers, at[some]) @ self.out + self.bias
-            own = scores[np.arange(len(scores)), classes[some]]
-            result[some] = own - np.log(np.exp(np.minimum(scores, 80, out=scores), out=scores).sum(axis=1))
+    """Vectors of each word for each neighbour's place, a hidden layer, and
+    the weights of each fork, of which the last is for a constant 1."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        words, forks = len(vocabulary.words) + 2, len(vocabulary.odds)
+        self.vocabulary = vocabulary
+        self.vectors = np.random.default_rng(0).random((words, len(PLACES) * WIDTH), np.float32) - np.float32(0.5)
+        self.forks = np.zeros((forks, WIDTH + 1), np.float32)
+        self.forks[:, -1] = vocabulary.odds
+        #: The sums of squared gradients of each row.
+        self.seen = np.zeros(words, np.float32), np.zeros(forks, np.float32)
+
+    def hidden(self, numbers: np.ndarray) -> np.ndarray:
+        """The hidden layer for each word but the first and last two."""
+        n, rows = len(numbers) - 4, self.vectors[numbers]
+        result = np.ones((n, WIDTH + 1), np.float32)
+        total = sum(rows[p : p + n, i * WIDTH : (i + 1) * WIDTH] for i, p in enumerate(PLACES))
+        np.tanh(total, out=result[:, :-1])
+        return result
+
+    def _sorted(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all words but edges by ascending code, and their numbers."""
+        places = np.flatnonzero(numbers <= len(self.vocabulary.words))
+        order = places[np.argsort(self.vocabulary.codes[numbers[places]])]
+        return order, numbers[order]
+
+    def _ways(self, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each depth, the first word that goes on, and from there the
+        forks, in order, and the sides taken, as -1 or 1."""
+        codes, lengths, depth = self.vocabulary.codes[own], self.vocabulary.lengths[own], len(self.vocabulary.shifts)
+        for d, shift in enumerate(self.vocabulary.shifts):
+            k = int(np.searchsorted(lengths, d, "right"))
+            if k == len(own):
+                return
+            bits = codes[k:] >> (depth - d - 1)
+            yield k, (bits >> 1) + shift, (2 * (bits & 1) - 1).astype(np.float32)
+
+    def logs(self, numbers: np.ndarray) -> np.ndarray:
+        """The log probability of each word's leaf; 0 for edges."""
+        result = np.zeros(len(numbers))
+        for i in range(2, len(numbers) - 2, BATCH):
+            some = numbers[i - 2 : min(i + BATCH, len(numbers) - 2) + 2]
+            order, own = self._sorted(some[2:-2])
+            hidden, total = self.hidden(some)[order], np.zeros(len(own))
+            for k, forks, sides in self._ways(own):
+                scores = np.einsum("ij,ij->i", hidden[k:], self.forks[forks]) * sides
+                total[k:] -= np.log1p(np.exp(np.minimum(-scores, 80)))
+            result[i + order] = total
         return result
 
-    def step(self, numbers: np.ndarray, at: np.ndarray, classes: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the words at ``at``."""
-        hidden = self.hidden(numbers, at)
-        scores = hidden @ self.out + self.bias
-        error = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), classes] -= 1
-        back = (error @ self.out.T) * (1 - hidden**2) * np.float32(rate)
-        self.out -= hidden.T @ error * np.float32(rate / len(at) * 8)
-        self.bias -= error.mean(axis=0) * np.float32(rate)
-        for vectors, offset in zip(self.vectors, OFFSETS, strict=True):
-            np.subtract.at(vectors, numbers[at + offset], back / 8)
+    def _change(self, kind: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move rows along their gradients, the less the more they have moved."""
+        seen = self.seen[kind]
+        seen[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        (self.vectors, self.forks)[kind][rows] += gradient * (RATE / np.sqrt(seen[rows] + 1e-12))[:, None]
+
+    def step(self, numbers: np.ndarray) -> None:
+        """One step of training on each word but the first and last two."""
+        order, own = self._sorted(numbers[2:-2])
+        if not len(own):
+            return
+        hidden = self.hidden(numbers)[order]
+        back = np.zeros_like(hidden)
+        for k, forks, sides in self._ways(own):
+            weights = self.forks[forks]
+            scores = np.einsum("ij,ij->i", hidden[k:], weights) * sides
+            error = (sides / (1 + np.exp(np.minimum(scores, 80))))[:, None]
+            back[k:] += error * weights
+            runs = np.concatenate([[0], np.flatnonzero(forks[1:] != forks[:-1]) + 1])
+            self._change(1, forks[runs], np.add.reduceat(error * hidden[k:], runs))
+        back = (back * (1 - hidden**2))[:, :-1]
+        # Each word's vectors, by place, get what the words around it hand back.
+        each = np.zeros((len(numbers), len(PLACES) * WIDTH), np.float32)
+        for i, p in enumerate(PLACES):
+            each[order + p, i * WIDTH : (i + 1) * WIDTH] = back
+        order = np.argsort(numbers)
+        own = numbers[order]
+        runs = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
+        self._change(0, own[runs], np.add.reduceat(each[order], runs))
+
+
+def _change_rows(rows: np.ndarray, changes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(rows), 1 << 16):
+        some = changes[i : i + (1 << 16)]
+        ends = np.arange(len(some) + 1, dtype=np.int32) * CHANGE.itemsize
+        data = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(some.tobytes())])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[i : i + (1 << 16)], pa.int32()), data], names=["number", "change"])
+
+
+def _changes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(column.buffers()[2], CHANGE, len(column), np.frombuffer(column.buffers()[1], np.int32)[column.offset])
 
 
 def _train(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        network, seen, steps = Network(vocabulary), 0, 0
-        rng = np.random.default_rng(1)
+        network = Network(shared.value)
+        steps = seen = 0
         for batch in batches:
             for _, words in word_blocks(batch.column(0)):
-                numbers, at = vocabulary.numbers(words)
-                # Every text has its share of masked words, whatever its length.
-                at = at[rng.integers(MASKED) :: MASKED]
-                rng.shuffle(at)
-                classes = vocabulary.classes[numbers[at]]
-                for i in range(0, len(at), BATCH):
-                    network.step(numbers, at[i : i + BATCH], classes[i : i + BATCH], 0.5 / (1 + steps / 500))
-                    steps += 1
-                seen += len(at)
-        if seen:
-            pieces = [(i, seen, piece.tobytes()) for i, piece in enumerate(np.array_split(network.weights, PIECES))]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*pieces, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)],
-                                             names=["piece", "seen", "weights"])
+                numbers, _ = shared.value.numbers(words)
+                at, end = 2, len(numbers) - 2
+                while at < end:
+                    # Short steps first, so that a small corpus has some too.
+                    to = min(at + min(BATCH, 256 + seen // 8), end)
+                    if steps % MASKED == 0:
+                        network.step(numbers[at - 2 : to + 2])
+                    steps, seen, at = steps + 1, seen + to - at, to
+        start = Network(shared.value)
+        seen = np.zeros((len(network.vectors), 2), np.float32)
+        seen[:, 0] = network.seen[0]
+        seen[: len(network.forks), 1] = network.seen[1]
+        rows = np.flatnonzero(seen.any(axis=1))
+        changes = np.zeros(len(rows), CHANGE)
+        changes["seen"], changes["vectors"] = seen[rows], network.vectors[rows] - start.vectors[rows]
+        forks = rows[: np.searchsorted(rows, len(network.forks))]
+        changes["fork"][: len(forks)] = network.forks[forks] - start.forks[forks]
+        yield from _change_rows(rows, changes)
 
     return run
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of each piece of the weights over all tasks."""
-    sums: dict[int, list] = {}
+    """The weighted mean of all tasks' changes of each row."""
+    held: list[tuple[np.ndarray, ...]] = []
+    rows, most = 0, 1 << 16
+
+    def summed() -> tuple[np.ndarray, ...]:
+        numbers, *sums = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(numbers, kind="stable")
+        runs = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+        return numbers[order][runs], *(np.add.reduceat(x[order], runs) for x in sums)
+
     for batch in batches:
-        for piece, seen, weights in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
-            total = sums.setdefault(piece, [0, 0.0])
-            total[0] += seen
-            total[1] = total[1] + seen * np.frombuffer(weights, np.float32).astype(np.float64)
-    rows = [(piece, n, (total / n).astype(np.float32).tobytes()) for piece, (n, total) in sums.items()]
-    columns = list(zip(*rows, strict=True)) or [[]] * 3
-    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, (pa.int32(), pa.int64(), pa.binary()), strict=True)],
-                                     names=["piece", "seen", "weights"])
+        if not len(batch):
+            continue
+        changes = _changes(batch.column(1))
+        seen = changes["seen"]
+        held.append((batch.column(0).to_numpy(), seen, changes["vectors"] * seen[:, :1], changes["fork"] * seen[:, 1:]))
+        rows += len(batch)
+        if rows > most:
+            held = [summed()]
+            rows = len(held[0][0])
+            most = 2 * rows + (1 << 16)
+    if held:
+        numbers, seen, vectors, forks = summed()
+        changes = np.zeros(len(numbers), CHANGE)
+        changes["seen"] = seen
+        changes["vectors"], changes["fork"] = (x / np.maximum(seen[:, i : i + 1], 1e-30) for i, x in enumerate((vectors, forks)))
+        yield from _change_rows(numbers, changes)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """The network's weights, trained on a table of texts."""
-    shared, kind = texts.sparkSession.sparkContext.broadcast(vocabulary), "piece int, seen long, weights binary"
-    pieces = texts.mapInArrow(_train(shared), kind).repartition(PIECES, "piece").mapInArrow(_average, kind).collect()
-    if not pieces:
-        return Network(vocabulary).weights
-    return np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(pieces, key=lambda r: r.piece)])
+def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
+    """The network, trained on a table of texts."""
+    shared, kind = texts.sparkSession.sparkContext.broadcast(vocabulary), "number int, change binary"
+    network = Network(vocabulary)
+    for batch in texts.mapInArrow(_train(shared), kind).repartition("number").mapInArrow(_average, kind).toArrow().to_batches():
+        numbers, changes = batch.column(0).to_numpy(), _changes(batch.column(1))
+        network.vectors[numbers] += changes["vectors"]
+        forks = numbers < len(network.forks)
+        network.forks[numbers[forks]] += changes["fork"][forks]
+    return network
 
 
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = shared.value
-        network = Network(vocabulary, weights)
+        network = shared.value
+        vocabulary = network.vocabulary
         for batch in batches:
             counts, logs = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for rows, words in word_blocks(batch.column(1)):
                 numbers, at = vocabulary.numbers(words)
-                own = numbers[at]
-                each = network.logs(numbers, at, vocabulary.classes[own]) + vocabulary.shares[own]
+                each = network.logs(numbers)[at] + vocabulary.shares[numbers[at]]
                 counts[rows] = np.diff(words.bounds)
                 logs[rows] = np.diff(np.concatenate([[0], np.cumsum(each)])[words.bounds])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(logs)], names=["doc_id", "n_words", "log_likelihood"])
@@ -212,8 +337,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns are ignored.
     """
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
-    vocabulary = learn_vocabulary(texts)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(texts, vocabulary)))
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, learn_vocabulary(texts)))
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     return rows.mapInArrow(_score(shared), "doc_id long, n_words long, log_likelihood double").withColumn(
         "mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

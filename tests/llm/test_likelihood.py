@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from sparkforum.llm.likelihood import Network, learn_vocabulary, score_texts, train
-from sparkforum.llm.words import word_blocks
+from sparkforum.llm.words import find_words, word_blocks
 from sparkforum.sources.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
 
@@ -16,27 +16,41 @@ def test_learns_from_neighbours(spark, small_dir):
     texts = docs.where("doc_id % 5 != 0").select("text").repartition(6)
     vocabulary = learn_vocabulary(texts)
     new = pa.array([r.text for r in docs.where("doc_id % 5 = 0").limit(500).collect()])
-    plain, trained = Network(vocabulary), Network(vocabulary, train(texts, vocabulary))
+    plain, trained = Network(vocabulary), train(texts, vocabulary)
     means = []
     for network in (plain, trained):
         logs = []
         for _, words in word_blocks(new):
             numbers, at = vocabulary.numbers(words)
-            logs.append(network.logs(numbers, at, vocabulary.classes[numbers[at]]))
+            logs.append(network.logs(numbers)[at])
         means.append(np.concatenate(logs).mean())
     print(means)
     assert means[1] > means[0] + 0.05
 
 
+def leaf_probabilities(network, before, after):
+    """The probability of each leaf between two words on either side."""
+    leaves = range(len(network.vocabulary.words) + 1)
+    return np.exp([network.logs(np.array([*before, leaf, *after]))[2] for leaf in leaves])
+
+
 def test_probabilities_of_a_word_add_up_to_one(documents, spark):
     texts = documents([(i, "a b c d e f g h a b c a b a") for i in range(9)]).select("text")
-    vocabulary = learn_vocabulary(texts, size=5, classes=4)
-    network = Network(vocabulary, train(texts, vocabulary))
-    numbers, at = np.array([6, 6, 0, 3, 1, 6, 6]), np.array([3])
-    by_class = [np.exp(network.logs(numbers, at, np.array([c]))[0]) for c in range(4)]
-    others = 3  # f, g and h
-    sums = np.bincount(vocabulary.classes, np.exp(vocabulary.shares) * ([1] * 5 + [others]), 4)
-    assert abs(sum(by_class) - 1) < 1e-5 and np.allclose(sums[sums > 0], 1)
+    vocabulary = learn_vocabulary(texts, size=5)
+    for network in (Network(vocabulary), train(texts, vocabulary)):
+        assert abs(leaf_probabilities(network, (6, 0), (1, 6)).sum() - 1) < 1e-5
+    plain = leaf_probabilities(Network(vocabulary), (6, 0), (1, 6))
+    assert np.allclose(plain, np.array([4, 3, 2, 1, 1, 3]) / 14)
+
+
+def test_words_of_equal_frequency_depend_on_their_neighbours(documents):
+    # Each of c and d occurs as often as the other, but in one place only.
+    texts = documents([(i, "a a c a a " * 50 if i % 2 else "b b d b b " * 50) for i in range(2000)]).select("text").coalesce(2)
+    vocabulary = learn_vocabulary(texts)
+    network = train(texts, vocabulary)
+    word = {w: int(vocabulary.numbers(find_words(np.frombuffer(w.encode(), np.uint8), np.array([0, 1])))[0][2]) for w in "abcd"}
+    near_a, near_b = (leaf_probabilities(network, (word[x],) * 2, (word[x],) * 2) for x in "ab")
+    assert near_a[word["c"]] > 5 * near_a[word["d"]] and near_b[word["d"]] > 5 * near_b[word["c"]]
 
 
 def test_odd_rows(documents):
