@@ -8,6 +8,11 @@ The words are the leaves of a binary Huffman tree. At each fork on the way to a
 word the network predicts the side from the neighbours, so the probability of
 every word depends on them, and those of all leaves add up to 1.
 
+Every word that occurs often enough to learn from has a leaf, however many these
+are. The rarer ones share a leaf with those that begin with the same three
+bytes, and the rest of the word is spelled: each byte has its probability after
+the two before it, counted over the rare words of all documents.
+
 Every task trains the network on its own documents, from the same start, and
 hands on what it changed. The model is the mean of these changes, each weighted
 by the squared gradients behind it.
@@ -25,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sparkforum.llm.words import Words, word_blocks
 from sparkforum.sources.tables import read_table
 
-VOCABULARY, WIDTH = 4096, 16
+#: How often a word must occur to have a leaf of its own.
+LEAST = 32
+WIDTH = 16
 #: Where the neighbours stand, counted from two words before the masked one.
 PLACES = (0, 1, 3, 4)
 #: One run of words in so many is masked in training; the most words in a run, which is one step.
@@ -34,16 +41,31 @@ RATE = 0.1
 #: What a task changed of a word's vectors and of the fork of the same number.
 CHANGE = np.dtype([("seen", "f4", 2), ("vectors", "f2", len(PLACES) * WIDTH), ("fork", "f2", WIDTH + 1)])
 
+#: A byte of a word as a letter from 1 to 256, with A-Z as a-z; 0 is what lies before and after the word.
+LETTERS = 257
+_LETTER = np.arange(1, LETTERS)
+_LETTER[65:91] = _LETTER[97:123]
+
+
+def three_letters(words: Words, which: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+    """Three letters of some words, up to place ``last``, as a number."""
+    result = np.zeros(len(which), np.int64)
+    for place in (last - 2, last - 1, last):
+        at = words.starts[which] + place
+        inside = (at >= words.starts[which]) & (at < words.ends[which])
+        result = result * LETTERS + np.where(inside, _LETTER[words.data[np.where(inside, at, 0)]], 0)
+    return result
+
 
 class Vocabulary(NamedTuple):
     """Known words by ascending hash, with their rank by frequency, which is
-    their number. Number ``len(words)`` is any other word, and the next one the
-    edge of a text. All other fields go by number."""
+    their number. Beginnings of rare words are among them, with their three
+    letters for a hash: below ``LETTERS**3``, where hashes of words do not fall
+    but for one in 10^12. Number ``len(words)`` is any other word, and the next
+    one the edge of a text. All other fields go by number."""
 
     words: np.ndarray
     ranks: np.ndarray
-    #: The log of a word's share of its leaf.
-    shares: np.ndarray
     #: The way to each leaf: its length, and its turns from the highest bit on.
     lengths: np.ndarray
     codes: np.ndarray
@@ -52,32 +74,74 @@ class Vocabulary(NamedTuple):
     #: The log odds of the right side at each fork.
     odds: np.ndarray
 
-    def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words' numbers with two edges around each text, and the place of each word."""
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of known hashes, and ``len(words)`` for others."""
+        n = len(self.words)
+        if not n:
+            return np.zeros(len(hashes), np.int32)
+        found = np.minimum(np.searchsorted(self.words, hashes), n - 1)
+        return np.where(self.words[found] == hashes, self.ranks[found], np.int32(n))
+
+    def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' numbers with two edges around each text, the place of
+        each word, and which words are rare."""
         n, texts = len(self.words), len(words.bounds) - 1
         at = np.arange(len(words.hashes)) + 2 + 2 * np.repeat(np.arange(texts), np.diff(words.bounds))
-        found = np.minimum(np.searchsorted(self.words, words.hashes), max(n - 1, 0))
-        known = self.words[found] == words.hashes if n else np.zeros(len(found), bool)
+        own = self._find(words.hashes)
+        rare = np.flatnonzero(own == n)
+        own[rare] = self._find(three_letters(words, rare, 2).astype(np.uint64))
         numbers = np.full(len(words.hashes) + 2 * texts + 2, n + 1, np.int32)
-        numbers[at] = np.where(known, self.ranks[found], n) if n else n
-        return numbers, at
+        numbers[at] = own
+        return numbers, at, rare
+
+
+def spelled(words: Words, rare: np.ndarray, begin: np.ndarray | int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """What is left to spell of rare words from place ``begin`` on, up to the
+    end mark: for each letter which word it belongs to, and it with the two before."""
+    lengths = np.maximum(words.ends[rare] - words.starts[rare] + 1 - begin, 0)
+    own = np.repeat(np.arange(len(rare)), lengths)
+    first = np.cumsum(lengths) - lengths - begin
+    return own, three_letters(words, rare[own], np.arange(len(own)) - first[own])
+
+
+class Spelling:
+    """How often each letter follows two others in rare words."""
+
+    def __init__(self, letters: np.ndarray, counts: np.ndarray):
+        order = np.argsort(letters)
+        # The number past all others has no count, so every search ends at one.
+        self.letters, self.counts = np.append(letters[order], LETTERS**3), np.append(counts[order], 0)
+        self.pairs = np.bincount(letters // LETTERS, counts, LETTERS**2)
+        self.last_pairs = np.bincount(letters % LETTERS**2, counts, LETTERS**2)
+        self.singles = self.last_pairs.reshape(LETTERS, LETTERS).sum(axis=1)
+
+    def logs(self, letters: np.ndarray) -> np.ndarray:
+        """The log probability of the last of three letters after the others.
+        Few counts are filled up with those after one letter, and these evenly."""
+        short = letters % LETTERS**2
+        after_one = (self.last_pairs[short] + 1 / LETTERS) / (self.singles[short // LETTERS] + 1)
+        found = np.searchsorted(self.letters, letters)
+        counts = np.where(self.letters[found] == letters, self.counts[found], 0)
+        return np.log((counts + after_one) / (self.pairs[letters // LETTERS] + 1))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, summed up in the task as far as memory allows."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    """How often each word occurs, summed up in the task as far as memory
+    allows, and its first three letters."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def summed() -> tuple[np.ndarray, np.ndarray]:
-        words, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-        found, back = np.unique(words, return_inverse=True)
-        return found, np.bincount(back, counts, len(found)).astype(np.int64)
+    def summed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, counts, letters = (np.concatenate(x) for x in zip(*held, strict=True))
+        found, first, back = np.unique(words, return_index=True, return_inverse=True)
+        return found, np.bincount(back, counts, len(found)).astype(np.int64), letters[first]
 
-    def rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+    def rows(words: np.ndarray, counts: np.ndarray, letters: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts), pa.array(letters)], names=["word", "n", "letters"])
 
     for batch in batches:
         for _, words in word_blocks(batch.column(0)):
-            held.append(np.unique(words.hashes, return_counts=True))
+            found, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
+            held.append((found, counts, three_letters(words, first, 2)))
         if len(held) > 16:
             held = [summed()]
             if len(held[0][0]) > 1 << 22:
@@ -105,18 +169,15 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return np.sort(np.array(depths[:n]))
 
 
-def build_vocabulary(words: np.ndarray, counts: np.ndarray, others: int = 1, kinds: int = 1) -> Vocabulary:
-    """The tree over words and one leaf for all ``others``, which are of so many kinds."""
+def build_vocabulary(words: np.ndarray, counts: np.ndarray) -> Vocabulary:
+    """The tree over words and one leaf for all others."""
     order = np.lexsort([words, -counts])
-    leaves = np.append(counts[order], max(others, 1))
-    # The last leaf may be a frequent one; the code only needs the lengths to ascend.
-    lengths = code_lengths(np.sort(leaves)[::-1])
+    leaves = np.append(counts[order], 1)
+    lengths = code_lengths(leaves)
     depth = int(lengths[-1])
     sizes = np.int64(1) << (depth - lengths)
     codes = np.cumsum(sizes) - sizes
-    by_count = np.argsort(-leaves, kind="stable")
-    sums, shifts, odds = np.concatenate([[0], np.cumsum(leaves[by_count])]), [], []
-    forks = 0
+    sums, shifts, odds, forks = np.concatenate([[0], np.cumsum(leaves)]), [], [np.zeros(0)], 0
     for d in range(depth):
         # Shorter codes come first, so the forks of a depth are the last of its nodes.
         first = int(codes[np.searchsorted(lengths, d, "right")]) >> (depth - d)
@@ -126,26 +187,19 @@ def build_vocabulary(words: np.ndarray, counts: np.ndarray, others: int = 1, kin
         odds.append(np.log((high - middle) / (middle - low)))
         shifts.append(forks - first)
         forks += len(begin)
-    place = np.empty(len(leaves), np.int64)
-    place[by_count] = np.arange(len(leaves))
     ascending = np.argsort(words[order])
-    shares = np.zeros(len(leaves))
-    shares[-1] = -np.log(max(kinds, 1))
-    return Vocabulary(words[order][ascending], ascending.astype(np.int32), shares, lengths[place], codes[place], shifts,
-                      np.concatenate([*odds, np.zeros(0)]))
+    return Vocabulary(words[order][ascending], ascending.astype(np.int32), lengths, codes, shifts, np.concatenate(odds))
 
 
-def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """Count all words of a table of texts; keep the most common ones."""
-    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.agg(F.count("*").alias("words"), F.sum("n").alias("n"))
-    best = counts.orderBy(F.desc("n"), "word").limit(size)
-    # One job: the totals ride along with the best words.
-    rows = best.unionByName(total.select(F.lit(None).cast("long").alias("word"), "n", "words"), allowMissingColumns=True).collect()
-    distinct, n_all = next((r.words, r.n or 0) for r in rows if r.words is not None)
-    top = [(r.word, r.n) for r in rows if r.words is None]
-    words, n = np.array(top, np.int64).reshape(-1, 2).T
-    return build_vocabulary(words.copy().view(np.uint64), n, n_all - int(n.sum()), distinct - len(top))
+def learn_vocabulary(texts: DataFrame, least: int = LEAST) -> Vocabulary:
+    """Count all words of a table of texts. Those that occur ``least`` times or
+    more are kept, and of the others how they begin."""
+    counts = texts.mapInArrow(_word_counts, "word long, n long, letters long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.min("letters").alias("letters"))
+    leaves = counts.select(F.when(F.col("n") >= least, F.col("word")).otherwise(F.col("letters")).alias("word"), "n").groupBy(
+        "word").agg(F.sum("n").alias("n")).toArrow()
+    words, n = (c.to_numpy() for c in leaves.columns)
+    return build_vocabulary(words.view(np.uint64), n)
 
 
 class Network:
@@ -248,7 +302,7 @@ def _train(shared):
         steps = seen = 0
         for batch in batches:
             for _, words in word_blocks(batch.column(0)):
-                numbers, _ = shared.value.numbers(words)
+                numbers, _, _ = shared.value.numbers(words)
                 at, end = 2, len(numbers) - 2
                 while at < end:
                     # Short steps first, so that a small corpus has some too.
@@ -312,15 +366,36 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     return network
 
 
+def _spelled_counts(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words in word_blocks(batch.column(0)):
+                _, _, rare = shared.value.numbers(words)
+                letters, counts = np.unique(spelled(words, rare)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(letters), pa.array(counts)], names=["letters", "n"])
+
+    return run
+
+
+def learn_spelling(texts: DataFrame, vocabulary: Vocabulary) -> Spelling:
+    """Count the letters of all rare words of a table of texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = texts.mapInArrow(_spelled_counts(shared), "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n"))
+    return Spelling(*(c.to_numpy() for c in counts.toArrow().columns))
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = shared.value
+        network, spelling = shared.value
         vocabulary = network.vocabulary
         for batch in batches:
             counts, logs = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for rows, words in word_blocks(batch.column(1)):
-                numbers, at = vocabulary.numbers(words)
-                each = network.logs(numbers)[at] + vocabulary.shares[numbers[at]]
+                numbers, at, rare = vocabulary.numbers(words)
+                each = network.logs(numbers)[at]
+                # A word whose beginning is unknown too is spelled from its first letter.
+                own, letters = spelled(words, rare, np.where(numbers[at[rare]] < len(vocabulary.words), 3, 0))
+                each[rare] += np.bincount(own, spelling.logs(letters), len(rare))
                 counts[rows] = np.diff(words.bounds)
                 logs[rows] = np.diff(np.concatenate([[0], np.cumsum(each)])[words.bounds])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(logs)], names=["doc_id", "n_words", "log_likelihood"])
@@ -337,7 +412,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     columns are ignored.
     """
     texts = docs.select(F.col(f"`{text_col}`").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts, learn_vocabulary(texts)))
+    vocabulary = learn_vocabulary(texts)
+    shared = docs.sparkSession.sparkContext.broadcast((train(texts, vocabulary), learn_spelling(texts, vocabulary)))
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     return rows.mapInArrow(_score(shared), "doc_id long, n_words long, log_likelihood double").withColumn(
         "mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

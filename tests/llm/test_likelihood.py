@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from sparkforum.llm.likelihood import Network, learn_vocabulary, score_texts, train
+from sparkforum.llm.likelihood import LETTERS, Network, Spelling, learn_vocabulary, score_texts, train
 from sparkforum.llm.words import find_words, word_blocks
 from sparkforum.sources.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
@@ -21,7 +21,7 @@ def test_learns_from_neighbours(spark, small_dir):
     for network in (plain, trained):
         logs = []
         for _, words in word_blocks(new):
-            numbers, at = vocabulary.numbers(words)
+            numbers, at, _ = vocabulary.numbers(words)
             logs.append(network.logs(numbers)[at])
         means.append(np.concatenate(logs).mean())
     print(means)
@@ -36,11 +36,32 @@ def leaf_probabilities(network, before, after):
 
 def test_probabilities_of_a_word_add_up_to_one(documents, spark):
     texts = documents([(i, "a b c d e f g h a b c a b a") for i in range(9)]).select("text")
-    vocabulary = learn_vocabulary(texts, size=5)
+    vocabulary = learn_vocabulary(texts, least=10)
+    edge = len(vocabulary.words) + 1
     for network in (Network(vocabulary), train(texts, vocabulary)):
-        assert abs(leaf_probabilities(network, (6, 0), (1, 6)).sum() - 1) < 1e-5
-    plain = leaf_probabilities(Network(vocabulary), (6, 0), (1, 6))
-    assert np.allclose(plain, np.array([4, 3, 2, 1, 1, 3]) / 14)
+        assert abs(leaf_probabilities(network, (edge, 0), (1, edge)).sum() - 1) < 1e-5
+    # a, b, c, the beginnings of the five others, and one leaf for unknown words.
+    plain = leaf_probabilities(Network(vocabulary), (edge, 0), (1, edge))
+    assert np.allclose(plain, np.array([36, 27, 18, 9, 9, 9, 9, 9, 1]) / 127)
+
+
+def test_letters_after_two_others_add_up_to_one():
+    spelling = Spelling(np.array([5, 6, LETTERS + 6, 7 * LETTERS**2 + 5]), np.array([3, 1, 2, 4]))
+    for before in (0, 1, 7 * LETTERS, 9 * LETTERS + 9):
+        assert abs(np.exp(spelling.logs(before * LETTERS + np.arange(LETTERS))).sum() - 1) < 1e-9
+
+
+def test_vocabulary_has_no_largest_size(documents):
+    texts = documents([(i, " ".join(f"w{x}" for x in range(9000))) for i in range(40)]).select("text")
+    assert len(learn_vocabulary(texts).words) == 9000
+
+
+def test_frequent_words_score_above_rare_ones(documents):
+    # 6000 words are more common than "fairly"; "qzxjkv" occurs once.
+    common = " ".join(f"w{x}" for x in range(6000))
+    docs = documents([*((i, common) for i in range(60)), *((100 + i, "fairly") for i in range(50)), (200, "qzxjkv")])
+    scores = {r.doc_id: r.log_likelihood for r in score_texts(docs).collect()}
+    assert scores[100] > scores[200] + 3
 
 
 def test_words_of_equal_frequency_depend_on_their_neighbours(documents):
