@@ -3,9 +3,10 @@
 Texts are hashed into a fixed number of buckets, and each bucket is summed up
 as a vector of its bytes, words and rows. The buckets are packed on the
 driver, heaviest first, each where the dot product of its vector with what
-the shard has left is highest. Equal texts share a bucket and so a shard. Only
-a bucket that weighs too much for that, such as one with a text that much of
-the corpus repeats, is packed in parts.
+the shard has left is highest. Equal texts share a bucket and so a shard. A
+text whose copies weigh much is packed by itself, and a bucket that still
+weighs much in smaller buckets. Only the copies of a text that no shard could
+hold are dealt out to several.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
 BUCKETS, PARTS = 2048, 32
-#: The share of a shard up to which a bucket stays in one piece.
+#: The share of a shard up to which a bucket stays in one piece, and a text in its bucket.
 WHOLE = 1 / 32
 #: What bytes, words and rows count for in the dot product. Shards take as long
 #: to read as they have bytes.
@@ -36,21 +37,32 @@ def pack(vectors: np.ndarray, shards: int, weights: tuple[float, ...] = WEIGHTS)
 
 
 def _placed(cells: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each cell (bucket, part, bytes, words, rows)."""
+    """The shard of each cell (cell, part, bytes, words, rows). Cells below 0
+    are texts, in parts; the others are small buckets."""
     sizes = cells[:, 2:].astype(float)
     shares = sizes * shards / np.maximum(sizes.sum(axis=0), 1)
-    buckets, back = np.unique(cells[:, 0], return_inverse=True)
-    whole = np.zeros((len(buckets), 3))
+    text = cells[:, 0] < 0
+    groups, back = np.unique(np.where(text, cells[:, 0], cells[:, 0] % BUCKETS), return_inverse=True)
+    whole = np.zeros((len(groups), 3))
     np.add.at(whole, back, shares)
-    # An over-full bucket's cells are items of their own.
-    split = whole.max(axis=1) > WHOLE
-    item = np.where(split[back], len(buckets) + np.arange(len(cells)), back)
-    items, item = np.unique(item, return_inverse=True)
+    # An over-full group's cells are items of their own.
+    split = whole.max(axis=1)[back] > np.where(text, 1, WHOLE)
+    items, item = np.unique(np.where(split, len(groups) + np.arange(len(cells)), back), return_inverse=True)
     vectors = np.zeros((len(items), 3))
     np.add.at(vectors, item, shares)
     return pack(vectors, shards)[item]
 
 
+def _heavy_texts(rows: DataFrame, shards: int) -> DataFrame:
+    """The hashes of texts whose copies weigh more than ``WHOLE``, numbered
+    from -1 down. There are at most ``3 * shards / WHOLE``."""
+    sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("rows")]
+    totals = rows.agg(*sums).first()
+    heavy = F.greatest(*(F.col(c) * shards / max(totals[c] or 0, 1) for c in ("size", "words", "rows"))) > WHOLE
+    hashes = rows.groupBy("hash").agg(*sums).where(heavy).select("hash").collect()
+    return rows.sparkSession.createDataFrame([(r.hash, -1 - i) for i, r in enumerate(hashes)], "hash long, heavy int")
+
+
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row a shard and a gapless place in it.
 
@@ -66,10 +78,14 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     # Kept once: the parts are dealt by row number, which a later run could deal otherwise.
     (docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                  F.crc32(text.cast("binary")).alias("text_crc32"), count_words(text).alias("words"),
-                 F.pmod(F.xxhash64(text), F.lit(BUCKETS)).cast("int").alias("bucket"),
+                 F.xxhash64(text).alias("hash"),
                  F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int").alias("part")).write.parquet(path))
     rows = spark.read.parquet(path)
-    sums = rows.groupBy("bucket", "part").agg(F.sum("size"), F.sum("words"), F.count("*")).orderBy("bucket", "part")
+    rows = rows.join(F.broadcast(_heavy_texts(rows, shards)), "hash", "left").select(
+        "doc_id", "size", "text_crc32", "words",
+        F.coalesce("heavy", F.pmod("hash", F.lit(BUCKETS * PARTS)).cast("int")).alias("cell"),
+        F.when(F.col("heavy").isNull(), 0).otherwise(F.col("part")).alias("part"))
+    sums = rows.groupBy("cell", "part").agg(F.sum("size"), F.sum("words"), F.count("*")).orderBy("cell", "part")
     cells = np.array([tuple(r) for r in sums.collect()], np.int64).reshape(-1, 5)
     shard = _placed(cells, shards)
     # Where a cell's rows begin in its shard.
@@ -79,9 +95,9 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     begin = np.empty(len(cells), np.int64)
     begin[order] = before - before[first]
     places = spark.createDataFrame(np.column_stack([cells[:, :2], shard, begin]).tolist(),
-                                   "bucket int, part int, shard int, begin long")
-    number = F.row_number().over(Window.partitionBy("bucket", "part").orderBy("doc_id", "text_crc32")) - 1
-    return (rows.withColumn("number", number).join(places, ["bucket", "part"])
+                                   "cell int, part int, shard int, begin long")
+    number = F.row_number().over(Window.partitionBy("cell", "part").orderBy("doc_id", "text_crc32")) - 1
+    return (rows.withColumn("number", number).join(places, ["cell", "part"])
             .select("doc_id", "size", "text_crc32", "shard", (F.col("begin") + F.col("number")).alias("slot")))
 
 

@@ -55,6 +55,16 @@ def test_equal_texts_stay_together(documents):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_copies_that_fit_a_shard_stay_together(documents):
+    # Each of the first texts fills an eighth of a shard with 20 copies, and one document half of one.
+    groups = [(i, f"{i} " + "copy " * 24) for i in range(5)] * 20
+    pairs = [(10 + i, f"text {i} {'y' * 90}") for i in range(1500)] * 2
+    shards = defaultdict(set)
+    for r in shard_documents(documents([*groups, *pairs, (5, "z" * 9000)]), 16).collect():
+        shards[r.doc_id].add(r.shard)
+    assert len(shards) == 1506 and all(len(s) == 1 for s in shards.values())
+
+
 def test_share_out():
     assert share_out(100, [5, 2, 1], [300, 300, 300]) == [62.5, 25, 12.5]
     assert share_out(100, [5, 2, 1], [30, 300, 300]) == pytest.approx([30, 70 * 2 / 3, 70 / 3])
