@@ -13,8 +13,8 @@ are. The rarer ones share a leaf with those that begin with the same three
 bytes, and the rest of the word is spelled: each byte has its probability after
 the two before it, counted over the rare words of all documents.
 
-Every task trains the network on its own documents, from the same start, and
-hands on what it changed. The model is the mean of these changes, each weighted
+Every task trains the network on its own documents, from the same start, with
+every word masked once, and hands on what it changed. The model is the mean of these changes, each weighted
 by the squared gradients behind it.
 """
 
@@ -35,8 +35,8 @@ LEAST = 32
 WIDTH = 16
 #: Where the neighbours stand, counted from two words before the masked one.
 PLACES = (0, 1, 3, 4)
-#: One run of words in so many is masked in training; the most words in a run, which is one step.
-MASKED, BATCH = 8, 8192
+#: The most words in one step of training.
+BATCH = 8192
 RATE = 0.1
 #: What a task changed of a word's vectors and of the fork of the same number.
 CHANGE = np.dtype([("seen", "f4", 2), ("vectors", "f2", len(PLACES) * WIDTH), ("fork", "f2", WIDTH + 1)])
@@ -299,7 +299,7 @@ def _changes(column: pa.Array) -> np.ndarray:
 def _train(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(shared.value)
-        steps = seen = 0
+        seen = 0
         for batch in batches:
             for _, words in word_blocks(batch.column(0)):
                 numbers, _, _ = shared.value.numbers(words)
@@ -307,9 +307,8 @@ def _train(shared):
                 while at < end:
                     # Short steps first, so that a small corpus has some too.
                     to = min(at + min(BATCH, 256 + seen // 8), end)
-                    if steps % MASKED == 0:
-                        network.step(numbers[at - 2 : to + 2])
-                    steps, seen, at = steps + 1, seen + to - at, to
+                    network.step(numbers[at - 2 : to + 2])
+                    seen, at = seen + to - at, to
         start = Network(shared.value)
         seen = np.zeros((len(network.vectors), 2), np.float32)
         seen[:, 0] = network.seen[0]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 
-from sparkforum.llm.likelihood import LETTERS, Network, Spelling, learn_vocabulary, score_texts, train
+from sparkforum.llm.likelihood import LETTERS, Network, Spelling, _train, learn_vocabulary, score_texts, train
 from sparkforum.llm.words import find_words, word_blocks
 from sparkforum.sources.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
@@ -56,6 +58,17 @@ def test_vocabulary_has_no_largest_size(documents):
     assert len(learn_vocabulary(texts).words) == 9000
 
 
+def test_training_masks_every_word_once(documents, monkeypatch):
+    texts = [" ".join(f"w{(i * x) % 97}" for x in range(300)) for i in range(1, 20)]
+    vocabulary = learn_vocabulary(documents(list(enumerate(texts))).select("text"), least=1)
+    masked = []
+    monkeypatch.setattr(Network, "step", lambda self, numbers: masked.extend(numbers[2:-2].tolist()))
+    list(_train(SimpleNamespace(value=vocabulary))([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]))
+    (_, words), = word_blocks(pa.array(texts))
+    numbers, at, _ = vocabulary.numbers(words)
+    assert [n for n in masked if n <= len(vocabulary.words)] == numbers[at].tolist()
+
+
 def test_frequent_words_score_above_rare_ones(documents):
     # 6000 words are more common than "fairly"; "qzxjkv" occurs once.
     common = " ".join(f"w{x}" for x in range(6000))
