@@ -1,8 +1,9 @@
 """Find passages of benchmark items in documents.
 
 A document is contaminated by an item when some window of as many words as
-the item is similar enough to it. Every window is held against the items of
-its length in three steps:
+the item is similar enough to it. A document with fewer words than the item is
+one window. Every window is held against the items of its length, or longer
+ones if it is a whole document, in three steps:
 
 1. A similar window consists mostly of the item's shingles, so windows with
    too few shingles of any item of that length are out. This loses none.
@@ -103,11 +104,13 @@ def _matches(words: np.ndarray, seen: np.ndarray, groups: dict[int, Items], widt
     best: dict[int, tuple[float, int, int]] = {}
     full = shingle_hashes(words, width)
     for n, items in groups.items():
-        if n > len(words):
-            continue
         # Items shorter than a shingle are one shingle of their own width.
         shingles = full if n >= width else shingle_hashes(words, n)
         size = max(n - width, 0) + 1
+        # A document shorter than the item is one window, if it is long enough to be similar.
+        if 100 * len(shingles) < percent * size:
+            continue
+        span = min(size, len(shingles))
         places = seen if n >= width else np.arange(len(shingles))
         places = places[_in(shingles[places], items.known)]
         if 100 * len(places) < percent * size:
@@ -115,12 +118,12 @@ def _matches(words: np.ndarray, seen: np.ndarray, groups: dict[int, Items], widt
         hits = np.zeros(len(shingles) + 1, np.int64)
         hits[places + 1] = 1
         hits = np.cumsum(hits)
-        for at in np.flatnonzero(100 * (hits[size:] - hits[:-size]) >= percent * size).tolist():
-            window = shingles[at : at + size]
+        for at in np.flatnonzero(100 * (hits[span:] - hits[:-span]) >= percent * size).tolist():
+            window = shingles[at : at + span]
             for i in items.near(window).tolist():
                 score = similarity(window, items.shingles[i])
                 if 100 * score >= percent - 1e-9 and score > best.get(items.ids[i], (0.0,))[0]:
-                    best[items.ids[i]] = score, at, n
+                    best[items.ids[i]] = score, at, min(n, len(words))
     return ((item, *found) for item, found in best.items())
 
 

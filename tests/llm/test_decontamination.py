@@ -30,7 +30,7 @@ def leaks(docs, items):
             own = shingles(want)
             if len(want) >= 5 and not own.keys() & shingles(ws).keys():
                 continue
-            for i in range(len(ws) - len(want) + 1 if want else 0):
+            for i in range(max(len(ws) - len(want), 0) + 1 if want and ws else 0):
                 window = shingles(ws[i : i + len(want)])
                 score = (window & own).total() / (window | own).total()
                 if score >= 0.8:
@@ -57,6 +57,16 @@ def test_edited_passages(spark, documents):
     assert find_leaks(documents([]), table).count() == 0
 
 
+def test_documents_shorter_than_the_item(spark, documents):
+    item = [f"w{i}" for i in range(30)]
+    # 25, 21 and 20 of the item's 26 shingles: 0.8 of them are 20.8.
+    docs = [(0, " ".join(item[:-1])), (1, " ".join(item[3:-2])), (2, " ".join(item[:-6])), (3, "w0 w1 w2")]
+    table = spark.createDataFrame([(7, " ".join(item)), (8, "w0 w1 w2 w3")], "id long, text string")
+    got = {(r.doc_id, r.item_id): (round(r.similarity, 9), r.first_word, r.n_words) for r in find_leaks(documents(docs), table).collect()}
+    assert got == {(0, 7): (round(25 / 26, 9), 0, 29), (0, 8): (1, 0, 4), (1, 7): (round(21 / 26, 9), 0, 25), (2, 8): (1, 0, 4)}
+    assert {k: round(v, 9) for k, v in leaks(docs, [(7, " ".join(item)), (8, "w0 w1 w2 w3")]).items()} == {k: v[0] for k, v in got.items()}
+
+
 def test_leaks_of_documents(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").where("doc_id < 200")
     items = read_table(spark, small_dir, "benchmark").select("item_id", "text")
