@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from sparkforum.llm.words import Words, distinct, mix, word_blocks
 from sparkforum.session import scratch_path
@@ -81,7 +82,7 @@ def _features(column: pa.Array, telling: np.ndarray) -> Iterator[np.ndarray]:
     """Style and presence of the telling words (ascending hashes) for each text."""
     slots = np.full(1 << 16, -1, np.int64)
     slots[(telling >> np.uint64(48)).astype(np.int64)] = np.arange(len(telling))
-    for _, words in word_blocks(column, marks=False):
+    for _, words in word_blocks(column, marks=False, size=1 << 20):
         owner = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         present = np.zeros((len(words.bounds) - 1, len(telling)))
         for hashes in (words.hashes, _stems(words)) if len(telling) else ():
@@ -160,7 +161,7 @@ def _evidence(shared, text: str, keep: list[str]):
             column = batch.column(text)
             logits = [x @ weights if len(weights) > 1 else np.zeros(len(x)) for x in _features(column, telling)]
             logits = np.clip(np.concatenate(logits), -20, 20) if logits else np.empty(0)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(logits)], names=[*keep, "__evidence"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(logits)], names=[*keep, "evidence"])
 
     return run
 
@@ -173,7 +174,7 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep:
     ``evidence`` (log odds by the text alone), ``site_rate`` (the share of good
     documents expected of the row's path, from its other documents), ``quality``
     (the probability that the row is good) and ``accepted`` (whether that is at
-    least one half). Rows without a host or path share an unnamed
+    least one half). A row alone on its host gets the rate of all rows. Rows without a host or path share an unnamed
     one. Texts that are null count as empty. A label that is null, or whose id is
     missing in ``docs``, is left out; of several for one id, any bad one counts.
     Without labels every row is accepted.
@@ -187,33 +188,40 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep:
         "text", "good").write.parquet(f"{scratch}/labelled")
     shared = spark.sparkContext.broadcast(train(spark.read.parquet(f"{scratch}/labelled")))
 
-    rows = docs.withColumns({"__host": F.coalesce(host, F.lit("")), "__path": F.coalesce(path, F.lit(""))})
-    kept = [*keep, "__host", "__path"]
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    (rows.select(*(f"`{c}`" for c in dict.fromkeys([*kept, text_col]))).mapInArrow(
-        _evidence(shared, text_col, kept), ", ".join(f"`{c}` {kinds[c]}" for c in kept) + ", __evidence double")
-     .write.parquet(f"{scratch}/rows"))
-    rows = spark.read.parquet(f"{scratch}/rows").withColumn("__p", 1 / (1 + F.exp(-F.col("__evidence"))))
+    # The caller's columns are numbered, so that their names can't clash with those used here.
+    numbered = {c: f"c{i}" for i, c in enumerate(dict.fromkeys([*keep, text_col]))}
+    rows = docs.select(*(F.col(f"`{c}`").alias(i) for c, i in numbered.items()),
+                       F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
+    kept = [*(numbered[c] for c in keep), "host", "path"]
+    schema = StructType([rows.schema[c] for c in kept]).add("evidence", "double")
+    rows.mapInArrow(_evidence(shared, numbered[text_col], kept), schema).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows").withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
 
     # Sums for each path, then host; the spread of true rates sets how far to shrink.
-    rows.groupBy("__host", "__path").agg(F.count("*").alias("n"), F.sum("__p").alias("s")).write.parquet(f"{scratch}/paths")
+    rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("s")).write.parquet(f"{scratch}/paths")
     paths = spark.read.parquet(f"{scratch}/paths")
-    hosts = paths.groupBy("__host").agg(F.sum("n").alias("host_n"), F.sum("s").alias("host_s"))
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("s").alias("host_s"))
     n, s = (x or 0 for x in paths.agg(F.sum("n"), F.sum("s")).first())
     mean = min(max(s / n, 1e-3), 1 - 1e-3) if n else 0.5
     host_weight = _strength(hosts, F.col("host_n"), F.col("host_s"), F.lit(mean))
-    joined = paths.join(hosts, "__host").withColumn("host_rate", (F.col("host_s") + host_weight * mean) / (F.col("host_n") + host_weight))
-    path_weight = _strength(joined, F.col("n"), F.col("s"), F.col("host_rate"))
-    joined.select("__host", "__path", "n", "s", "host_rate").write.parquet(f"{scratch}/sites")
+    joined = paths.join(hosts, "host")
+    path_weight = _strength(joined, F.col("n"), F.col("s"), _shrunk(F.col("host_n"), F.col("host_s"), F.lit(mean), host_weight))
+    joined.write.parquet(f"{scratch}/sites")
 
-    rate = (F.greatest(F.col("s") - F.col("__p"), F.lit(0.0)) + path_weight * F.col("host_rate")) / (F.col("n") - 1 + path_weight)
+    # What a row says itself is taken out of the sums of its host and of its path.
+    others = lambda n, s: (F.col(n) - 1, F.greatest(F.col(s) - F.col("p"), F.lit(0.0)))
+    rate = _shrunk(*others("n", "s"), _shrunk(*others("host_n", "host_s"), F.lit(mean), host_weight), path_weight)
     odds = lambda p: F.log(p / (1 - p))
     site = F.least(F.greatest(rate, F.lit(1e-3)), F.lit(1 - 1e-3))
-    judged = rows.join(spark.read.parquet(f"{scratch}/sites"), ["__host", "__path"]).withColumn("__rate", site)
-    quality = 1 / (1 + F.exp(-(F.col("__evidence") + odds(F.col("__rate")) - odds(F.lit(mean)))))
-    verdict = F.struct(F.col("__host").alias("host"), F.col("__path").alias("path"), F.col("__evidence").alias("evidence"),
-                       F.col("__rate").alias("site_rate"), quality.alias("quality"), (quality >= 0.5).alias("accepted"))
-    return judged.select(*(f"`{c}`" for c in keep), verdict.alias("__verdict"))
+    judged = rows.join(spark.read.parquet(f"{scratch}/sites"), ["host", "path"]).withColumn("site_rate", site)
+    quality = 1 / (1 + F.exp(-(F.col("evidence") + odds(F.col("site_rate")) - odds(F.lit(mean)))))
+    verdict = F.struct("host", "path", "evidence", "site_rate", quality.alias("quality"), (quality >= 0.5).alias("accepted"))
+    return judged.select(*(F.col(numbered[c]).alias(c) for c in keep), verdict.alias("__verdict"))
+
+
+def _shrunk(n: Column, s: Column, prior: Column, weight: float) -> Column:
+    """The rate of a group of n documents, s of them good, drawn to its prior."""
+    return (s + weight * prior) / (n + weight)
 
 
 def _strength(groups: DataFrame, n: Column, s: Column, center: Column) -> float:
@@ -238,7 +246,9 @@ def judged_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> Dat
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are accepted."""
+    """The rows of ``docs`` that are accepted, with all their columns. Null and
+    empty texts are judged by their source and the style of an empty text;
+    repeated rows are judged each and stay or go together."""
     return judged_documents(docs, labels, docs.columns).where("__verdict.accepted").drop("__verdict")
 
 

@@ -39,9 +39,10 @@ _SEGMENTS = ("part int, segment int, dictionary_sha256 string, id_bytes int, doc
 
 
 def _encoded(column: pa.Array, definition: str, end_id: int, dtype) -> Iterator[np.ndarray]:
-    """Each text's ids with the end id."""
+    """Each text's ids with the end id, from small blocks of texts: every core
+    of a machine has such a process."""
     encoder = word_encoder(definition)
-    for _, words in word_blocks(column, fold=False):
+    for _, words in word_blocks(column, fold=False, size=1 << 19):
         numbers = encoder.number(words)
         ids = encoder.ids(numbers).astype(dtype)
         ends = np.concatenate([[0], np.cumsum(encoder.lengths(numbers))])[words.bounds]
