@@ -32,7 +32,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkforum.llm.components import connected_components
-from sparkforum.llm.words import distinct, mix, shingle_hashes, word_hashes
+from sparkforum.llm.words import distinct, mix, released, shingle_hashes, word_hashes
 from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
@@ -294,7 +294,7 @@ def _links(texts: DataFrame, profile: DataFrame, pairs: DataFrame, width: int, p
     path = scratch_path(texts.sparkSession, "candidates")
     kept(pairs, seconds.mapInArrow(_pick(_wanted(pairs)), "signature long, value binary"), _second_prefixes_meet).write.parquet(path)
     pairs = texts.sparkSession.read.schema("a long, b long").parquet(path)
-    return kept(pairs, texts.mapInArrow(_sets(width, _wanted(pairs)), "signature long, value binary"), _sets_are_similar(percent))
+    return kept(pairs, texts.mapInArrow(released(_sets(width, _wanted(pairs))), "signature long, value binary"), _sets_are_similar(percent))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
@@ -304,12 +304,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"),
                        row_key(id_col, text_col).alias("row_key"))
     texts, path = rows.select("text"), scratch_path(spark, "near_duplicates")
-    rows.mapInArrow(_profile(width, percent), _PROFILE).write.parquet(f"{path}/profile")
+    rows.mapInArrow(released(_profile(width, percent)), _PROFILE).write.parquet(f"{path}/profile")
     profile = spark.read.schema(_PROFILE).parquet(f"{path}/profile")
     levels = spark.sparkContext.broadcast(_token_levels(profile))
 
     salt = F.when(F.col("token") >= 1 << 57, F.col("signature").bitwiseAND(63))
-    (texts.mapInArrow(_prefixes(width, percent, levels), "token long, signature long, place long")
+    (texts.mapInArrow(released(_prefixes(width, percent, levels)), "token long, signature long, place long")
      .repartition("token", salt).sortWithinPartitions("token")
      .mapInArrow(_neighbours(percent), "a long, b long, token long, place long").write.parquet(f"{path}/shared"))
     shared = spark.read.parquet(f"{path}/shared")

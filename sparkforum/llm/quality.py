@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from sparkforum.llm.words import Words, distinct, mix, word_blocks
+from sparkforum.llm.words import Words, distinct, mix, released, word_blocks
 from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     telling = distinct(np.array([r.word for r in counts.orderBy(apart.desc(), "word").limit(TELLING).collect()], np.int64).view(np.uint64))
     # One slot each in the lookup; a second word of a slot is left out.
     telling = telling[np.unique(telling >> np.uint64(48), return_index=True)[1]]
-    rows = labelled.mapInArrow(_sample_features(telling), "good boolean, style binary, bits binary").collect()
+    rows = labelled.mapInArrow(released(_sample_features(telling)), "good boolean, style binary, bits binary").collect()
     if not rows:
         return telling, np.zeros(1)
     read = lambda values, kind: np.stack([np.frombuffer(v, kind) for v in values])
@@ -194,7 +194,7 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep:
                        F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
     kept = [*(numbered[c] for c in keep), "host", "path"]
     schema = StructType([rows.schema[c] for c in kept]).add("evidence", "double")
-    rows.mapInArrow(_evidence(shared, numbered[text_col], kept), schema).write.parquet(f"{scratch}/rows")
+    rows.mapInArrow(released(_evidence(shared, numbered[text_col], kept)), schema).write.parquet(f"{scratch}/rows")
     rows = spark.read.parquet(f"{scratch}/rows").withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
 
     # Sums for each path, then host; the spread of true rates sets how far to shrink.

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from sparkforum.llm.word_encoder import read_definition, word_encoder
-from sparkforum.llm.words import word_blocks
+from sparkforum.llm.words import released, word_blocks
 from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
@@ -133,13 +133,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     short = (rows.where(F.octet_length("text").between(1, SAMPLE_BYTES))
              .orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS).select("text"))
-    dictionary = train_dictionary([r.ids for r in short.mapInArrow(_samples(shared, end_id, dtype), "ids binary").collect()])
+    dictionary = train_dictionary([r.ids for r in short.mapInArrow(released(_samples(shared, end_id, dtype)), "ids binary").collect()])
     sha256 = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(sha256, bytearray(dictionary))], "sha256 string, data binary").write.parquet(f"{path}/dictionary")
 
     # Kept once, so that finding the ranges does not encode the texts again.
     frames = scratch_path(spark, "frames")
-    rows.mapInArrow(_compress(shared, dictionary, end_id, dtype), "doc_id long, n_tokens long, frame binary").write.parquet(frames)
+    rows.mapInArrow(released(_compress(shared, dictionary, end_id, dtype)), "doc_id long, n_tokens long, frame binary").write.parquet(frames)
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("frame")]
     (spark.read.parquet(frames).repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_pack(sha256, np.dtype(dtype).itemsize), _SEGMENTS).write.parquet(f"{path}/segments"))

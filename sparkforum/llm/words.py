@@ -8,7 +8,7 @@ ones are taken for equal with a probability of about 2^-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -110,6 +110,18 @@ def word_blocks(texts: pa.Array, fold: bool = True, marks: bool = True, size: in
         row = to
 
 
+def released(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """The same step of ``mapInArrow``, which gives the memory of its texts back
+    at the end of a task. Worker processes outlive their tasks, and Arrow would
+    keep about 100 MB in each."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return step
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash for each word of a UTF-8 text, in order."""
     return find_words(np.frombuffer(text, np.uint8), np.array([0, len(text)])).hashes
