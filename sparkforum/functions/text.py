@@ -57,8 +57,10 @@ def whole_json(line: Column) -> Column:
 
     The parser stops after the first value and ignores what follows. Inside an
     array with a mark behind it, anything that follows moves or hides the mark.
-    An object that repeats a key is not accepted.
+    The mark is a hash of the line, so no line can hold its own. An object that
+    repeats a key is not accepted.
     """
-    parts = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end of line"]')))
-    ends = (F.try_variant_get(parts, "$[1]", "string") == "end of line") & F.try_variant_get(parts, "$[2]", "variant").isNull()
+    mark = F.hex(F.xxhash64(line))
+    parts = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    ends = (F.try_variant_get(parts, "$[1]", "string") == mark) & F.try_variant_get(parts, "$[2]", "variant").isNull()
     return F.when(ends, F.try_variant_get(parts, "$[0]", "variant"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,21 @@ from sparkforum.plans import access, comments, feed, joined, links, members, pos
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+_MODULES = (access, comments, feed, joined, links, members, posts, stores)
+
+
 def batch_queries() -> dict[str, Query]:
     """Every batch query of the library, keyed by its function name."""
-    found: dict[str, Query] = {}
-    for module in (access, comments, feed, joined, links, members, posts, stores):
-        for name in getattr(module, "__all__", None) or dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and _is_query(fn):
-                found[name] = fn
-    return dict(sorted(found.items()))
-
-
-def _is_query(fn) -> bool:
-    import inspect
-
-    if fn.__name__.startswith("_") or fn.__name__.endswith("_job"):
-        return False
-    try:
-        params = list(inspect.signature(fn).parameters)
-    except (TypeError, ValueError):
-        return False
-    return params[:2] == ["spark", "data_dir"]
+    return _functions(lambda name, params: not name.endswith("_job") and params[:2] == ["spark", "data_dir"])
+
+
+def write_jobs() -> dict[str, Callable]:
+    """Every job that writes files, keyed by its name without ``_job``."""
+    jobs = _functions(lambda name, params: name.endswith("_job") and params[:1] == ["spark"])
+    return {name.removesuffix("_job"): fn for name, fn in jobs.items()}
+
+
+def _functions(wanted: Callable[[str, list[str]], bool]) -> dict[str, Callable]:
+    return {name: fn for module in _MODULES for name, fn in sorted(vars(module).items())
+            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
+            and wanted(name, list(inspect.signature(fn).parameters))}

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, fu
 
 from sparkforum.sources.feed import already_ingested, existing_table, first_delivery, ingested_ids, parse_feed
 from sparkforum.functions.time import format_iso_millis
-from sparkforum.sources.files import sink_text
+from sparkforum.session import scratch_path
+from sparkforum.sources.files import number_lines, scan_placed_lines, sink_text
 from sparkforum.sources.tables import read_table
 
 INGESTED_COLUMNS = ["comment_id", "post_id", "user_id", "text", "created_at", "file_name", "line_no"]
@@ -132,6 +133,22 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_path: str, quarantin
         parsed.unpersist()
 
 
+def comment_json_folder_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Read all JSON comment files below a folder and write the tables
+    ``comments`` (typed, each comment id once) and ``quarantine`` (invalid
+    lines with their file, line number and reason), replacing earlier output.
+
+    Every line is parsed once, while it is read; files of any size are read by
+    several tasks. Line numbers are worked out on the parsed rows.
+    """
+    staged = scratch_path(spark, "json_folder")
+    lines = scan_placed_lines(spark, input_path).withColumnRenamed("place", "line_no")
+    parse_feed(lines).withColumn("line", F.when(~F.col("valid"), F.col("line"))).write.parquet(staged)
+    rows = number_lines(spark.read.parquet(staged), "line_no")
+    rows.where(~F.col("valid")).select("file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(f"{output_path}/quarantine")
+    first_delivery(rows).select(*INGESTED_COLUMNS).write.mode("overwrite").parquet(f"{output_path}/comments")
+
+
 FEED_FILE_QUALITY_COLUMNS = ["file_name", "lines", "valid", "rejected", "repeated"]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import ascii_lower, whitespace_tokens
 from sparkforum.operators import filters, joins, nesting, summaries, threads
-from sparkforum.sources.files import sink_json_lines, sink_named_outputs, sink_text
+from sparkforum.sources.files import sink_json_lines, sink_named_outputs, sink_nested_json_lines, sink_text
 from sparkforum.sources.tables import read_table
 
 TAG_BIN_NAMES = tuple(f"{t}-tag" for t in filters.DEFAULT_TAG_BINS)
@@ -219,9 +219,10 @@ def posts_with_comments_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_with_comments_nested_job(spark: SparkSession, posts_path: str, comments_path: str, output_path: str) -> None:
-    """Write one JSON object per post and line, replacing earlier output."""
-    sink_json_lines(posts_with_comments(spark.read.parquet(posts_path), spark.read.parquet(comments_path)),
-                    output_path)
+    """Write one JSON object per post and line, replacing earlier output. A
+    post may have any number of comments."""
+    sink_nested_json_lines(spark.read.parquet(posts_path).select("post_id", "parent_id", "title"), spark.read.parquet(comments_path),
+                           "post_id", "post_id", COMMENT_FIELDS, ["comment_id", "created_at"], "comments", output_path)
 
 
 def questions_with_answers(posts: DataFrame) -> DataFrame:
@@ -235,7 +236,11 @@ def questions_with_answers_nested(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def questions_with_answers_nested_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    sink_json_lines(questions_with_answers(spark.read.parquet(input_path)), output_path)
+    """Write one JSON object per question and line, replacing earlier output. A
+    question may have any number of answers."""
+    posts = spark.read.parquet(input_path)
+    questions = posts.where("parent_id is null").select("post_id", "owner_user_id", "title", "tags")
+    sink_nested_json_lines(questions, posts, "post_id", "parent_id", ANSWER_FIELDS, ["post_id"], "answers", output_path)
 
 
 # ---- threads ----------------------------------------------------------------

@@ -113,7 +113,7 @@ def reputation_months_pruned_scan(spark: SparkSession, data_dir: str, months=CHO
     return scan_months_pruned(spark, store, months)
 
 
-def reputation_months_pruned_scan_job(spark: SparkSession, output_path: str, store: str, months) -> None:
+def reputation_months_pruned_scan_job(spark: SparkSession, output_path: str, store: str, months: list[str]) -> None:
     """Write the chosen months' rows as ``month TAB field TAB value`` lines."""
     sink_text(scan_months_pruned(spark, store, months), output_path)
 

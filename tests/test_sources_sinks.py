@@ -177,3 +177,9 @@ def test_remaining_write_jobs(spark, tmp_path, small_dir):
     stores.reputation_months_pruned_scan_job(spark, str(tmp_path / "m_out"), months, [1, 7, 12])
     got = {int(r[0].split("\t")[0]) for r in spark.read.text(str(tmp_path / "m_out")).collect()}
     assert got <= {1, 7, 12}
+
+
+def test_delimited_text_has_no_quotes(spark, tmp_path):
+    (tmp_path / "in.txt").write_text('"a\tb\nc\t"d"\n')
+    rows = files.scan_delimited(spark, str(tmp_path / "in.txt"), StructType([StructField("x", StringType()), StructField("y", StringType())])).collect()
+    assert [tuple(r) for r in rows] == [('"a', "b"), ("c", '"d"')]
