@@ -7,12 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkforum.plans import access, comments, feed, joined, links, members, posts, stores
+from sparkforum.plans import access, comments, feed, joined, links, members, membership, posts, release, search, stores
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-_MODULES = (access, comments, feed, joined, links, members, posts, stores)
+_MODULES = (access, comments, feed, joined, links, members, membership, posts, release, search, stores)
 
 
 def batch_queries() -> dict[str, Query]:

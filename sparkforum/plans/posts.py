@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import ascii_lower, whitespace_tokens
-from sparkforum.operators import filters, joins, nesting, summaries, threads
+from sparkforum.operators import filters, joins, nesting, ordering, summaries, threads
 from sparkforum.sources.files import sink_json_lines, sink_named_outputs, sink_nested_json_lines, sink_text
 from sparkforum.sources.tables import read_table
 
@@ -328,6 +328,37 @@ def thread_descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.descendant_counts(roots, "post_id")
 
 
+THREAD_TRANSCRIPT_SQL = """
+WITH RECURSIVE t AS (
+  SELECT post_id, post_id AS root_post_id, 0 AS depth FROM posts WHERE parent_id IS NULL
+  UNION ALL
+  SELECT p.post_id, t.root_post_id, t.depth + 1 FROM posts p JOIN t ON p.parent_id = t.post_id),
+r AS (SELECT root_post_id, 'post' AS kind, post_id, NULL::BIGINT AS comment_id, depth, owner_user_id AS user_id, title, body AS text, created_at
+      FROM posts JOIN t USING (post_id)
+      UNION ALL
+      SELECT DISTINCT root_post_id, 'comment', post_id, comment_id, depth, user_id, NULL, text, created_at FROM comments JOIN t USING (post_id))
+SELECT root_post_id, row_number() OVER (PARTITION BY root_post_id ORDER BY created_at, kind DESC, post_id, comment_id) AS position,
+       kind, post_id, comment_id, depth, user_id, title, text, created_at
+FROM r
+"""
+
+
+def thread_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thread as rows in order of time: its posts of any depth and their
+    comments, each comment once. At equal times posts come first, then smaller
+    ids. Posts without a root are left out with their comments."""
+    posts, comments = _posts(spark, data_dir), read_table(spark, data_dir, "comments")
+    roots = thread_root_resolution(spark, data_dir).where("root_post_id is not null")
+    said = [posts.select("post_id", F.lit(0).alias("is_comment"), F.lit(None).cast("long").alias("comment_id"), F.col("owner_user_id").alias("user_id"),
+                         "title", F.col("body").alias("text"), "created_at"),
+            comments.dropDuplicates(["comment_id"]).select("post_id", F.lit(1).alias("is_comment"), "comment_id", "user_id",
+                                                           F.lit(None).cast("string").alias("title"), "text", "created_at")]
+    rows = said[0].unionByName(said[1]).join(roots, "post_id")
+    numbered = ordering.number_within(rows, "root_post_id", ["created_at", "is_comment", "post_id", "comment_id"])
+    kind = F.when(F.col("is_comment") == 1, "comment").otherwise("post").alias("kind")
+    return numbered.select("root_post_id", "position", kind, "post_id", "comment_id", "depth", "user_id", "title", "text", "created_at")
+
+
 # ---- tag bin model ----------------------------------------------------------
 
 def question_bin_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
