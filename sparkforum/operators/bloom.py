@@ -1,14 +1,17 @@
 """A distributed Bloom filter kept as a small table.
 
-The filter of ``m`` bits is stored as rows (word, bits): bit ``j`` of word
-``w`` is filter bit ``32 * w + j``. Building explodes each member into its
-``k`` positions and ORs bits per word, a partially aggregated group-by.
-Probing derives the same ``k`` positions for each probe key and keeps the row
-when all are set, as ``k`` semi joins against the word table, which is
-broadcast when its known size (``ceil(m / 32)`` rows) is under a bound.
-
-Positions are ``(h1 + i * h2) mod m`` for ``i < k`` (Kirsch and
-Mitzenmacher), with ``h1`` and ``h2`` two seeded 64-bit hashes of the key
+The ``m`` bits of the filter lie in equal blocks of at most 1024 bits, and all
+``k`` bits of a key in one of them. A block is a row: its number and its bits
+as 64-bit words. Building ORs the bits of all members per word, a partially
+aggregated group-by. Probing is one semi join on the block's number, which
+tests the bits. The filter is stored, so Spark knows its size and sends it to
+the probed rows or moves both, whichever is cheaper.
+
+With blocks this large, more than the average number of members in some of
+them raises the false-positive rate by a few percent of itself.
+
+A key's bits are ``(h1 + i * h2) mod block size`` for ``i < k`` (Kirsch and
+Mitzenmacher). They and the block come from seeded 64-bit hashes of the key
 as text, so build and probe agree whatever the key's type.
 """
 
@@ -16,14 +19,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkforum.session import ensure_checkpoint_dir
+from sparkforum.session import scratch_path
 
-WORD_BITS = 32
+BLOCK_BITS, WORD_BITS = 1024, 64
 DEFAULT_SEED = 17
-BROADCAST_WORDS = 4_000_000
 
 
 @dataclass
@@ -47,11 +50,21 @@ def bloom_size(n: int, fpp: float) -> tuple[int, int]:
     return m, k
 
 
-def _positions(key: Column, m: int, k: int, seed: int) -> list[Column]:
-    text = key.cast("string")
-    h1 = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.lit(seed + 1), text), F.lit(m))
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(m)) for i in range(k)]
+def _blocks(num_bits: int) -> tuple[int, int]:
+    """The number of blocks and the bits that each has."""
+    blocks = -(-num_bits // BLOCK_BITS)
+    return blocks, -(-num_bits // blocks)
+
+
+def _hashed(key: Column, num_bits: int, seed: int) -> list[Column]:
+    """The block of a key, and the two numbers that its bits follow from."""
+    text, (blocks, size) = key.cast("string"), _blocks(num_bits)
+    return [F.pmod(F.xxhash64(F.lit(seed + i), text), F.lit(n)).alias(name) for i, (name, n) in enumerate((("_block", blocks), ("_h1", size), ("_h2", size)))]
+
+
+def _places(num_bits: int, num_hashes: int) -> list[Column]:
+    """The places of a key's bits in its block."""
+    return [F.pmod(F.col("_h1") + F.lit(i) * F.col("_h2"), F.lit(_blocks(num_bits)[1])) for i in range(num_hashes)]
 
 
 def bloom_build(df: DataFrame, col: str, fpp: float = 0.1, n: int | None = None,
@@ -65,31 +78,24 @@ def bloom_build(df: DataFrame, col: str, fpp: float = 0.1, n: int | None = None,
     if n is None:
         n = members.distinct().count()
     m, k = bloom_size(n, fpp)
-    pos = members.select(F.explode(F.array(*_positions(F.col("_k"), m, k, seed))).alias("_pos"))
-    bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(_pos % 32 AS INT))")
-    bits = (pos.select((F.col("_pos") / WORD_BITS).cast("int").alias("word"), bit.alias("_bit"))
-               .groupBy("word").agg(F.bit_or("_bit").alias("bits")))
-    # The word table is small (at most ceil(m / 32) rows) and every probe
-    # joins it k times: checkpoint it once so it is not rebuilt per join.
-    ensure_checkpoint_dir(df.sparkSession)
-    return BloomFilter(bits=bits.checkpoint(), members=n, num_bits=m, num_hashes=k, seed=seed)
+    places = members.select(*_hashed(F.col("_k"), m, seed)).select("_block", F.explode(F.array(*_places(m, k))).alias("place"))
+    words = places.groupBy("_block", F.floor(F.col("place") / WORD_BITS).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(place % {WORD_BITS} as int))")).alias("bits"))
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    whole = words.groupBy("_block").agg(by_word.alias("words")).select(
+        F.col("_block").alias("block"), F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // WORD_BITS - 1)), lambda w: F.coalesce(F.col("words")[w], F.lit(0))).alias("bits"))
+    path = scratch_path(df.sparkSession, "bloom")
+    whole.write.parquet(path)
+    return BloomFilter(bits=df.sparkSession.read.parquet(path), members=n, num_bits=m, num_hashes=k, seed=seed)
 
 
 def bloom_probe(df: DataFrame, col: str, bloom: BloomFilter) -> DataFrame:
     """Rows whose ``col`` the filter reports as a possible member. Members are
     never missed; rows with a null key never pass; duplicates are kept."""
-    words = bloom.bits
-    if (bloom.num_bits + WORD_BITS - 1) // WORD_BITS <= BROADCAST_WORDS:
-        words = F.broadcast(words)
-    out = df.where(F.col(col).isNotNull())
-    for i, p in enumerate(_positions(F.col(col), bloom.num_bits, bloom.num_hashes, bloom.seed)):
-        pc, wc, bc = f"_p{i}", f"_w{i}", f"_b{i}"
-        w = words.select(F.col("word").alias(wc), F.col("bits").alias(bc))
-        out = out.withColumn(pc, p)
-        hit = (out[pc] / WORD_BITS).cast("int") == w[wc]
-        bit_set = F.expr(f"shiftright({bc}, CAST({pc} % 32 AS INT)) & 1") == 1
-        out = out.join(w, hit & bit_set, "left_semi").drop(pc)
-    return out
+    probes = df.where(F.col(col).isNotNull()).select("*", *_hashed(F.col(col), bloom.num_bits, bloom.seed))
+    word = lambda place: F.get(bloom.bits["bits"], F.floor(place / WORD_BITS).cast("int"))
+    is_set = [F.call_function("getbit", word(p), F.pmod(p, F.lit(WORD_BITS)).cast("int")) == 1 for p in _places(bloom.num_bits, bloom.num_hashes)]
+    return probes.join(bloom.bits, reduce(Column.__and__, is_set, F.col("_block") == bloom.bits["block"]), "left_semi").drop("_block", "_h1", "_h2")
 
 
 def bloom_save(bloom: BloomFilter, path: str) -> None:

@@ -99,8 +99,8 @@ def join_bloom_prefiltered(left: DataFrame, right: DataFrame, left_key: str, rig
     how = normalize_join_type(how)
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be screened by a Bloom filter")
-    keys = left.select(F.col(left_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    bloom = bloom_build(keys, "_k", fpp=fpp)
+    keys = left.agg(F.approx_count_distinct(left_key)).first()[0]
+    bloom = bloom_build(left, left_key, fpp=fpp, n=keys)
     screened = bloom_probe(right, right_key, bloom)
     return join_by_type(left, screened, left_key, right_key, how)
 

@@ -154,7 +154,9 @@ def test_bloom_has_no_false_negatives_and_join_equals_plain(spark):
     hits = {r[0] for r in bloom.bloom_probe(probes, "k", f).collect()}
     assert set(range(0, 35000, 7)) <= hits
     false_pos = len(hits) - 5000
-    assert false_pos <= 0.08 * 30000
+    assert false_pos <= 0.06 * 30000
+    plan = bloom.bloom_probe(probes, "k", f)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 1
     left = members.select(F.col("k").alias("lk"))
     right = spark.range(0, 20000).select(F.col("id").alias("rk"), (F.col("id") % 3).alias("v"))
     assert rows(joins.join_bloom_prefiltered(left, right, "lk", "rk")) == rows(joins.join_inner(left, right, "lk", "rk"))
