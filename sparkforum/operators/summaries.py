@@ -145,11 +145,12 @@ def count_by_category(df: DataFrame, col: str, known: Sequence[str], out: str =
     """Counts per known value (exact match, case and spaces included); blank
     or null values count as ``Null or Empty``, everything else as ``Unknown``.
     Categories without rows give no row."""
-    c = F.col(col)
-    category = (F.when(is_blank(c), F.lit(NULL_OR_EMPTY))
-                  .when(c.isin(list(known)), c)
-                  .otherwise(F.lit(UNKNOWN)))
-    return df.groupBy(category.alias(out)).agg(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(category(F.col(col), known).alias(out)).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def category(c: Column, known: Sequence[str]) -> Column:
+    """A known value, ``Null or Empty`` or ``Unknown``."""
+    return F.when(is_blank(c), F.lit(NULL_OR_EMPTY)).when(c.isin(list(known)), c).otherwise(F.lit(UNKNOWN))
 
 
 def count_per_key(df: DataFrame, key: str, count_name: str = "count") -> DataFrame:

@@ -3,7 +3,7 @@ words, tag usage, shared-word pairs, nested documents and reply threads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sparkforum.functions.text import ascii_lower, whitespace_tokens
 from sparkforum.operators import filters, joins, nesting, ordering, summaries, threads
@@ -152,12 +152,40 @@ def tag_usage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per (normalised tag, year of asking); the raw tag text is
     split at commas and white space, trimmed and ASCII lower-cased."""
     q = _posts(spark, data_dir).where(F.col("parent_id").isNull() & F.col("tags").isNotNull())
-    tags = F.array_distinct(F.filter(F.transform(F.split(F.col("tags"), r"[,\s]+"),
-                                                 lambda t: ascii_lower(F.trim(t))), lambda t: t != ""))
-    return (q.select(F.year("created_at").alias("year"), F.explode(tags).alias("tag"))
+    return (q.select(F.year("created_at").alias("year"), F.explode(_tags(F.col("tags"))).alias("tag"))
              .groupBy("tag", "year").agg(F.count(F.lit(1)).alias("questions")))
 
 
+def _tags(raw: Column) -> Column:
+    """The distinct tags in a raw tag text, in lower case."""
+    return F.array_distinct(F.filter(F.transform(F.split(raw, r"[,\s]+"), lambda t: ascii_lower(F.trim(t))), lambda t: t != ""))
+
+
+TAG_EXPERTS_SQL = r"""
+WITH t AS (SELECT DISTINCT post_id, translate(unnest(string_split_regex(tags, '[,\s]+')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag
+           FROM posts WHERE parent_id IS NULL),
+e AS (SELECT tag, user_id, user_name, count(*)::BIGINT AS answers, sum(score)::BIGINT AS total_score
+      FROM t JOIN posts a ON a.parent_id = t.post_id JOIN members ON user_id = a.owner_user_id WHERE tag <> '' GROUP BY ALL),
+r AS (SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, user_id)::INT AS position, user_id, user_name, answers, total_score FROM e)
+SELECT * FROM r WHERE position <= 10
+"""
+
+
+def tag_experts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every tag, the members whose answers to its questions have the highest
+    total score. An answer counts for each tag of its question; scores are added
+    up per tag and member before any ranking, and only k of a task's members of a
+    tag are shuffled to it."""
+    posts = _posts(spark, data_dir)
+    tagged = posts.where("parent_id is null and tags is not null").select(F.col("post_id").alias("parent_id"), F.explode(_tags(F.col("tags"))).alias("tag"))
+    answers = posts.where("parent_id is not null and owner_user_id is not null").select("parent_id", F.col("owner_user_id").alias("user_id"), "score")
+    totals = answers.join(tagged, "parent_id").groupBy("tag", "user_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("total_score"))
+    named = totals.join(read_table(spark, data_dir, "members").select("user_id", "user_name"), "user_id")
+    best = Window.partitionBy("tag").orderBy(F.desc("total_score"), "user_id")
+    return named.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "tag", "position", "user_id", "user_name", "answers", "total_score")
+
+
 QUESTION_TITLE_SHARED_WORD_PAIRS_SQL = r"""
 WITH d AS (SELECT post_id, title, list_distinct(list_filter(string_split_regex(title, '\s+'), lambda x: x <> '')) AS w
            FROM posts WHERE title IS NOT NULL)

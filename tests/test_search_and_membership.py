@@ -23,6 +23,9 @@ CASES = [
     (search.post_search_index, search.POST_SEARCH_INDEX_SQL),
     (membership.member_reputation_history, membership.REPUTATION_HISTORY_SQL),
     (membership.member_retention_cohorts, membership.RETENTION_COHORTS_SQL),
+    (posts.tag_experts, posts.TAG_EXPERTS_SQL),
+    (membership.forum_activity_cube, membership.ACTIVITY_CUBE_SQL),
+    (membership.comment_last_visit, membership.COMMENT_LAST_VISIT_SQL),
     (release.reference_integrity_report, release.REFERENCE_INTEGRITY_SQL),
 ]
 
