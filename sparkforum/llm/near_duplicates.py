@@ -11,9 +11,10 @@ put. The join therefore looks only at such prefixes:
    allow the similarity, become candidates. Under a token of few documents, all
    their pairs are formed. Under a common one, each document meets only a few
    leaders.
-3. A candidate pair must then share a prefix token under further, unrelated
-   orders. The prefixes of the second order are small and are compared first;
-   only survivors have their whole sets fetched and compared.
+3. The second order is that of the tokens' hashes, the third its reverse. How
+   much a candidate pair shares of its prefixes under both bounds what the whole
+   sets can share. Only pairs that can still be similar enough have their texts
+   fetched and compared.
 4. Under common tokens, documents that the links so far leave in different
    components are compared as well. Pairs inside one component are skipped,
    since they cannot change the components. So no component is missed, and a
@@ -44,10 +45,8 @@ FEW = 48
 PICK_BITS = 22
 #: Leaders that each document under a common token is compared with.
 LEADERS = 4
-#: Seeds of the second and third token order.
-SECOND_ORDER, THIRD_ORDER = 0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179
 
-_PROFILE = "doc_id long, row_key long, n_shingles long, signature long, second binary, block int, positions binary, counts binary"
+_PROFILE = "doc_id long, row_key long, n_shingles long, signature long, outer binary, block int, positions binary, counts binary"
 
 
 def prefix_length(n, percent: int):
@@ -64,31 +63,33 @@ def _signature(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
-def _prefix(tokens: np.ndarray, seed: int, percent: int) -> np.ndarray:
-    """The prefix of a set under a seeded order, as 32 bits of each token."""
+def _outer(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """A set's size, then its prefixes under the second and third order, as 32
+    bits of each token: the first and the last of the ascending hashes. If the
+    prefixes meet, this is the whole set."""
     n = prefix_length(len(tokens), percent)
-    keys = mix(tokens ^ np.uint64(seed))
-    return ((np.partition(keys, n - 1)[:n] if n < len(keys) else keys) >> np.uint64(32)).astype(np.uint32)
+    ends = np.concatenate([tokens[:n], tokens[-n:]]) if 2 * n < len(tokens) else tokens
+    return np.concatenate([[len(tokens)], ends >> np.uint64(32)]).astype(np.uint32)
 
 
 def _profile(width: int, percent: int):
-    """Per document its set's size, signature and prefix under the second
-    order; per task its token counts."""
+    """Per document its set's size, signature and prefixes under the second and
+    third order; per task its token counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            sizes, marks, seconds = [], [], []
+            sizes, marks, outer = [], [], []
             for text in batch.column(1):
                 tokens = _shingles(text.as_py(), width)
                 sizes.append(len(tokens))
                 marks.append(_signature(tokens) if len(tokens) else None)
-                seconds.append(_prefix(tokens, SECOND_ORDER, percent).tobytes() if len(tokens) else None)
+                outer.append(_outer(tokens, percent).tobytes() if len(tokens) else None)
                 np.add.at(counts, (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
-                 pa.array(seconds, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())],
+                 pa.array(outer, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary()), none.cast(pa.binary())],
                 names=_PROFILE_ARROW.names)
         for block, part in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)):
             if (at := np.flatnonzero(part)).size:
@@ -100,7 +101,7 @@ def _profile(width: int, percent: int):
 
 
 _PROFILE_ARROW = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()),
-                            ("signature", pa.int64()), ("second", pa.binary()), ("block", pa.int32()),
+                            ("signature", pa.int64()), ("outer", pa.binary()), ("block", pa.int32()),
                             ("positions", pa.binary()), ("counts", pa.binary())])
 
 
@@ -211,8 +212,9 @@ def _pair_rows(a, b, token, place) -> pa.RecordBatch:
                                       names=["a", "b", "token", "place"])
 
 
-def _sets(width: int, shared_marks):
-    """The whole sets of the documents whose signature may be wanted."""
+def _texts(width: int, shared_marks):
+    """One text for each signature that may be wanted. Texts take less room
+    than the hashes of their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared_marks.value
@@ -221,7 +223,7 @@ def _sets(width: int, shared_marks):
             for text in batch.column(0):
                 tokens = _shingles(text.as_py(), width)
                 if len(tokens) and wanted[(mark := _signature(tokens)) & (len(wanted) - 1)]:
-                    found[mark] = tokens.tobytes()
+                    found[mark] = text.as_py()
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                              names=["signature", "value"])
 
@@ -229,7 +231,7 @@ def _sets(width: int, shared_marks):
 
 
 def _pick(shared_marks):
-    """The second prefixes of the documents whose signature may be wanted."""
+    """The outer tokens of the documents whose signature may be wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared_marks.value
@@ -258,16 +260,29 @@ def _keep(similar):
     return run
 
 
-def _second_prefixes_meet(x: bytes, y: bytes) -> bool:
-    # Different tokens can have the same 32 bits, also within one prefix.
-    return len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))) > 0
+def _prefixes_allow(percent: int):
+    """Whether two sets can be similar enough, given their outer tokens."""
 
+    def known(outer: np.ndarray) -> tuple[int, int]:
+        """All of a set's tokens below the first and above the second value are given."""
+        n = len(outer) - 1
+        return (1 << 32, -1) if n == outer[0] else (int(outer[n // 2]), int(outer[n // 2 + 1]))
 
-def _sets_are_similar(percent: int):
     def similar(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        if not len(np.intersect1d(_prefix(x, THIRD_ORDER, percent), _prefix(y, THIRD_ORDER, percent))):
-            return False
+        x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+        (low, high), (low_y, high_y) = known(x), known(y)
+        low, high = min(low, low_y), max(high, high_y)
+        of_x, of_y = (z[1:][(z[1:] < low) | (z[1:] > high)] for z in (x, y))
+        # Different tokens can have the same 32 bits, which only raises the bound.
+        most = int(np.isin(of_x, of_y).sum()) + min(int(x[0]) - len(of_x), int(y[0]) - len(of_y))
+        return most * (100 + percent) >= percent * (int(x[0]) + int(y[0]))
+
+    return similar
+
+
+def _sets_are_similar(width: int, percent: int):
+    def similar(x: bytes, y: bytes) -> bool:
+        x, y = _shingles(x, width), _shingles(y, width)
         return 100 * (n := _common(x, y)) >= percent * (len(x) + len(y) - n)
 
     return similar
@@ -290,11 +305,12 @@ def _links(texts: DataFrame, profile: DataFrame, pairs: DataFrame, width: int, p
         both = pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_keep(similar), "a long, b long")
 
-    seconds = profile.where("signature is not null").select("signature", F.col("second").alias("value"))
+    outer = profile.where("signature is not null").select("signature", F.col("outer").alias("value"))
     path = scratch_path(texts.sparkSession, "candidates")
-    kept(pairs, seconds.mapInArrow(_pick(_wanted(pairs)), "signature long, value binary"), _second_prefixes_meet).write.parquet(path)
+    kept(pairs, outer.mapInArrow(_pick(_wanted(pairs)), "signature long, value binary"), _prefixes_allow(percent)).write.parquet(path)
     pairs = texts.sparkSession.read.schema("a long, b long").parquet(path)
-    return kept(pairs, texts.mapInArrow(released(_sets(width, _wanted(pairs))), "signature long, value binary"), _sets_are_similar(percent))
+    return kept(pairs, texts.mapInArrow(released(_texts(width, _wanted(pairs))), "signature long, value binary"),
+                _sets_are_similar(width, percent))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
