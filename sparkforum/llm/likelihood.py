@@ -13,9 +13,11 @@ are. The rarer ones share a leaf with those that begin with the same three
 bytes, and the rest of the word is spelled: each byte has its probability after
 the two before it, counted over the rare words of all documents.
 
-Every task trains the network on its own documents, from the same start, with
-every word masked once, and hands on what it changed. The model is the mean of these changes, each weighted
-by the squared gradients behind it.
+Every core of the cluster trains the network on its own share of the documents,
+from the same start, with every word masked once, and hands on what it changed.
+The model is the mean of these changes, each weighted by the squared gradients
+behind it. So what is exchanged grows with the vocabulary and the cores, not with
+the number of files.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ PLACES = (0, 1, 3, 4)
 #: The most words in one step of training.
 BATCH = 8192
 RATE = 0.1
-#: What a task changed of a word's vectors and of the fork of the same number.
-CHANGE = np.dtype([("seen", "f4", 2), ("vectors", "f2", len(PLACES) * WIDTH), ("fork", "f2", WIDTH + 1)])
+#: Depths of the tree near its root, where many words of a step share their way.
+TOP = 8
+#: What a task changed of a word's vector and of the fork of the same number.
+CHANGE = np.dtype([("seen", "f4", 2), ("vector", "f2", WIDTH), ("fork", "f2", WIDTH + 1)])
 
 #: A byte of a word as a letter from 1 to 256, with A-Z as a-z; 0 is what lies before and after the word.
 LETTERS = 257
@@ -202,22 +206,34 @@ def learn_vocabulary(texts: DataFrame, least: int = LEAST) -> Vocabulary:
     return build_vocabulary(words.view(np.uint64), n)
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and the end of the last."""
+    first = np.append(True, values[1:] != values[:-1])[: len(values)]
+    return np.append(np.flatnonzero(first), len(values))
+
+
 class Network:
-    """Vectors of each word for each neighbour's place, a hidden layer, and
-    the weights of each fork, of which the last is for a constant 1."""
+    """A vector of each word, a matrix for each neighbour's place, a hidden
+    layer, and the weights of each fork, of which the last is for a constant 1.
+    The matrices are the last rows of ``vectors``."""
 
     def __init__(self, vocabulary: Vocabulary):
-        words, forks = len(vocabulary.words) + 2, len(vocabulary.odds)
+        words, forks = len(vocabulary.words) + 2 + len(PLACES) * WIDTH, len(vocabulary.odds)
         self.vocabulary = vocabulary
-        self.vectors = np.random.default_rng(0).random((words, len(PLACES) * WIDTH), np.float32) - np.float32(0.5)
+        self.vectors = np.random.default_rng(0).random((words, WIDTH), np.float32) - np.float32(0.5)
         self.forks = np.zeros((forks, WIDTH + 1), np.float32)
         self.forks[:, -1] = vocabulary.odds
         #: The sums of squared gradients of each row.
         self.seen = np.zeros(words, np.float32), np.zeros(forks, np.float32)
 
+    @property
+    def matrices(self) -> np.ndarray:
+        """The matrices of all places side by side."""
+        return self.vectors[-len(PLACES) * WIDTH :].reshape(WIDTH, -1)
+
     def hidden(self, numbers: np.ndarray) -> np.ndarray:
         """The hidden layer for each word but the first and last two."""
-        n, rows = len(numbers) - 4, self.vectors[numbers]
+        n, rows = len(numbers) - 4, self.vectors.take(numbers, 0) @ self.matrices
         result = np.ones((n, WIDTH + 1), np.float32)
         total = sum(rows[p : p + n, i * WIDTH : (i + 1) * WIDTH] for i, p in enumerate(PLACES))
         np.tanh(total, out=result[:, :-1])
@@ -229,11 +245,28 @@ class Network:
         order = places[np.argsort(self.vocabulary.codes[numbers[places]])]
         return order, numbers[order]
 
+    def _top(self, own: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The first ``TOP`` forks on the way to each word: where runs of words
+        with the same ones begin and end, these forks, the sides taken, as -1 or
+        1 and 0 past the leaf, and the scores of these sides."""
+        codes, depth = self.vocabulary.codes[own], len(self.vocabulary.shifts)
+        levels = np.arange(min(TOP, depth))
+        turns = codes[:, None] >> (depth - 1 - levels)
+        inside = levels < self.vocabulary.lengths[own][:, None]
+        sides = np.where(inside, 2 * (turns & 1) - 1, 0).astype(np.float32)
+        runs = _runs(codes >> (depth - len(levels)))
+        first = runs[:-1]
+        forks = np.where(inside[first], (turns[first] >> 1) + np.array(self.vocabulary.shifts[:TOP], np.int64), 0)
+        scores = np.empty_like(sides)
+        for weights, a, b in zip(self.forks[forks], runs, runs[1:]):
+            np.matmul(hidden[a:b], weights.T, out=scores[a:b])
+        return runs, forks, sides, scores * sides
+
     def _ways(self, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each depth, the first word that goes on, and from there the
-        forks, in order, and the sides taken, as -1 or 1."""
+        """For each depth from ``TOP`` on, the first word that goes on, and from
+        there the forks, in order, and the sides taken, as -1 or 1."""
         codes, lengths, depth = self.vocabulary.codes[own], self.vocabulary.lengths[own], len(self.vocabulary.shifts)
-        for d, shift in enumerate(self.vocabulary.shifts):
+        for d, shift in enumerate(self.vocabulary.shifts[TOP:], TOP):
             k = int(np.searchsorted(lengths, d, "right"))
             if k == len(own):
                 return
@@ -246,42 +279,60 @@ class Network:
         for i in range(2, len(numbers) - 2, BATCH):
             some = numbers[i - 2 : min(i + BATCH, len(numbers) - 2) + 2]
             order, own = self._sorted(some[2:-2])
-            hidden, total = self.hidden(some)[order], np.zeros(len(own))
+            hidden = self.hidden(some).take(order, 0)
+            _, _, sides, scores = self._top(own, hidden)
+            total = -(np.log1p(np.exp(np.minimum(-scores, 80))) * np.abs(sides)).sum(axis=1, dtype=np.float64)
             for k, forks, sides in self._ways(own):
-                scores = np.einsum("ij,ij->i", hidden[k:], self.forks[forks]) * sides
+                scores = np.einsum("ij,ij->i", hidden[k:], self.forks.take(forks, 0)) * sides
                 total[k:] -= np.log1p(np.exp(np.minimum(-scores, 80)))
             result[i + order] = total
         return result
 
     def _change(self, kind: int, rows: np.ndarray, gradient: np.ndarray) -> None:
         """Move rows along their gradients, the less the more they have moved."""
-        seen = self.seen[kind]
-        seen[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        (self.vectors, self.forks)[kind][rows] += gradient * (RATE / np.sqrt(seen[rows] + 1e-12))[:, None]
+        seen, table = self.seen[kind], (self.vectors, self.forks)[kind]
+        total = seen[rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        seen[rows] = total
+        table[rows] = table.take(rows, 0) + gradient * (RATE / np.sqrt(total + 1e-12))[:, None]
 
     def step(self, numbers: np.ndarray) -> None:
         """One step of training on each word but the first and last two."""
         order, own = self._sorted(numbers[2:-2])
         if not len(own):
             return
-        hidden = self.hidden(numbers)[order]
-        back = np.zeros_like(hidden)
+        hidden = self.hidden(numbers).take(order, 0)
+        back = np.empty_like(hidden)
+        runs, forks, sides, scores = self._top(own, hidden)
+        error = sides / (1 + np.exp(np.minimum(scores, 80)))
+        weights = self.forks[forks]
+        gradient = np.empty_like(weights)
+        for i, (a, b) in enumerate(zip(runs, runs[1:])):
+            np.matmul(error[a:b], weights[i], out=back[a:b])
+            np.matmul(error[a:b].T, hidden[a:b], out=gradient[i])
+        rows, at = np.unique(forks, return_inverse=True)
+        total = np.zeros((len(rows), WIDTH + 1), np.float32)
+        np.add.at(total, at.ravel(), gradient.reshape(-1, WIDTH + 1))
+        self._change(1, rows, total)
         for k, forks, sides in self._ways(own):
-            weights = self.forks[forks]
+            weights = self.forks.take(forks, 0)
             scores = np.einsum("ij,ij->i", hidden[k:], weights) * sides
             error = (sides / (1 + np.exp(np.minimum(scores, 80))))[:, None]
             back[k:] += error * weights
-            runs = np.concatenate([[0], np.flatnonzero(forks[1:] != forks[:-1]) + 1])
+            runs = _runs(forks)[:-1]
             self._change(1, forks[runs], np.add.reduceat(error * hidden[k:], runs))
-        back = (back * (1 - hidden**2))[:, :-1]
-        # Each word's vectors, by place, get what the words around it hand back.
-        each = np.zeros((len(numbers), len(PLACES) * WIDTH), np.float32)
+        masked = np.zeros((len(numbers) - 4, WIDTH), np.float32)
+        masked[order] = (back * (1 - hidden**2))[:, :-1]
+        # The words around a masked one and the matrices of their places get what it hands back.
+        rows, matrices = self.vectors.take(numbers, 0), self.matrices
+        words, places = np.zeros_like(rows), np.empty_like(matrices)
         for i, p in enumerate(PLACES):
-            each[order + p, i * WIDTH : (i + 1) * WIDTH] = back
+            own = slice(i * WIDTH, (i + 1) * WIDTH)
+            words[p : p + len(masked)] += masked @ matrices[:, own].T
+            places[:, own] = rows[p : p + len(masked)].T @ masked
         order = np.argsort(numbers)
-        own = numbers[order]
-        runs = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
-        self._change(0, own[runs], np.add.reduceat(each[order], runs))
+        runs = _runs(numbers[order])[:-1]
+        self._change(0, numbers[order[runs]], np.add.reduceat(words.take(order, 0), runs))
+        self._change(0, np.arange(len(self.vectors) - places.size // WIDTH, len(self.vectors)), places.reshape(-1, WIDTH))
 
 
 def _change_rows(rows: np.ndarray, changes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -315,7 +366,7 @@ def _train(shared):
         seen[: len(network.forks), 1] = network.seen[1]
         rows = np.flatnonzero(seen.any(axis=1))
         changes = np.zeros(len(rows), CHANGE)
-        changes["seen"], changes["vectors"] = seen[rows], network.vectors[rows] - start.vectors[rows]
+        changes["seen"], changes["vector"] = seen[rows], network.vectors[rows] - start.vectors[rows]
         forks = rows[: np.searchsorted(rows, len(network.forks))]
         changes["fork"][: len(forks)] = network.forks[forks] - start.forks[forks]
         yield from _change_rows(rows, changes)
@@ -339,7 +390,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         changes = _changes(batch.column(1))
         seen = changes["seen"]
-        held.append((batch.column(0).to_numpy(), seen, changes["vectors"] * seen[:, :1], changes["fork"] * seen[:, 1:]))
+        held.append((batch.column(0).to_numpy(), seen, changes["vector"] * seen[:, :1], changes["fork"] * seen[:, 1:]))
         rows += len(batch)
         if rows > most:
             held = [summed()]
@@ -349,7 +400,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, seen, vectors, forks = summed()
         changes = np.zeros(len(numbers), CHANGE)
         changes["seen"] = seen
-        changes["vectors"], changes["fork"] = (x / np.maximum(seen[:, i : i + 1], 1e-30) for i, x in enumerate((vectors, forks)))
+        changes["vector"], changes["fork"] = (x / np.maximum(seen[:, i : i + 1], 1e-30) for i, x in enumerate((vectors, forks)))
         yield from _change_rows(numbers, changes)
 
 
@@ -357,9 +408,10 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     """The network, trained on a table of texts."""
     shared, kind = texts.sparkSession.sparkContext.broadcast(vocabulary), "number int, change binary"
     network = Network(vocabulary)
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     for batch in texts.mapInArrow(_train(shared), kind).repartition("number").mapInArrow(_average, kind).toArrow().to_batches():
         numbers, changes = batch.column(0).to_numpy(), _changes(batch.column(1))
-        network.vectors[numbers] += changes["vectors"]
+        network.vectors[numbers] += changes["vector"]
         forks = numbers < len(network.forks)
         network.forks[numbers[forks]] += changes["fork"][forks]
     return network
