@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.functions.text import whitespace_tokens
+from sparkforum.operators.similar_sets import pairs_in_common
+from sparkforum.session import scratch_path
 
 JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 
@@ -169,39 +171,26 @@ def shared_word_pairs(df: DataFrame, id_col: str, text_col: str, min_shared: int
     """Ordered pairs of rows with different text sharing at least
     ``min_shared`` distinct case-sensitive white-space tokens.
 
-    Exact prefix filtering instead of a cross product: tokens are ordered
-    globally from rarest to most common, and two token sets that share
-    ``t = min_shared`` tokens must share one among the first ``|x| - t + 1``
-    tokens of each. Rows are joined on those prefix tokens only, so common
-    words rarely meet in the join, and every candidate is verified with
-    ``array_intersect``. Output: left id, right id, shared_words (sorted by
-    code point) and shared_count, both directions of each pair.
+    Each distinct text is compared once, however many rows have it, and only
+    with texts that it shares rare or several tokens with. Output: left id,
+    right id, shared_words (sorted by code point) and shared_count, both
+    directions of each pair.
     """
     t = int(min_shared)
     if t < 1:
         raise ValueError("min_shared must be at least 1")
-    docs = (df.where(F.col(text_col).isNotNull())
-              .select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                      F.array_distinct(whitespace_tokens(F.col(text_col))).alias("_toks"))
-              .where(F.size("_toks") >= t))
-    toks = docs.select("_id", F.explode("_toks").alias("_tok"))
-    freq = toks.groupBy("_tok").agg(F.count(F.lit(1)).alias("_df"))
-    ordered = (toks.join(freq, "_tok")
-                   .groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("_df", "_tok"))).alias("_o")))
-    prefix = ordered.select(
-        "_id", F.explode(F.slice(F.col("_o"), 1, F.size("_o") - F.lit(t - 1))).alias("_p"))
-    keys = prefix.select("_id", F.col("_p._tok").alias("_tok"))
-    a, b = keys.alias("a"), keys.alias("b")
-    cand = (a.join(b, (F.col("a._tok") == F.col("b._tok")) & (F.col("a._id") < F.col("b._id")))
-              .select(F.col("a._id").alias("_l"), F.col("b._id").alias("_r")).distinct())
-    da = docs.select(F.col("_id").alias("_l"), F.col("_text").alias("_lt"), F.col("_toks").alias("_ltoks"))
-    db = docs.select(F.col("_id").alias("_r"), F.col("_text").alias("_rt"), F.col("_toks").alias("_rtoks"))
-    shared = F.array_sort(F.array_intersect("_ltoks", "_rtoks"))
-    verified = (cand.join(da, "_l").join(db, "_r")
-                    .where(F.col("_lt") != F.col("_rt"))
-                    .select("_l", "_r", shared.alias("shared_words"))
-                    .where(F.size("shared_words") >= t))
-    one_way = verified.select(F.col("_l").alias("left_id"), F.col("_r").alias("right_id"), "shared_words")
-    other_way = verified.select(F.col("_r").alias("left_id"), F.col("_l").alias("right_id"), "shared_words")
-    both = one_way.unionByName(other_way)
-    return both.withColumn("shared_count", F.size("shared_words"))
+    rows = df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
+    path = scratch_path(df.sparkSession, "texts")
+    (rows.select("_text").distinct()
+         .select("_text", F.array_distinct(whitespace_tokens(F.col("_text"))).alias("_toks"), F.monotonically_increasing_id().alias("_n"))
+         .where(F.size("_toks") >= t).write.parquet(path))
+    texts = df.sparkSession.read.parquet(path)
+    pairs = pairs_in_common(texts, "_n", "_toks", t)
+    both = pairs.join(texts.select(F.col("_n").alias("a"), F.col("_toks").alias("_a")), "a").join(
+        texts.select(F.col("_n").alias("b"), F.col("_toks").alias("_b")), "b")
+    ways = F.explode(F.array(F.struct(F.col("a").alias("l"), F.col("b").alias("r")), F.struct(F.col("b").alias("l"), F.col("a").alias("r"))))
+    shared = both.select(F.array_sort(F.array_intersect("_a", "_b")).alias("shared_words"), ways.alias("_way")).select("_way.*", "shared_words")
+    known = rows.join(texts, "_text").select("_n", "_id")
+    return (shared.join(known.toDF("l", "left_id"), "l").join(known.toDF("r", "right_id"), "r")
+                  .where(F.col("left_id") != F.col("right_id"))
+                  .select("left_id", "right_id", "shared_words", F.size("shared_words").alias("shared_count")))

@@ -194,6 +194,36 @@ def test_shared_word_pairs_equal_brute_force(spark):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def _joined_rows(plan):
+    """Rows that the joins of a finished query made."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _joined_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _joined_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if kind.endswith("JoinExec") else 0
+    return own + sum(_joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_copies_of_a_text_are_not_compared_with_each_other(spark):
+    texts = ["how to sort rows"] * 400 + ["how to sort columns"]
+    pairs = joins.shared_word_pairs(spark.createDataFrame(list(enumerate(texts)), "id int, t string"), "id", "t")
+    assert len(pairs.collect()) == 800
+    assert _joined_rows(pairs._jdf.queryExecution().executedPlan()) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("least", [1, 2, 3, 4])
+def test_texts_with_common_words_equal_brute_force(spark, least):
+    # Made-up texts of few different words, so that many meet under one, two and three of them.
+    texts = [" ".join(f"w{(i * i + i * j * 7 + j * j * 3) % 23}" for j in range(2 + i % 6)) for i in range(150)]
+    got = [(r.left_id, r.right_id, *r.shared_words) for r in
+           joins.shared_word_pairs(spark.createDataFrame(list(enumerate(texts)), "id int, t string"), "id", "t", least).collect()]
+    words = [set(t.split()) for t in texts]
+    want = [(i, j, *sorted(a & b)) for i, a in enumerate(words) for j, b in enumerate(words)
+            if texts[i] != texts[j] and len(a & b) >= least]
+    assert sorted(got) == sorted(want) and len(want) > 100
+
+
 def test_cross_join(spark):
     a = spark.range(3)
     assert joins.join_cross(a, spark.range(4).withColumnRenamed("id", "j")).count() == 12
