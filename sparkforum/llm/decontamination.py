@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkforum.llm.near_duplicates import row_key
-from sparkforum.llm.words import mix, shingle_hashes, word_blocks, word_hashes
+from sparkforum.llm.words import mix, released, shingle_hashes, word_blocks, word_hashes
 from sparkforum.session import scratch_path
 from sparkforum.sources.tables import read_table
 
@@ -178,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: i
     for i in range(max(passes, 1)):
         some = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(max(passes, 1))) == i)
         shared = spark.sparkContext.broadcast([tuple(r) for r in some.collect()])
-        found.append(rows.mapInArrow(_scan(shared, width, percent), kind))
+        found.append(rows.mapInArrow(released(_scan(shared, width, percent)), kind))
     return reduce(DataFrame.unionAll, found)
 
 

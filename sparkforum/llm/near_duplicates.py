@@ -303,11 +303,11 @@ def _links(texts: DataFrame, profile: DataFrame, pairs: DataFrame, width: int, p
     def kept(pairs: DataFrame, arrays: DataFrame, similar) -> DataFrame:
         one = arrays.groupBy("signature").agg(F.first("value").alias("value"))
         both = pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b")
-        return both.select("a", "b", "x", "y").mapInArrow(_keep(similar), "a long, b long")
+        return both.select("a", "b", "x", "y").mapInArrow(released(_keep(similar)), "a long, b long")
 
     outer = profile.where("signature is not null").select("signature", F.col("outer").alias("value"))
     path = scratch_path(texts.sparkSession, "candidates")
-    kept(pairs, outer.mapInArrow(_pick(_wanted(pairs)), "signature long, value binary"), _prefixes_allow(percent)).write.parquet(path)
+    kept(pairs, outer.mapInArrow(released(_pick(_wanted(pairs))), "signature long, value binary"), _prefixes_allow(percent)).write.parquet(path)
     pairs = texts.sparkSession.read.schema("a long, b long").parquet(path)
     return kept(pairs, texts.mapInArrow(released(_texts(width, _wanted(pairs))), "signature long, value binary"),
                 _sets_are_similar(width, percent))
@@ -327,7 +327,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     salt = F.when(F.col("token") >= 1 << 57, F.col("signature").bitwiseAND(63))
     (texts.mapInArrow(released(_prefixes(width, percent, levels)), "token long, signature long, place long")
      .repartition("token", salt).sortWithinPartitions("token")
-     .mapInArrow(_neighbours(percent), "a long, b long, token long, place long").write.parquet(f"{path}/shared"))
+     .mapInArrow(released(_neighbours(percent)), "a long, b long, token long, place long").write.parquet(f"{path}/shared"))
     shared = spark.read.parquet(f"{path}/shared")
     common = shared.where("token is not null").select("token", F.col("a").alias("m"), "place").distinct()
 

@@ -135,7 +135,7 @@ def _sample_features(telling: np.ndarray):
 def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Fit the classifier on a table of (text, good), which must be small.
     Returns the telling words' hashes and the weights."""
-    counts = labelled.mapInArrow(_word_labels, "word long, good long, bad long").groupBy("word").agg(
+    counts = labelled.mapInArrow(released(_word_labels), "word long, good long, bad long").groupBy("word").agg(
         F.sum("good").alias("good"), F.sum("bad").alias("bad")).where(F.col("good") + F.col("bad") >= SEEN_IN)
     total = labelled.agg(F.count(F.when(F.col("good"), 1)), F.count(F.when(~F.col("good"), 1))).first()
     # Log odds of the word in good and bad documents, times the root of how common it is.

@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows.mapInArrow(released(_compress(shared, dictionary, end_id, dtype)), "doc_id long, n_tokens long, frame binary").write.parquet(frames)
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("frame")]
     (spark.read.parquet(frames).repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_pack(sha256, np.dtype(dtype).itemsize), _SEGMENTS).write.parquet(f"{path}/segments"))
+     .mapInArrow(released(_pack(sha256, np.dtype(dtype).itemsize)), _SEGMENTS).write.parquet(f"{path}/segments"))
 
     segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
     sums = segments.groupBy("part").agg(F.max(F.element_at("starts", -1)).alias("n")).orderBy("part").collect()
@@ -182,7 +182,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     sha256, dictionary = spark.read.parquet(f"{path}/dictionary").first()
     segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
     placed = segments.join(spark.read.schema("part int, start long").parquet(f"{path}/parts"), "part")
-    return placed.mapInArrow(_unpack(sha256, bytes(dictionary), with_ids),
+    return placed.mapInArrow(released(_unpack(sha256, bytes(dictionary), with_ids)),
                              "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
