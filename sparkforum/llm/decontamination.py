@@ -136,7 +136,7 @@ def _scan(shared, width: int, percent: int):
         short = min(groups, default=width) < width
         for batch in batches:
             rows, found = [], []
-            for part, words in word_blocks(batch.column(1)):
+            for part, words in word_blocks(batch.column(1), size=1 << 19):
                 # Most texts share no shingle with any item.
                 shingles = shingle_hashes(words.hashes, width)
                 seen = np.flatnonzero(maybe[(shingles >> np.uint64(42)).astype(np.int64)])

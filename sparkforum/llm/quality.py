@@ -70,7 +70,7 @@ def _word_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many good and bad texts each word occurs."""
     for batch in batches:
         good = np.array(batch.column(1).to_pylist(), bool)
-        for rows, words in word_blocks(batch.column(0), marks=False):
+        for rows, words in word_blocks(batch.column(0), marks=False, size=1 << 20):
             owner, hashes = _pairs(words, np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)))
             found, back = np.unique(hashes, return_inverse=True)
             yes = np.bincount(back, good[rows][owner], len(found)).astype(np.int64)

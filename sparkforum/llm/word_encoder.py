@@ -21,7 +21,8 @@ from sparkforum.llm.words import Words, find_words
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Remembered words by hash, and ids in all, before the memory starts afresh.
-_SLOT_BITS, _MOST_IDS = 21, 1 << 24
+#: More ids than that would mostly be those of words whose slots others have taken.
+_SLOT_BITS, _MOST_IDS = 21, 1 << 22
 
 
 def read_definition(path: str) -> str:

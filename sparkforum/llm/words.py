@@ -21,7 +21,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_BLOCK = 1 << 20
+#: Bytes hashed at once. Every worker process keeps two tables of that length.
+_BLOCK = 1 << 16
 
 
 def count_words(text: Column) -> Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from sparkforum.llm.token_counts import count_tokens
 from sparkforum.llm.token_files import read_token_files, write_token_files
+from sparkforum.llm.word_encoder import WordEncoder, read_definition
+from sparkforum.llm.words import find_words
 from sparkforum.sources.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
 
@@ -53,3 +56,14 @@ def test_empty_table(spark, documents, word_tokenizer, tmp_path):
     assert count_tokens(docs, word_tokenizer).count() == 0
     write_token_files(docs, str(tmp_path / "t"), word_tokenizer, end_id=2)
     assert read_token_files(spark, str(tmp_path / "t")).count() == 0
+
+
+def test_remembered_words_take_bounded_memory(word_tokenizer):
+    encoder = WordEncoder(read_definition(word_tokenizer))
+    # Made up for the test: every word has 1000 ids.
+    encoder.tokenizer = SimpleNamespace(encode=lambda word, **_: SimpleNamespace(ids=[int(word)] * 1000))
+    for first in range(0, 20_000, 1000):
+        data = " ".join(map(str, range(first, first + 1000))).encode()
+        numbers = encoder.number(find_words(np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+        assert encoder.ids(numbers).tolist() == np.repeat(np.arange(first, first + 1000), 1000).tolist()
+        assert sum(x.nbytes for x in vars(encoder).values() if isinstance(x, np.ndarray)) < 80 << 20
